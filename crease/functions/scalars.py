@@ -15,6 +15,15 @@ from crease.schemas import MISSING_TOKENS
 # separators U+001C..U+001F; this is the character set of Python's str.strip().
 _STRIP_PATTERN = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
+# The same characters listed one by one: the Unicode White_Space property
+# (U+0009..U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028,
+# U+2029, U+202F, U+205F, U+3000) and U+001C..U+001F.  A set lookup on the
+# first and last character decides whether the regular expression must run.
+STRIP_CHARACTERS = tuple(
+    [chr(c) for c in range(0x09, 0x0E)] + [chr(c) for c in range(0x1C, 0x21)]
+    + ["\u0085", "\u00a0", "\u1680"] + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"])
+
 # A plain decimal number such as 7, 13.0 or .5, optionally signed and padded
 # by spaces; anything with letters, a lone dash or only spaces is not one.
 _DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
@@ -42,9 +51,14 @@ def strip_whitespace(c) -> Column:
     """Remove leading and trailing whitespace, Unicode spaces included.
 
     ``F.trim`` only removes the ASCII space, so a regular expression with
-    Unicode character classes is used instead.
+    Unicode character classes is used instead; it only runs on values whose
+    first or last character is whitespace, so clean names cost one set
+    lookup per end.
     """
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    c = _col(c)
+    padded = (F.substring(c, 1, 1).isin(*STRIP_CHARACTERS)
+              | F.substring(c, -1, 1).isin(*STRIP_CHARACTERS))
+    return F.when(padded, F.regexp_replace(c, _STRIP_PATTERN, "")).otherwise(c)
 
 
 def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:

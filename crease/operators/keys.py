@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.session import ensure_checkpoint_dir
+
 # Dimensions up to this many distinct names are numbered in one task; beyond
 # it the names are range-partitioned first.
 SINGLE_TASK_NAMES = 2_000_000
@@ -30,6 +32,11 @@ def rank_distinct(names: DataFrame, name_col: str, key_col: str,
     fixed by a checkpoint, so a recomputed task sees the same split as its
     neighbours.
     """
+    ensure_checkpoint_dir(names.sparkSession)
+    # The distinct names are materialised once, so that counting them, the
+    # ranking and every later lookup read this small snapshot instead of
+    # re-deriving it from the feeds.
+    names = names.checkpoint(eager=True)
     n_names = names.count()
     if n_names <= single_task_limit:
         w = Window.orderBy(F.col(name_col).asc())
@@ -39,6 +46,8 @@ def rank_distinct(names: DataFrame, name_col: str, key_col: str,
     if num_ranges is None:
         num_ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                          n_names // single_task_limit + 1)
+    # The range split samples the data, so it is materialised once: every task
+    # that numbers a range, and any retry of it, sees the same boundaries.
     ranged = (names.repartitionByRange(num_ranges, F.col(name_col).asc())
                    .withColumn("_range", F.spark_partition_id())
                    .checkpoint(eager=True))
@@ -90,6 +99,8 @@ def sequential_ids(df: DataFrame, order_col: str, id_col: str = "id",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(F.col(order_col).asc())
-    return (bucketed.join(F.broadcast(offsets), "_bucket")
+    # A left join on the unique bucket key: when a query never reads the id,
+    # the optimizer can drop the numbering altogether.
+    return (bucketed.join(F.broadcast(offsets), "_bucket", "left")
                     .withColumn(id_col, (F.col("_offset") + F.row_number().over(within)).cast("long"))
                     .drop("_bucket", "_offset"))

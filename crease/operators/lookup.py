@@ -34,7 +34,10 @@ def lookup_key(df: DataFrame, column: str | Column, dim: DataFrame, dim_name: st
     stays, and ``dim_name`` must be unique in ``dim``.
     """
     value = F.col(column) if isinstance(column, str) else column
-    side = dim.select(F.col(dim_name).alias("_lk_name"), F.col(dim_key).alias(out_col))
+    # Grouping on the name states its uniqueness to the optimizer, which then
+    # drops the whole lookup from any query that never reads ``out_col``.
+    side = (dim.groupBy(F.col(dim_name).alias("_lk_name"))
+               .agg(F.min(dim_key).alias(out_col)))
     side = sized(side, dim_rows, limit)
     return (df.withColumn("_lk_value", value)
               .join(side, F.col("_lk_value") == F.col("_lk_name"), "left")

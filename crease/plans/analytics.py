@@ -239,12 +239,19 @@ def _team_wins(m: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _team_record(w: Warehouse, m: DataFrame, group: list[str]) -> DataFrame:
-    played = _team_games(m, group)
-    won = _team_wins(m, group)
-    return (played.join(w.dim_team, "team_id")
-            .join(won, [*group, "team_id"], "left")
-            .select(*group, "team_name", F.col("games").cast("long").alias("games"),
-                    F.coalesce(F.col("wins"), F.lit(0)).cast("long").alias("wins")))
+    """Games and wins per team (and group); teams are those that played.
+
+    Wins are matched to games null-safely, so a NULL season is one group.
+    """
+    played = _team_games(m, group).join(w.dim_team, "team_id").alias("p")
+    won = _team_wins(m, group).alias("w")
+    cond = F.col("p.team_id") == F.col("w.team_id")
+    for g in group:
+        cond = cond & F.col(f"p.{g}").eqNullSafe(F.col(f"w.{g}"))
+    return (played.join(won, cond, "left")
+            .select(*[F.col(f"p.{g}").alias(g) for g in group], F.col("p.team_name"),
+                    F.col("p.games").cast("long").alias("games"),
+                    F.coalesce(F.col("w.wins"), F.lit(0)).cast("long").alias("wins")))
 
 
 def _win_pct() -> Column:

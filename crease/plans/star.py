@@ -32,6 +32,7 @@ from crease.operators.dedup import distinct_content, keep_first
 from crease.operators.keys import rank_distinct, sequential_ids
 from crease.operators.lookup import lookup_key
 from crease.schemas import BALL_CONTENT_COLUMNS, TABLE_ORDER, WAREHOUSE
+from crease.session import ensure_checkpoint_dir
 from crease.sources.feeds import read_ball_feed, read_match_feed, read_team_renames
 
 
@@ -70,9 +71,17 @@ def complete_balls(ball_feed: DataFrame) -> DataFrame:
                            & F.col("bowler").isNotNull())
 
 
-def distinct_balls(complete: DataFrame) -> DataFrame:
-    """One line per distinct scorer content: the earliest, with its own ``ingested_at``."""
-    return distinct_content(complete, BALL_CONTENT_COLUMNS, "line_no", carried=["ingested_at"])
+def distinct_balls(complete: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One line per distinct scorer content: the earliest, with its own ``ingested_at``.
+
+    Lines are first hash-partitioned on ``match_id``.  Equal contents share
+    their match id, so the dedup needs no further shuffle, and the later
+    join of the fact with the match ids can reuse the same partitioning.
+    A match has a few hundred lines, so no partition is hot.
+    """
+    spread = (complete.repartition(partitions, "match_id") if partitions
+              else complete.repartition("match_id"))
+    return distinct_content(spread, BALL_CONTENT_COLUMNS, "line_no", carried=["ingested_at"])
 
 
 def canonical_name(raw: DataFrame, raw_col: str, renames: DataFrame,
@@ -263,7 +272,9 @@ class Star:
     @cached_property
     def _team_map(self) -> tuple[DataFrame, int]:
         dim, rows = self._team
-        team_map = team_key_map(self.canonical_teams, dim, rows)
+        ensure_checkpoint_dir(dim.sparkSession)
+        # One row per distinct raw team name: small, and read by six lookups.
+        team_map = team_key_map(self.canonical_teams, dim, rows).checkpoint(eager=True)
         return team_map, team_map.count()
 
     @property
