@@ -11,11 +11,22 @@ underlying functions in :mod:`crease.plans.analytics` take any season.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.plans import analytics as A
+from crease.plans import diagnostics as D
+from crease.plans import pipeline as P
 from crease.plans import quality as Q
 from crease.plans.star import Star, Warehouse, load_feeds, table_row_counts
+from crease.schemas import BALL_FEED, MATCH_FEED
+from crease.session import scratch_dir
+from crease.sources import jdbc as J
+from crease.sources import warehouse as W
+from crease.sources.feeds import read_table
+from crease.sources.jdbc import JdbcTarget
+from crease.sources.warehouse import write_table
 
 SEASON = 2016
 
@@ -193,3 +204,81 @@ def audit_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return Q.audit_foreign_keys(_warehouse(spark, folder))
+
+
+# ----------------------------------------------------------- diagnostics
+
+def rejected_balls(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected ball lines, written to a quarantine table and read back."""
+    out = scratch_dir(spark, "quarantine-balls")
+    write_table(D.rejected_balls(_star(spark, folder)), out)
+    return spark.read.parquet(out)
+
+
+def rejected_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Ignored re-sent match lines, written to a quarantine table and read back."""
+    out = scratch_dir(spark, "quarantine-matches")
+    write_table(D.rejected_matches(_star(spark, folder)), out)
+    return spark.read.parquet(out)
+
+
+def match_field_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    return D.match_field_warnings(_star(spark, folder))
+
+
+def unresolved_names(spark: SparkSession, folder: str) -> DataFrame:
+    return D.unresolved_names(_star(spark, folder))
+
+
+def run_sum_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return D.run_sum_mismatches(_star(spark, folder))
+
+
+def venue_city_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return D.venue_city_conflicts(_star(spark, folder))
+
+
+def late_ball_report(spark: SparkSession, folder: str) -> DataFrame:
+    return D.late_ball_report(_star(spark, folder))
+
+
+def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    base = folder.rstrip("/")
+    return D.feed_profile(read_table(spark, f"{base}/match_feed.parquet", MATCH_FEED),
+                          read_table(spark, f"{base}/ball_feed.parquet", BALL_FEED))
+
+
+# ----------------------------------------------------------------- sinks
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the warehouse to a new location twice; rows per table, read back."""
+    location = scratch_dir(spark, "warehouse")
+    warehouse = _warehouse(spark, folder)
+    W.full_refresh(warehouse, location)
+    return W.full_refresh(warehouse, location)
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return W.csv_round_trip(_warehouse(spark, folder), scratch_dir(spark, "csv-export"))
+
+
+def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Load into an in-memory Derby database private to this JVM, twice."""
+    url = f"jdbc:derby:memory:{os.path.basename(scratch_dir(spark, 'crease'))};create=true"
+    target = JdbcTarget(spark, url)
+    target.create_tables()
+    warehouse = _warehouse(spark, folder)
+    J.jdbc_append(warehouse, target).collect()
+    return J.jdbc_append(warehouse, target)
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Audited refresh into a new location; the nine-row quality report.
+
+    With these feeds some checks fail: the pipeline then raises after
+    writing, and this job returns the report the failure carries.
+    """
+    try:
+        return P.refresh_warehouse(load_feeds(spark, folder), scratch_dir(spark, "warehouse"))
+    except P.RefreshFailed as failure:
+        return failure.report

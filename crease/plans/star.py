@@ -204,10 +204,14 @@ def build_dim_match(first_matches: DataFrame, team_map: DataFrame, team_map_rows
     )
 
 
-def build_fact(distinct: DataFrame, match_ids: DataFrame, dim_player: DataFrame,
-               player_rows: int, team_map: DataFrame, team_map_rows: int,
-               line_bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
-    """Fact table: distinct balls of known matches with keys and a load-order id."""
+def build_fact_rows(distinct: DataFrame, match_ids: DataFrame, dim_player: DataFrame,
+                    player_rows: int, team_map: DataFrame, team_map_rows: int,
+                    line_bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
+    """Distinct balls of known matches with their keys and load-order ``id``.
+
+    Keeps the feed columns beside the keys, so that diagnostics can explain
+    a NULL key by the name that produced it.
+    """
     known = distinct.join(match_ids.select(F.col("id").alias("match_id")).distinct(),
                           "match_id", "left_semi")
     f = lookup_key(known, "batter", dim_player, "player_name", "player_id", "batsman_id",
@@ -217,8 +221,12 @@ def build_fact(distinct: DataFrame, match_ids: DataFrame, dim_player: DataFrame,
                    team_map_rows)
     f = lookup_key(f, "bowling_team", team_map, "raw_name", "team_id", "bowling_team_id",
                    team_map_rows)
-    f = sequential_ids(f, "line_no", "id", bounds=line_bounds)
-    return f.select(
+    return sequential_ids(f, "line_no", "id", bounds=line_bounds)
+
+
+def fact_from_rows(rows: DataFrame) -> DataFrame:
+    """Project keyed ball rows onto the fact table's columns."""
+    return rows.select(
         "id", "match_id", "inning", "over", "ball", "batsman_id", "bowler_id",
         "batting_team_id", "bowling_team_id",
         F.col("batsman_runs").alias("runs_scored"), "extra_runs", "total_runs",
@@ -302,11 +310,19 @@ class Star:
         return row[0], row[1]
 
     @cached_property
-    def fact_deliveries(self) -> DataFrame:
+    def fact_rows(self) -> DataFrame:
         team_map, team_map_rows = self._team_map
         dim_player, player_rows = self._player
-        return build_fact(self.distinct, self.feeds.match_feed, dim_player, player_rows,
-                          team_map, team_map_rows, self.line_bounds)
+        return build_fact_rows(self.distinct, self.feeds.match_feed, dim_player, player_rows,
+                               team_map, team_map_rows, self.line_bounds)
+
+    @cached_property
+    def fact_deliveries(self) -> DataFrame:
+        return fact_from_rows(self.fact_rows)
+
+    @property
+    def team_map(self) -> DataFrame:
+        return self._team_map[0]
 
     def tables(self) -> dict[str, DataFrame]:
         """The five tables in load order (parents first)."""
