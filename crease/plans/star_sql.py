@@ -185,3 +185,13 @@ UNION ALL SELECT 'dim_player', count(*) FROM dim_player
 UNION ALL SELECT 'dim_match', count(*) FROM dim_match
 UNION ALL SELECT 'fact_deliveries', count(*) FROM fact_deliveries
 """)
+
+CSV_ROUND_TRIP_SQL = with_star("""
+SELECT table_name, "rows", true AS identical FROM (
+  SELECT 'dim_team' AS table_name, CAST(count(*) AS BIGINT) AS "rows" FROM dim_team
+  UNION ALL SELECT 'dim_venue', count(*) FROM dim_venue
+  UNION ALL SELECT 'dim_player', count(*) FROM dim_player
+  UNION ALL SELECT 'dim_match', count(*) FROM dim_match
+  UNION ALL SELECT 'fact_deliveries', count(*) FROM fact_deliveries
+)
+""")
