@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.plans import analytics as A
 from crease.plans import diagnostics as D
+from crease.plans import model as M
 from crease.plans import pipeline as P
 from crease.plans import quality as Q
+from crease.plans import sequences as S
 from crease.plans.star import Star, Warehouse, load_feeds, table_row_counts
 from crease.schemas import BALL_FEED, MATCH_FEED
 from crease.session import scratch_dir
@@ -282,3 +284,25 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         return P.refresh_warehouse(load_feeds(spark, folder), scratch_dir(spark, "warehouse"))
     except P.RefreshFailed as failure:
         return failure.report
+
+
+# ------------------------------------------------- sequences and estimates
+
+def longest_win_streak(spark: SparkSession, folder: str) -> DataFrame:
+    return S.longest_win_streak(_warehouse(spark, folder))
+
+
+def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return S.team_elo_ratings(_warehouse(spark, folder))
+
+
+def approx_distinct_batters_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_distinct_batters_by_season(_warehouse(spark, folder))
+
+
+def approx_match_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_match_total_quantiles(_warehouse(spark, folder))
+
+
+def winner_model(spark: SparkSession, folder: str) -> DataFrame:
+    return M.winner_model(_warehouse(spark, folder))

@@ -370,3 +370,42 @@ def wicket_kinds_by_season(w: Warehouse) -> DataFrame:
     return (per_match.join(w.dim_match.select("match_id", "season"), "match_id")
             .groupBy("season", "wicket_type")
             .agg(F.sum("n").cast("long").alias("wickets")))
+
+
+# ------------------------------------------------------------ approximations
+
+def approx_distinct_batters_by_season(w: Warehouse, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct batters per season, from mergeable HLL sketches.
+
+    One sketch per match is built next to the data, joined to its season and
+    merged; only sketches (a few hundred bytes to 16 KB each) move, never the
+    batter ids.  With ``lg_config_k = 14`` the relative standard error is
+    about 0.8%, and small counts are exact.
+    """
+    per_match = (w.fact_deliveries.where(F.col("batsman_id").isNotNull())
+                 .groupBy("match_id").agg(F.hll_sketch_agg("batsman_id", lg_config_k)
+                                          .alias("sketch")))
+    seasons = w.dim_match.where(F.col("season").isNotNull()).select("match_id", "season")
+    return (per_match.join(seasons, "match_id").groupBy("season")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long").alias("batters")))
+
+
+def approx_match_total_quantiles(w: Warehouse, min_matches: int = 5,
+                                 accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of match totals per venue.
+
+    Uses the same match totals, venues and threshold as ``venue_scoring``
+    over all seasons.  ``percentile_approx`` keeps a mergeable summary per
+    venue, so a venue hosting a large share of matches is summarised in
+    parallel; its rank error is at most ``matches / accuracy``.
+    """
+    totals = match_run_totals(w).select("match_id", F.col("runs").alias("total"))
+    placed = (totals.join(w.dim_match.where(F.col("venue_id").isNotNull())
+                          .select("match_id", "venue_id"), "match_id")
+              .join(w.dim_venue, "venue_id"))
+    q = (placed.groupBy("venue_name")
+         .agg(F.count(F.lit(1)).cast("long").alias("matches"),
+              F.percentile_approx("total", [0.5, 0.9], accuracy).alias("q")))
+    return (q.where(F.col("matches") >= min_matches)
+            .select("venue_name", "matches", F.col("q")[0].cast("long").alias("p50_runs"),
+                    F.col("q")[1].cast("long").alias("p90_runs")))

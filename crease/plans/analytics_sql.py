@@ -292,3 +292,25 @@ FROM fact_deliveries f JOIN dim_match m ON f.match_id = m.match_id
 WHERE f.is_wicket
 GROUP BY m.season, f.wicket_type
 """)
+
+LONGEST_WIN_STREAK_SQL = with_star("""
+SELECT t.team_name, a.games, CAST(coalesce(b.longest, 0) AS BIGINT) AS longest_streak
+FROM (SELECT team_id, count(*) AS games FROM team_games GROUP BY team_id) a
+JOIN dim_team t ON a.team_id = t.team_id
+LEFT JOIN (
+  SELECT team_id, max(n) AS longest FROM (
+    SELECT team_id, grp, count(*) AS n FROM runs WHERE win GROUP BY team_id, grp
+  ) GROUP BY team_id
+) b ON a.team_id = b.team_id
+""", """
+team_games AS (
+  SELECT DISTINCT team_id, match_id, "date", coalesce(winner_id = team_id, false) AS win
+  FROM (SELECT match_id, "date", winner_id, unnest([team1_id, team2_id]) AS team_id
+        FROM dim_match WHERE "date" IS NOT NULL)
+  WHERE team_id IS NOT NULL
+),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY "date", match_id)
+          - row_number() OVER (PARTITION BY team_id, win ORDER BY "date", match_id) AS grp
+  FROM team_games
+)""")

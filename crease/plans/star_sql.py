@@ -161,9 +161,10 @@ fact_deliveries AS (
 """
 
 
-def with_star(select: str) -> str:
-    """A full statement: the star CTEs followed by ``select``."""
-    return "WITH " + STAR_CTES + "\n" + select
+def with_star(select: str, extra_ctes: str = "") -> str:
+    """A full statement: the star CTEs, any ``extra_ctes``, then ``select``."""
+    extra = ",\n" + extra_ctes if extra_ctes else ""
+    return "WITH " + STAR_CTES + extra + "\n" + select
 
 
 READ_MATCH_FEED_SQL = with_star("SELECT * FROM mf")
