@@ -22,7 +22,8 @@ SINGLE_TASK_NAMES = 2_000_000
 
 def rank_distinct(names: DataFrame, name_col: str, key_col: str,
                   single_task_limit: int = SINGLE_TASK_NAMES,
-                  num_ranges: int | None = None) -> tuple[DataFrame, int]:
+                  num_ranges: int | None = None,
+                  materialize: bool = True) -> tuple[DataFrame, int]:
     """Number the rows of ``names`` 1..n in ascending code-point order of ``name_col``.
 
     ``names`` must already hold one row per distinct name; other columns are
@@ -33,10 +34,12 @@ def rank_distinct(names: DataFrame, name_col: str, key_col: str,
     neighbours.
     """
     ensure_checkpoint_dir(names.sparkSession)
-    # The distinct names are materialised once, so that counting them, the
-    # ranking and every later lookup read this small snapshot instead of
-    # re-deriving it from the feeds.
-    names = names.checkpoint(eager=True)
+    if materialize:
+        # The distinct names are materialised once, so that counting them, the
+        # ranking and every later lookup read this small snapshot instead of
+        # re-deriving it from the feeds.  Callers whose input is already such
+        # a snapshot pass ``materialize=False``.
+        names = names.checkpoint(eager=True)
     n_names = names.count()
     if n_names <= single_task_limit:
         w = Window.orderBy(F.col(name_col).asc())

@@ -97,28 +97,34 @@ def canonical_name(raw: DataFrame, raw_col: str, renames: DataFrame,
                .drop("_old", "_new"))
 
 
-def _distinct_values(pairs: list[tuple[DataFrame, list[str]]], out_col: str) -> DataFrame:
-    """Distinct non-NULL values of several columns of several frames, in one column.
+# Where a raw name comes from: a side of a match or ball line (feeds the team
+# dimension), a toss or match winner (looked up only), or a batter or bowler.
+SIDE, OUTCOME, PLAYER = "side", "outcome", "player"
 
-    Each frame is scanned once: its columns are folded into one with
-    ``explode(array(...))`` and thinned by a partial distinct before the
-    shuffle, so a name on a large share of all lines costs one row per task.
+
+def raw_names(first_matches: DataFrame, complete: DataFrame) -> DataFrame:
+    """Distinct ``(role, raw_name)`` of every name column of both cleaned feeds.
+
+    Each column is read on its own (a columnar scan reads only that column)
+    and thinned by a partial distinct before the shuffle, so a name on a
+    large share of all lines costs one row per task.
     """
-    parts = [df.select(F.explode(F.array(*[F.col(c) for c in cols])).alias(out_col))
-             for df, cols in pairs]
+    columns = [(complete, PLAYER, "batter"), (complete, PLAYER, "bowler"),
+               (complete, SIDE, "batting_team"), (complete, SIDE, "bowling_team"),
+               (first_matches, SIDE, "team1"), (first_matches, SIDE, "team2"),
+               (first_matches, OUTCOME, "toss_winner"), (first_matches, OUTCOME, "winner")]
+    parts = [df.where(F.col(c).isNotNull())
+               .select(F.lit(role).alias("role"), F.col(c).alias("raw_name")).distinct()
+             for df, role, c in columns]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    return union.where(F.col(out_col).isNotNull()).distinct()
+    return union.distinct()
 
 
-def canonical_team_names(first_matches: DataFrame, complete: DataFrame,
-                         renames: DataFrame) -> DataFrame:
+def canonical_team_names(names: DataFrame, renames: DataFrame) -> DataFrame:
     """Every distinct raw team name of the six team columns, with its canonical name."""
-    raw = _distinct_values([
-        (first_matches, ["team1", "team2", "toss_winner", "winner"]),
-        (complete, ["batting_team", "bowling_team"]),
-    ], "raw_name")
+    raw = names.where(F.col("role") != PLAYER).select("raw_name").distinct()
     return canonical_name(raw, "raw_name", renames).select("raw_name", "canonical_name")
 
 
@@ -131,24 +137,21 @@ def _stripped_names(values: DataFrame, col: str, out_col: str) -> DataFrame:
                   .distinct())
 
 
-def build_dim_team(first_matches: DataFrame, complete: DataFrame,
-                   renames: DataFrame) -> tuple[DataFrame, int]:
+def build_dim_team(names: DataFrame, renames: DataFrame,
+                   materialize: bool = True) -> tuple[DataFrame, int]:
     """Team dimension from team1/team2 of matches and batting/bowling teams of balls."""
-    raw = _distinct_values([
-        (first_matches, ["team1", "team2"]),
-        (complete, ["batting_team", "bowling_team"]),
-    ], "raw_name")
-    names = _stripped_names(canonical_name(raw, "raw_name", renames), "canonical_name",
-                            "team_name")
-    dim, rows = rank_distinct(names, "team_name", "team_id")
+    sides = names.where(F.col("role") == SIDE).select("raw_name").distinct()
+    stripped = _stripped_names(canonical_name(sides, "raw_name", renames), "canonical_name",
+                               "team_name")
+    dim, rows = rank_distinct(stripped, "team_name", "team_id", materialize=materialize)
     return dim.select("team_id", "team_name"), rows
 
 
-def build_dim_player(complete: DataFrame) -> tuple[DataFrame, int]:
+def build_dim_player(names: DataFrame, materialize: bool = True) -> tuple[DataFrame, int]:
     """Player dimension from the batter and bowler names of complete balls."""
-    raw = _distinct_values([(complete, ["batter", "bowler"])], "raw_name")
-    names = _stripped_names(raw, "raw_name", "player_name")
-    dim, rows = rank_distinct(names, "player_name", "player_id")
+    players = names.where(F.col("role") == PLAYER).select("raw_name")
+    stripped = _stripped_names(players, "raw_name", "player_name")
+    dim, rows = rank_distinct(stripped, "player_name", "player_id", materialize=materialize)
     return dim.select("player_id", "player_name"), rows
 
 
@@ -261,13 +264,19 @@ class Star:
     def distinct(self) -> DataFrame:
         return distinct_balls(self.complete)
 
+    @cached_property
+    def raw_names(self) -> DataFrame:
+        """Distinct raw names of both feeds, materialised once for every dimension."""
+        ensure_checkpoint_dir(self.feeds.match_feed.sparkSession)
+        return raw_names(self.first_matches, self.complete).checkpoint(eager=True)
+
     @cached_property
     def _team(self) -> tuple[DataFrame, int]:
-        return build_dim_team(self.first_matches, self.complete, self.feeds.team_renames)
+        return build_dim_team(self.raw_names, self.feeds.team_renames, materialize=False)
 
     @cached_property
     def _player(self) -> tuple[DataFrame, int]:
-        return build_dim_player(self.complete)
+        return build_dim_player(self.raw_names, materialize=False)
 
     @cached_property
     def _venue(self) -> tuple[DataFrame, int]:
@@ -275,14 +284,13 @@ class Star:
 
     @cached_property
     def canonical_teams(self) -> DataFrame:
-        return canonical_team_names(self.first_matches, self.complete, self.feeds.team_renames)
+        return canonical_team_names(self.raw_names, self.feeds.team_renames)
 
     @cached_property
     def _team_map(self) -> tuple[DataFrame, int]:
         dim, rows = self._team
-        ensure_checkpoint_dir(dim.sparkSession)
-        # One row per distinct raw team name: small, and read by six lookups.
-        team_map = team_key_map(self.canonical_teams, dim, rows).checkpoint(eager=True)
+        # One row per distinct raw team name, derived from the materialised names.
+        team_map = team_key_map(self.canonical_teams, dim, rows)
         return team_map, team_map.count()
 
     @property
