@@ -11,7 +11,8 @@ import pytest
 
 from crease.plans import pipeline as P
 from crease.plans.star import Warehouse, build_star, load_feeds
-from crease.schemas import DIM_MATCH, DIM_PLAYER, DIM_TEAM, DIM_VENUE, FACT_DELIVERIES
+from crease.schemas import (DIM_MATCH, DIM_PLAYER, DIM_TEAM, DIM_VENUE, FACT_DELIVERIES,
+                            WAREHOUSE)
 from crease.sources import warehouse as W
 from crease.sources.jdbc import JdbcTarget, jdbc_append
 from tests.helpers import normalised
@@ -97,3 +98,43 @@ def test_refresh_pipeline_audits_before_writing(spark, data_root, tmp_path):
 def test_missing_input_fails_at_once(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         load_feeds(spark, str(tmp_path / "nowhere"))
+
+
+def test_empty_tables_have_the_declared_schemas(spark, tmp_path):
+    W.create_tables(spark, str(tmp_path / "wh"))
+    stored = W.read_warehouse(spark, str(tmp_path / "wh"))
+    for table in ("dim_team", "dim_venue", "dim_player", "dim_match", "fact_deliveries"):
+        df = getattr(stored, table)
+        assert df.count() == 0
+        assert [f.dataType for f in df.schema.fields] == [
+            f.dataType for f in WAREHOUSE[table].fields]
+
+
+def test_jdbc_warehouse_reads_back_in_key_ranges(spark, built):
+    from crease.sources.jdbc import read_jdbc_warehouse
+    target = JdbcTarget(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true")
+    target.create_tables()
+    jdbc_append(built, target, connections=2).collect()
+    back = read_jdbc_warehouse(target, partitions=3)
+    assert back.fact_deliveries.rdd.getNumPartitions() == 3
+    for table in ("dim_player", "dim_match", "fact_deliveries"):
+        assert normalised(getattr(back, table).collect()) == normalised(getattr(built, table).collect())
+
+
+def test_csv_feeds_read_like_parquet_feeds(spark, data_root, tmp_path):
+    from crease.schemas import BALL_FEED, MATCH_FEED
+    from crease.sources.feeds import read_ball_feed, read_match_feed
+    folder = os.path.join(data_root, "odd")
+    for name, schema, reader in (("match_feed", MATCH_FEED, read_match_feed),
+                                 ("ball_feed", BALL_FEED, read_ball_feed)):
+        raw = spark.read.parquet(f"{folder}/{name}.parquet")
+        # Scorer files write text as it is: missing values as tokens, NULL as an empty field.
+        path = str(tmp_path / name)
+        (raw.write.option("header", True).option("escape", '"').option("nullValue", "")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+        from_csv = reader(spark, path, fmt="csv")
+        from_parquet = reader(spark, f"{folder}/{name}.parquet")
+        assert from_csv.schema == schema or [f.dataType for f in from_csv.schema] == [
+            f.dataType for f in schema]
+        assert normalised(from_csv.collect()) == normalised(from_parquet.collect())
