@@ -49,21 +49,39 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return spark
 
 
+class CheckpointDirMissing(RuntimeError):
+    """A cluster session has no shared ``spark.checkpoint.dir``."""
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a local one if unset.
+    """Return the session's checkpoint folder.
 
-    A configured ``spark.checkpoint.dir`` always wins.  Only when nothing is
-    configured (local runs) a fresh private folder is created.
+    A configured ``spark.checkpoint.dir`` always wins.  Only a local-mode
+    session without one gets a fresh private folder; on a cluster a folder
+    on one machine would be invisible to the executors, so the job fails
+    and asks for a shared one instead.
     """
-    configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise CheckpointDirMissing(
+                "set spark.checkpoint.dir to a folder on a file system shared by the cluster")
         configured = tempfile.mkdtemp(prefix="crease-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system its URI names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
