@@ -3,11 +3,16 @@
 A fact column such as ``batter`` is replaced by a surrogate key through a
 left join with its dimension.  The fact side is huge and skewed (one batter
 can be on a large share of all lines), so a shuffle on the name would put all
-those lines into one task.  The dimension is therefore broadcast whenever its
-row count, which the caller knows exactly, is below a limit.  Beyond it the
-join is a sort-merge join; adaptive execution splits any skewed fact
-partition into several tasks, each joined with the one matching dimension
-partition.
+those lines into one task.
+
+* Up to ``limit`` dimension rows (the caller knows the exact count), the
+  dimension is broadcast and the fact is never shuffled.
+* Beyond it, the join is a shuffle join with hot names split: names on at
+  least ``hot_rows`` lines are found by a partial aggregate, each gets
+  ``ceil(lines / hot_rows)`` salt values, the fact lines of a hot name are
+  spread over its salts, and only the dimension rows of hot names are
+  replicated once per salt.  No task receives more than about ``hot_rows``
+  lines of one name.
 """
 
 from __future__ import annotations
@@ -17,6 +22,10 @@ from pyspark.sql import functions as F
 
 # Dimensions up to this many rows are broadcast to every task.
 BROADCAST_ROWS = 2_000_000
+# In the shuffle join, a name on this many lines or more is split.
+HOT_ROWS = 1_000_000
+# Upper bound on the salts of one name.
+MAX_SALTS = 4096
 
 
 def sized(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -26,9 +35,37 @@ def sized(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS) -> Data
     return dim
 
 
+def _salted_join(df: DataFrame, side: DataFrame, out_col: str, hot_rows: int,
+                 max_salts: int) -> DataFrame:
+    """Left join of ``df._lk_value`` with ``side._lk_name``, hot names split over salts."""
+    hot = (df.where(F.col("_lk_value").isNotNull()).groupBy("_lk_value")
+           .agg(F.count(F.lit(1)).alias("_lines"))
+           .where(F.col("_lines") >= hot_rows)
+           .select(F.col("_lk_value").alias("_hot"),
+                   F.least(F.ceil(F.col("_lines") / F.lit(hot_rows)), F.lit(max_salts))
+                   .cast("int").alias("_salts")))
+    # Hot names number at most (lines / hot_rows), so the list is broadcast.
+    hot = F.broadcast(hot)
+    probe = (df.join(hot, F.col("_lk_value") == F.col("_hot"), "left")
+               .withColumn("_salt", F.when(
+                   F.col("_salts").isNotNull(),
+                   F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_salts")))
+                   .otherwise(F.lit(0)))
+               .drop("_hot", "_salts"))
+    build = (side.join(hot, F.col("_lk_name") == F.col("_hot"), "left")
+                 .withColumn("_salt_b", F.explode(F.when(
+                     F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1))
+                     .otherwise(F.array(F.lit(0)))))
+                 .drop("_hot", "_salts"))
+    return (probe.join(build, (F.col("_lk_value") == F.col("_lk_name"))
+                       & (F.col("_salt") == F.col("_salt_b")), "left")
+                 .drop("_salt", "_salt_b"))
+
+
 def lookup_key(df: DataFrame, column: str | Column, dim: DataFrame, dim_name: str,
                dim_key: str, out_col: str, dim_rows: int | None = None,
-               limit: int = BROADCAST_ROWS) -> DataFrame:
+               limit: int = BROADCAST_ROWS, hot_rows: int = HOT_ROWS,
+               max_salts: int = MAX_SALTS) -> DataFrame:
     """Add ``out_col`` = ``dim_key`` of the dimension row whose ``dim_name``
     equals ``column`` exactly; NULL when there is none.  Every row of ``df``
     stays, and ``dim_name`` must be unique in ``dim``.
@@ -38,7 +75,9 @@ def lookup_key(df: DataFrame, column: str | Column, dim: DataFrame, dim_name: st
     # drops the whole lookup from any query that never reads ``out_col``.
     side = (dim.groupBy(F.col(dim_name).alias("_lk_name"))
                .agg(F.min(dim_key).alias(out_col)))
-    side = sized(side, dim_rows, limit)
-    return (df.withColumn("_lk_value", value)
-              .join(side, F.col("_lk_value") == F.col("_lk_name"), "left")
-              .drop("_lk_value", "_lk_name"))
+    probe = df.withColumn("_lk_value", value)
+    if dim_rows is not None and dim_rows <= limit:
+        joined = probe.join(F.broadcast(side), F.col("_lk_value") == F.col("_lk_name"), "left")
+    else:
+        joined = _salted_join(probe, side, out_col, hot_rows, max_salts)
+    return joined.drop("_lk_value", "_lk_name")
