@@ -26,21 +26,14 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
               .drop("_first_rank"))
 
 
-def later_rows(df: DataFrame, keys: Sequence[str], order_col: str,
-               kept_col: str = "kept_order") -> DataFrame:
-    """Every row that ``keep_first`` drops, with the kept row's order value."""
-    w = Window.partitionBy(*keys)
-    return (df.withColumn(kept_col, F.min(order_col).over(w))
-              .where(F.col(order_col) != F.col(kept_col)))
-
-
 def distinct_content(df: DataFrame, content: Sequence[str], order_col: str,
                      carried: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``content`` (NULL equal to NULL).
 
     Keeps the smallest ``order_col`` of each group and, for every column of
-    ``carried``, the value on that same row.  Runs as a hash aggregate with a
-    map-side partial step, so exact repeats collapse before the shuffle.
+    ``carried``, the value on that same row.  Runs as a hash aggregate; an
+    input already hash-partitioned on some of the content columns is not
+    shuffled again.
     """
     aggs = [F.min(order_col).alias(order_col)]
     aggs += [F.min_by(c, order_col).alias(c) for c in carried]

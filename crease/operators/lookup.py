@@ -35,8 +35,7 @@ def sized(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS) -> Data
     return dim
 
 
-def _salted_join(df: DataFrame, side: DataFrame, out_col: str, hot_rows: int,
-                 max_salts: int) -> DataFrame:
+def _salted_join(df: DataFrame, side: DataFrame, hot_rows: int, max_salts: int) -> DataFrame:
     """Left join of ``df._lk_value`` with ``side._lk_name``, hot names split over salts."""
     hot = (df.where(F.col("_lk_value").isNotNull()).groupBy("_lk_value")
            .agg(F.count(F.lit(1)).alias("_lines"))
@@ -79,5 +78,5 @@ def lookup_key(df: DataFrame, column: str | Column, dim: DataFrame, dim_name: st
     if dim_rows is not None and dim_rows <= limit:
         joined = probe.join(F.broadcast(side), F.col("_lk_value") == F.col("_lk_name"), "left")
     else:
-        joined = _salted_join(probe, side, out_col, hot_rows, max_salts)
+        joined = _salted_join(probe, side, hot_rows, max_salts)
     return joined.drop("_lk_value", "_lk_name")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Window
-from pyspark.sql import functions as F
-
 from crease.operators.dedup import distinct_content, keep_first
 from crease.operators.keys import rank_distinct, sequential_ids
 
