@@ -23,7 +23,8 @@ SINGLE_TASK_NAMES = 2_000_000
 def rank_distinct(names: DataFrame, name_col: str, key_col: str,
                   single_task_limit: int = SINGLE_TASK_NAMES,
                   num_ranges: int | None = None,
-                  materialize: bool = True) -> tuple[DataFrame, int]:
+                  materialize: bool = True,
+                  rows_bound: int | None = None) -> tuple[DataFrame, int]:
     """Number the rows of ``names`` 1..n in ascending code-point order of ``name_col``.
 
     ``names`` must already hold one row per distinct name; other columns are
@@ -32,7 +33,14 @@ def rank_distinct(names: DataFrame, name_col: str, key_col: str,
     window; larger ones are split into sorted ranges whose boundaries are
     fixed by a checkpoint, so a recomputed task sees the same split as its
     neighbours.
+
+    A caller that already knows an upper bound on the number of names passes
+    it as ``rows_bound``; when it is within ``single_task_limit`` no count is
+    run and the bound is returned in place of the exact count.
     """
+    if rows_bound is not None and rows_bound <= single_task_limit:
+        w = Window.orderBy(F.col(name_col).asc())
+        return names.withColumn(key_col, F.row_number().over(w).cast("int")), rows_bound
     ensure_checkpoint_dir(names.sparkSession)
     if materialize:
         # The distinct names are materialised once, so that counting them, the

@@ -137,30 +137,34 @@ def _stripped_names(values: DataFrame, col: str, out_col: str) -> DataFrame:
                   .distinct())
 
 
-def build_dim_team(names: DataFrame, renames: DataFrame,
-                   materialize: bool = True) -> tuple[DataFrame, int]:
+def build_dim_team(names: DataFrame, renames: DataFrame, materialize: bool = True,
+                   rows_bound: int | None = None) -> tuple[DataFrame, int]:
     """Team dimension from team1/team2 of matches and batting/bowling teams of balls."""
     sides = names.where(F.col("role") == SIDE).select("raw_name").distinct()
     stripped = _stripped_names(canonical_name(sides, "raw_name", renames), "canonical_name",
                                "team_name")
-    dim, rows = rank_distinct(stripped, "team_name", "team_id", materialize=materialize)
+    dim, rows = rank_distinct(stripped, "team_name", "team_id", materialize=materialize,
+                              rows_bound=rows_bound)
     return dim.select("team_id", "team_name"), rows
 
 
-def build_dim_player(names: DataFrame, materialize: bool = True) -> tuple[DataFrame, int]:
+def build_dim_player(names: DataFrame, materialize: bool = True,
+                     rows_bound: int | None = None) -> tuple[DataFrame, int]:
     """Player dimension from the batter and bowler names of complete balls."""
     players = names.where(F.col("role") == PLAYER).select("raw_name")
     stripped = _stripped_names(players, "raw_name", "player_name")
-    dim, rows = rank_distinct(stripped, "player_name", "player_id", materialize=materialize)
+    dim, rows = rank_distinct(stripped, "player_name", "player_id", materialize=materialize,
+                              rows_bound=rows_bound)
     return dim.select("player_id", "player_name"), rows
 
 
-def build_dim_venue(first_matches: DataFrame) -> tuple[DataFrame, int]:
+def build_dim_venue(first_matches: DataFrame,
+                    materialize: bool = True) -> tuple[DataFrame, int]:
     """Venue dimension: exact venue strings, each with the city of its first line."""
     venues = (first_matches.where(F.col("venue").isNotNull())
               .groupBy(F.col("venue").alias("venue_name"))
               .agg(F.min_by("city", "line_no").alias("city")))
-    dim, rows = rank_distinct(venues, "venue_name", "venue_id")
+    dim, rows = rank_distinct(venues, "venue_name", "venue_id", materialize=materialize)
     return dim.select("venue_id", "venue_name", "city"), rows
 
 
@@ -270,17 +274,28 @@ class Star:
         ensure_checkpoint_dir(self.feeds.match_feed.sparkSession)
         return raw_names(self.first_matches, self.complete).checkpoint(eager=True)
 
+    @cached_property
+    def _name_counts(self) -> dict[str, int]:
+        """Distinct raw names per role: upper bounds on every name table's size."""
+        return {row["role"]: row["n"]
+                for row in self.raw_names.groupBy("role").agg(F.count(F.lit(1)).alias("n"))
+                .collect()}
+
     @cached_property
     def _team(self) -> tuple[DataFrame, int]:
-        return build_dim_team(self.raw_names, self.feeds.team_renames, materialize=False)
+        return build_dim_team(self.raw_names, self.feeds.team_renames, materialize=False,
+                              rows_bound=self._name_counts.get(SIDE, 0))
 
     @cached_property
     def _player(self) -> tuple[DataFrame, int]:
-        return build_dim_player(self.raw_names, materialize=False)
+        return build_dim_player(self.raw_names, materialize=False,
+                                rows_bound=self._name_counts.get(PLAYER, 0))
 
     @cached_property
     def _venue(self) -> tuple[DataFrame, int]:
-        return build_dim_venue(self.first_matches)
+        # The match feed is a small share of the data, so the venue names are
+        # re-derived from it rather than materialised.
+        return build_dim_venue(self.first_matches, materialize=False)
 
     @cached_property
     def canonical_teams(self) -> DataFrame:
@@ -289,9 +304,11 @@ class Star:
     @cached_property
     def _team_map(self) -> tuple[DataFrame, int]:
         dim, rows = self._team
-        # One row per distinct raw team name, derived from the materialised names.
+        # One row per distinct raw team name, derived from the materialised names;
+        # its size is at most the number of raw side and outcome names.
         team_map = team_key_map(self.canonical_teams, dim, rows)
-        return team_map, team_map.count()
+        counts = self._name_counts
+        return team_map, counts.get(SIDE, 0) + counts.get(OUTCOME, 0)
 
     @property
     def dim_team(self) -> DataFrame:
