@@ -64,11 +64,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("feeds", help="folder with match_feed, ball_feed, team_renames")
     parser.add_argument("warehouse", help="location of the five warehouse tables")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--teams", type=int, default=Q.Expectations.teams,
+                        help="expected number of teams")
+    parser.add_argument("--seasons", type=int, default=Q.Expectations.seasons,
+                        help="expected number of distinct seasons")
     args = parser.parse_args(argv)
+    expect = Q.Expectations(teams=args.teams, seasons=args.seasons)
     from crease.session import build_session
     spark = build_session()
     try:
-        report = refresh_warehouse(load_feeds(spark, args.feeds, args.format), args.warehouse)
+        report = refresh_warehouse(load_feeds(spark, args.feeds, args.format), args.warehouse,
+                                   expect)
         report.show(truncate=False)
         return 0
     except RefreshFailed as failure:
