@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.session import ensure_checkpoint_dir
+
 # Dimensions up to this many rows are broadcast to every task.
 BROADCAST_ROWS = 2_000_000
 # In the shuffle join, a name on this many lines or more is split.
@@ -35,16 +37,25 @@ def sized(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS) -> Data
     return dim
 
 
-def _salted_join(df: DataFrame, side: DataFrame, hot_rows: int, max_salts: int) -> DataFrame:
-    """Left join of ``df._lk_value`` with ``side._lk_name``, hot names split over salts."""
-    hot = (df.where(F.col("_lk_value").isNotNull()).groupBy("_lk_value")
+def _salted_join(df: DataFrame, side: DataFrame, hot_rows: int, max_salts: int,
+                 counted: DataFrame) -> DataFrame:
+    """Left join of ``df._lk_value`` with ``side._lk_name``, hot names split over salts.
+
+    Hot names are counted in ``counted._lk_value``, which may hold more lines
+    than ``df`` (salting a name that turns out not to be hot costs nothing).
+    """
+    hot = (counted.where(F.col("_lk_value").isNotNull()).groupBy("_lk_value")
            .agg(F.count(F.lit(1)).alias("_lines"))
            .where(F.col("_lines") >= hot_rows)
            .select(F.col("_lk_value").alias("_hot"),
                    F.least(F.ceil(F.col("_lines") / F.lit(hot_rows)), F.lit(max_salts))
                    .cast("int").alias("_salts")))
-    # Hot names number at most (lines / hot_rows), so the list is broadcast.
-    hot = F.broadcast(hot)
+    # The hot list is counted before it is broadcast; should it ever exceed
+    # the broadcast limit it is joined by a shuffle on the name instead, which
+    # is safe because it holds one row per name.
+    ensure_checkpoint_dir(df.sparkSession)
+    hot = hot.checkpoint(eager=True)
+    hot = sized(hot, hot.count(), BROADCAST_ROWS)
     probe = (df.join(hot, F.col("_lk_value") == F.col("_hot"), "left")
                .withColumn("_salt", F.when(
                    F.col("_salts").isNotNull(),
@@ -64,10 +75,14 @@ def _salted_join(df: DataFrame, side: DataFrame, hot_rows: int, max_salts: int)
 def lookup_key(df: DataFrame, column: str | Column, dim: DataFrame, dim_name: str,
                dim_key: str, out_col: str, dim_rows: int | None = None,
                limit: int = BROADCAST_ROWS, hot_rows: int = HOT_ROWS,
-               max_salts: int = MAX_SALTS) -> DataFrame:
+               max_salts: int = MAX_SALTS, hot_source: DataFrame | None = None) -> DataFrame:
     """Add ``out_col`` = ``dim_key`` of the dimension row whose ``dim_name``
     equals ``column`` exactly; NULL when there is none.  Every row of ``df``
     stays, and ``dim_name`` must be unique in ``dim``.
+
+    ``hot_source`` is a cheaper frame holding ``column`` on at least the lines
+    of ``df`` (for example the feed before deduplication); hot names are
+    counted there instead of recomputing ``df``.
     """
     value = F.col(column) if isinstance(column, str) else column
     # Grouping on the name states its uniqueness to the optimizer, which then
@@ -78,5 +93,6 @@ def lookup_key(df: DataFrame, column: str | Column, dim: DataFrame, dim_name: st
     if dim_rows is not None and dim_rows <= limit:
         joined = probe.join(F.broadcast(side), F.col("_lk_value") == F.col("_lk_name"), "left")
     else:
-        joined = _salted_join(probe, side, hot_rows, max_salts)
+        counted = (hot_source if hot_source is not None else df).select(value.alias("_lk_value"))
+        joined = _salted_join(probe, side, hot_rows, max_salts, counted)
     return joined.drop("_lk_value", "_lk_name")

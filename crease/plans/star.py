@@ -213,17 +213,21 @@ def build_dim_match(first_matches: DataFrame, team_map: DataFrame, team_map_rows
 
 def build_fact_rows(distinct: DataFrame, match_ids: DataFrame, dim_player: DataFrame,
                     player_rows: int, team_map: DataFrame, team_map_rows: int,
-                    line_bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
+                    line_bounds: tuple[int | None, int | None] | None = None,
+                    lines: DataFrame | None = None) -> DataFrame:
     """Distinct balls of known matches with their keys and load-order ``id``.
 
     Keeps the feed columns beside the keys, so that diagnostics can explain
-    a NULL key by the name that produced it.
+    a NULL key by the name that produced it.  ``lines`` (the complete lines
+    before deduplication) is where a player lookup too large to broadcast
+    counts its hot names.
     """
     known = distinct.join(match_ids.select(F.col("id").alias("match_id")).distinct(),
                           "match_id", "left_semi")
     f = lookup_key(known, "batter", dim_player, "player_name", "player_id", "batsman_id",
-                   player_rows)
-    f = lookup_key(f, "bowler", dim_player, "player_name", "player_id", "bowler_id", player_rows)
+                   player_rows, hot_source=lines)
+    f = lookup_key(f, "bowler", dim_player, "player_name", "player_id", "bowler_id", player_rows,
+                   hot_source=lines)
     f = lookup_key(f, "batting_team", team_map, "raw_name", "team_id", "batting_team_id",
                    team_map_rows)
     f = lookup_key(f, "bowling_team", team_map, "raw_name", "team_id", "bowling_team_id",
@@ -339,7 +343,7 @@ class Star:
         team_map, team_map_rows = self._team_map
         dim_player, player_rows = self._player
         return build_fact_rows(self.distinct, self.feeds.match_feed, dim_player, player_rows,
-                               team_map, team_map_rows, self.line_bounds)
+                               team_map, team_map_rows, self.line_bounds, self.complete)
 
     @cached_property
     def fact_deliveries(self) -> DataFrame:

@@ -35,3 +35,15 @@ def test_salted_lookup_equals_broadcast_lookup(spark):
     by_line = dict((r[0], r[2]) for r in got_s)
     assert by_line[0] == 8 and by_line[89] is None and by_line[97] is None
     assert salted.columns == ["line_no", "batter", "batsman_id"]
+
+
+def test_hot_names_may_be_counted_on_a_larger_frame(spark):
+    lines = [(i, "Hot" if i % 2 else f"P{i % 7}") for i in range(2000)]
+    df = spark.createDataFrame(lines, "line_no LONG, batter STRING")
+    wider = df.unionByName(df)
+    dim = spark.createDataFrame([(1, "Hot")] + [(i + 2, f"P{i}") for i in range(7)],
+                                "player_id INT, player_name STRING")
+    plain = lookup_key(df, "batter", dim, "player_name", "player_id", "batsman_id", 8)
+    salted = lookup_key(df, "batter", dim, "player_name", "player_id", "batsman_id", 8,
+                        limit=0, hot_rows=100, hot_source=wider)
+    assert sorted(tuple(r) for r in plain.collect()) == sorted(tuple(r) for r in salted.collect())
