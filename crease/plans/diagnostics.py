@@ -8,13 +8,13 @@ NULL key, and what the raw feeds look like column by column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.scalars import is_decimal_text, is_token, parse_date
 from crease.plans.star import Star
-from crease.schemas import BALL_CONTENT_COLUMNS, MATCH_CONTENT_COLUMNS
+from crease.schemas import MATCH_CONTENT_COLUMNS
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -33,22 +33,33 @@ def rejected_balls(star: Star) -> DataFrame:
     dedup kept another line (or another copy of a replayed line) with the
     same scorer content.  ``orphan``: the kept line names an unknown match.
     Together with the fact rows these are exactly the lines of the feed.
+
+    Copies of a line share its ``line_no``, so they are counted per line and
+    per input partition (collapsing before any shuffle), and each partial
+    count is expanded back into rows where it was counted.  A line replayed
+    any number of times never lands in one task.
     """
     feed = star.feeds.ball_feed
     missing = (feed.where(F.col("match_id").isNull() | F.col("batter").isNull()
                           | F.col("bowler").isNull())
                .select("line_no", "match_id", F.lit("missing_field").alias("reason")))
-    # Equal contents share a match id, so partitioning on it keeps every
-    # content group in one task without hashing all nineteen columns.
-    by_content = Window.partitionBy(*BALL_CONTENT_COLUMNS).orderBy("line_no")
-    ranked = (star.complete.repartition("match_id")
-              .select("line_no", "match_id", *[c for c in BALL_CONTENT_COLUMNS if c != "match_id"])
-              .withColumn("_copy", F.row_number().over(by_content)))
-    duplicates = (ranked.where(F.col("_copy") > 1)
+    partial = (star.complete.select("line_no", "match_id", F.spark_partition_id().alias("_part"))
+               .groupBy("line_no", "_part")
+               .agg(F.count(F.lit(1)).alias("_copies"), F.min("match_id").alias("match_id")))
+    first_part = partial.groupBy("line_no").agg(F.min("_part").alias("_first_part"))
+    kept = star.distinct.select("line_no", F.lit(True).alias("_kept"))
+    known = (star.feeds.match_feed.select(F.col("id").alias("match_id")).distinct()
+             .withColumn("_known", F.lit(True)))
+    lines = (partial.join(first_part, "line_no").join(kept, "line_no", "left")
+             .join(known, "match_id", "left"))
+    # The first partial count of a kept line holds its source copy.
+    source = F.coalesce(F.col("_kept"), F.lit(False)) & (F.col("_part") == F.col("_first_part"))
+    extra = F.col("_copies") - F.when(source, 1).otherwise(0)
+    duplicates = (lines.where(extra > 0)
+                  .select("line_no", "match_id",
+                          F.explode(F.sequence(F.lit(1), extra)).alias("_copy"))
                   .select("line_no", "match_id", F.lit("duplicate").alias("reason")))
-    match_ids = star.feeds.match_feed.select(F.col("id").alias("match_id")).distinct()
-    orphans = (ranked.where(F.col("_copy") == 1).select("line_no", "match_id")
-               .join(match_ids, "match_id", "left_anti")
+    orphans = (lines.where(source & F.col("_known").isNull())
                .select("line_no", "match_id", F.lit("orphan").alias("reason")))
     return _union([missing, duplicates, orphans])
 
@@ -58,13 +69,15 @@ def rejected_matches(star: Star) -> DataFrame:
 
     ``changed`` lists, in table order and joined by commas, the content
     columns whose value differs from the kept first line (NULL equals NULL).
+    Each line is joined to the single kept line of its id, so an id sent
+    many times is a skewed join on a one-row key, which adaptive execution
+    splits, rather than one large window.
     """
     feed = star.feeds.match_feed
-    first = Window.partitionBy("id").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    kept = F.first(F.struct(*[F.col(c) for c in ["line_no", *MATCH_CONTENT_COLUMNS]])).over(first)
-    with_kept = feed.withColumn("_kept", kept)
-    later = with_kept.where(F.col("line_no") != F.col("_kept.line_no"))
+    kept = star.first_matches.select(
+        "id", F.struct(*[F.col(c) for c in ["line_no", *MATCH_CONTENT_COLUMNS]]).alias("_kept"))
+    later = (feed.join(kept, "id")
+             .where(F.col("line_no") != F.col("_kept.line_no")))
     names = [F.when(~F.col(c).eqNullSafe(F.col(f"_kept.{c}")), F.lit(c))
              for c in MATCH_CONTENT_COLUMNS]
     return later.select("line_no", "id", F.col("_kept.line_no").alias("kept_line_no"),

@@ -71,17 +71,14 @@ def complete_balls(ball_feed: DataFrame) -> DataFrame:
                            & F.col("bowler").isNotNull())
 
 
-def distinct_balls(complete: DataFrame, partitions: int | None = None) -> DataFrame:
+def distinct_balls(complete: DataFrame) -> DataFrame:
     """One line per distinct scorer content: the earliest, with its own ``ingested_at``.
 
-    Lines are first hash-partitioned on ``match_id``.  Equal contents share
-    their match id, so the dedup needs no further shuffle, and the later
-    join of the fact with the match ids can reuse the same partitioning.
-    A match has a few hundred lines, so no partition is hot.
+    A hash aggregate on the content columns whose partial step runs before
+    the shuffle, so any number of verbatim copies of a line costs at most
+    one row per task.
     """
-    spread = (complete.repartition(partitions, "match_id") if partitions
-              else complete.repartition("match_id"))
-    return distinct_content(spread, BALL_CONTENT_COLUMNS, "line_no", carried=["ingested_at"])
+    return distinct_content(complete, BALL_CONTENT_COLUMNS, "line_no", carried=["ingested_at"])
 
 
 def canonical_name(raw: DataFrame, raw_col: str, renames: DataFrame,

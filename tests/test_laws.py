@@ -81,3 +81,39 @@ def test_canonical_names_are_a_fixed_point(star, spark):
              .where(F.col("old_name").isNotNull() & F.col("raw_name").isin(
                  [r["new_name"] for r in renames.collect()])))
     assert again.count() == 0
+
+
+def test_a_line_replayed_many_times_is_one_fact_row(spark):
+    import datetime
+
+    from crease.plans.star import Feeds
+    from crease.schemas import BALL_FEED, MATCH_FEED, TEAM_RENAMES
+    from crease.sources.feeds import null_token_strings
+
+    at = datetime.datetime(2016, 4, 1)
+
+    def ball(line, match, batter):
+        values = dict(line_no=line, match_id=match, inning=1, over=0, ball=line, batter=batter,
+                      bowler="Zane", batting_team="A", bowling_team="B", batsman_runs=1,
+                      extra_runs=0, total_runs=1, is_wicket=0, ingested_at=at)
+        return tuple(values.get(f.name) for f in BALL_FEED.fields)
+
+    def match(line, mid):
+        values = dict(line_no=line, id=mid, date="2016-04-01", team1="A", team2="B",
+                      ingested_at=at)
+        return tuple(values.get(f.name) for f in MATCH_FEED.fields)
+
+    # Made-up feed: line 1 replayed 600 times; lines 3 and 4 name an unknown
+    # match, and line 4 is replayed 40 times.
+    balls = [ball(1, 7, "Asha")] * 600 + [ball(2, 7, "Bo"), ball(3, 9, "Cy")] + [ball(4, 9, "Cy")] * 40
+    feeds = Feeds(
+        match_feed=null_token_strings(spark.createDataFrame([match(1, 7)], MATCH_FEED)),
+        ball_feed=null_token_strings(spark.createDataFrame(balls, BALL_FEED).repartition(6)),
+        team_renames=spark.createDataFrame([], TEAM_RENAMES))
+    star = Star(feeds)
+    rejected = D.rejected_balls(star)
+    reasons = {r["reason"]: r["n"] for r in rejected.groupBy("reason")
+               .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert star.fact_deliveries.count() == 2
+    assert reasons == {"duplicate": 599 + 39, "orphan": 2}
+    assert star.fact_deliveries.count() + rejected.count() == len(balls)
