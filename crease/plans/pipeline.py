@@ -2,9 +2,10 @@
 
 One Spark application runs the whole chain that a scheduler would otherwise
 split into tasks: read the feeds (failing at once when one is missing),
-build the five tables, audit keys, names and references *before* writing so
-that a bad build leaves the previous warehouse untouched, replace the tables
-parents first, and run every quality check over the written tables.
+build the five tables into a staging folder, audit keys, names and
+references on that staged copy *before* writing, so that a bad build leaves
+the previous warehouse untouched, replace the tables parents first, and run
+every quality check over the written tables.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from crease.plans import quality as Q
 from crease.plans.star import Feeds, build_star, load_feeds
+from crease.session import remove_own_folder, scratch_dir
 from crease.sources.warehouse import read_warehouse, write_warehouse
 
 
@@ -35,16 +37,23 @@ def refresh_warehouse(feeds: Feeds, location: str,
                       expect: Q.Expectations = Q.Expectations()) -> DataFrame:
     """Rebuild the warehouse at ``location`` and return its nine-row quality report.
 
-    Raises :class:`AuditFailed` before writing when an audit finds a
+    The five tables are built once into a staging folder under the
+    session's checkpoint location; the audits and the final write read that
+    staged copy, so the build from the raw feeds is never repeated.  Raises
+    :class:`AuditFailed` before touching ``location`` when an audit finds a
     violation, and :class:`RefreshFailed` (carrying the report) after
     writing when any quality check fails.
     """
     built = build_star(feeds)
-    problems = Q.audit_violations(built)
+    spark = built.dim_team.sparkSession
+    staging = scratch_dir(spark, "staged-warehouse")
+    write_warehouse(built, staging)
+    staged = read_warehouse(spark, staging)
+    problems = Q.audit_violations(staged)
     if problems:
         raise AuditFailed("audit failed, warehouse left unchanged: " + "; ".join(problems))
-    write_warehouse(built, location)
-    spark = built.dim_team.sparkSession
+    write_warehouse(staged, location)
+    remove_own_folder(spark, staging)
     stored = read_warehouse(spark, location)
     checks = Q.quality_report(stored, expect)
     rows = checks.collect()

@@ -90,5 +90,24 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     Each call returns a path that did not exist before, so a job never
     overwrites files of another run.
     """
+    return os.path.join(_scratch_base(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def _scratch_base(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    return os.path.join(base.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return base.rstrip("/")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created under the checkpoint location.
+
+    Only paths handed out by :func:`scratch_dir` qualify; anything outside
+    the checkpoint location is refused.
+    """
+    base = _scratch_base(spark)
+    if not path.startswith(base + "/"):
+        raise ValueError(f"refusing to delete {path}: not a scratch folder of this session")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
