@@ -138,3 +138,12 @@ def test_csv_feeds_read_like_parquet_feeds(spark, data_root, tmp_path):
         assert from_csv.schema == schema or [f.dataType for f in from_csv.schema] == [
             f.dataType for f in schema]
         assert normalised(from_csv.collect()) == normalised(from_parquet.collect())
+
+
+def test_pipeline_command_exits_with_failure_and_leaves_tables(spark, data_root, tmp_path):
+    location = str(tmp_path / "cli-wh")
+    status = P.main([os.path.join(data_root, "sf0.001"), location, "--teams", "11"])
+    assert status == 1
+    stored = W.read_warehouse(spark, location)
+    assert stored.dim_team.count() == 11
+    assert stored.fact_deliveries.count() > 0
