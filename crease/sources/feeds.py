@@ -30,17 +30,55 @@ def _check_stored_schema(stored: T.StructType, declared: T.StructType, path: str
                 f" declared {field.dataType.simpleString()}")
 
 
+def _footer_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """Column names in the footer of the first Parquet file at ``path``.
+
+    A metadata read on the driver (no Spark job); ``None`` when the path
+    holds no readable Parquet file, in which case the caller falls back to
+    Spark's own schema inference.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(conf)
+        status = fs.getFileStatus(root)
+        if status.isDirectory():
+            files = sorted(str(f.getPath().toString()) for f in fs.listStatus(root)
+                           if f.isFile() and not f.getPath().getName().startswith(("_", ".")))
+            if not files:
+                return None
+            root = jvm.org.apache.hadoop.fs.Path(files[0])
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(root, conf))
+        try:
+            fields = reader.getFileMetaData().getSchema().getFields()
+            return [fields.get(i).getName() for i in range(fields.size())]
+        finally:
+            reader.close()
+    except Exception:
+        return None
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with the declared ``schema``; a missing path fails.
 
-    Parquet files carry their own column types, which are checked against the
-    declaration so that a renamed or retyped column fails the job instead of
-    turning into NULLs.  CSV is read as text by header name and cast strictly
-    to the declared types, so junk in a numeric column fails too.
+    Parquet files carry their own column names, which are checked against
+    the declaration so that a renamed column fails the job instead of
+    turning into NULLs; a retyped column fails the scan.  CSV is read as
+    text by header name and cast strictly to the declared types, so junk in
+    a numeric column fails too.
     """
     if fmt == "parquet":
-        _check_stored_schema(spark.read.parquet(path).schema, schema, path)
+        columns = _footer_columns(spark, path)
+        if columns is None:
+            _check_stored_schema(spark.read.parquet(path).schema, schema, path)
+        else:
+            missing = [f.name for f in schema.fields if f.name not in columns]
+            if missing:
+                raise FeedSchemaError(f"{path}: columns {missing} are missing")
+        # A stored column of another type fails the scan itself.
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         text = (spark.read.option("header", True).option("escape", '"')

@@ -147,3 +147,13 @@ def test_pipeline_command_exits_with_failure_and_leaves_tables(spark, data_root,
     stored = W.read_warehouse(spark, location)
     assert stored.dim_team.count() == 11
     assert stored.fact_deliveries.count() > 0
+
+
+def test_a_feed_without_a_declared_column_fails(spark, data_root, tmp_path):
+    from crease.schemas import MATCH_FEED
+    from crease.sources.feeds import FeedSchemaError, read_table
+    path = str(tmp_path / "match_feed")
+    spark.read.parquet(os.path.join(data_root, "sf0.001", "match_feed.parquet")).drop("venue") \
+        .write.parquet(path)
+    with pytest.raises(FeedSchemaError, match="venue"):
+        read_table(spark, path, MATCH_FEED)
