@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.session import ensure_checkpoint_dir
+
+BROADCAST_KEYS = 1_000_000
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -34,3 +38,16 @@ def fresh_name(df: DataFrame, stem: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def without_keys(docs: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``docs`` without the rows whose key is in ``keys``; rows with a NULL key stay.
+
+    The keys are stored and counted first: few enough are broadcast, which spares
+    the texts a shuffle.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    keys = keys.select(key).distinct().checkpoint()
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return docs.join(keys, key, "left_anti").select(*docs.columns)

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.columns import without_keys
 from crease.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -120,5 +121,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_key: str = "doc_id", item_
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without those that contain a benchmark item; rows without a key stay."""
-    leaks = find_leaks(docs, items, key, text=text).select(key).distinct()
-    return docs.join(leaks, key, "left_anti").select(*docs.columns)
+    return without_keys(docs, find_leaks(docs, items, key, text=text), key)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from crease.llm import (
     decontamination,
     language_id,
+    language_model,
     license_scan,
     line_dedup,
+    pieces,
     quality_rules,
     sharding,
     shingle_join,
@@ -19,6 +21,9 @@ from crease.llm import (
 )
 from crease.llm.columns import in_fold
 
+# The vocabulary used, a file in the folder that the environment variable TOKENIZER_DIR names.
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
@@ -81,3 +86,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of three-word shingles and its component of near duplicates."""
     return shingle_join.link_components(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a model of nine tenths of the corpus."""
+    docs = _table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), 10)
+    model, word_counts = language_model.fit(docs.where(~held_out).select(F.col("text").cast("binary")))
+    return language_model.score(docs, model, word_counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as vocabulary pieces, with the checksum of what they decode to."""
+    vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    return (pieces.decode(encoded.withColumn("pieces", F.col("piece_ids")), vocabulary)
+            .select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+                    F.crc32(F.col("text").cast("binary")).alias("decoded_crc32")))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.llm import bloom
+from crease.llm.columns import without_keys
 from crease.llm.components import connected_components
 from crease.llm.word_hashes import Words, hashed_words, mix, windows
 from crease.session import ensure_checkpoint_dir, scratch_dir
@@ -204,3 +205,13 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     names = rows.where("group IS NOT NULL").groupBy("group").agg(F.min("key").alias("smallest"))
     return rows.join(names, "group", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("smallest", "key").alias("component_id"))
+
+
+def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """``docs`` with one document left of each component, the one with the smallest key.
+
+    Rows that share a key are one document and stay or go together.
+    """
+    found = link_components(docs, key, text, width, percent)
+    return without_keys(docs, found.where(F.col(key) != F.col("component_id")), key)
