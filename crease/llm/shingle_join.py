@@ -37,6 +37,7 @@ COUNTERS = 1 << 21
 COUNTER_BLOCK = 1 << 13
 MAX_FILTER_BYTES = 32 << 20
 _SEEDS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344), np.uint64(0xA4093822299F31D0))
+_ORDERS = [f"prefix{i}" for i in range(len(_SEEDS))]
 
 
 def _sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,16 +107,43 @@ def _prefixes(shingles: np.ndarray, bounds: np.ndarray, level: np.ndarray, seed:
     return ordered[inside], np.concatenate(([0], np.cumsum(length)))
 
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the candidate pairs ``a``, ``b``, those that pass all orders and then the exact test."""
-    for order in range(1, len(_SEEDS)):
-        of = sets.select("class", f"prefix{order}")
+def _pass_all_orders(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Of the candidate pairs ``a``, ``b`` under the first order, those that also share a shingle under the others."""
+    for order in _ORDERS[1:]:
+        of = classes.select("class", order)
         pairs = (pairs.join(of.toDF("a", "left"), "a").join(of.toDF("b", "right"), "b")
                  .where(F.arrays_overlap("left", "right")).select("a", "b"))
-    full = sets.select("class", "shingles")
+    return pairs.checkpoint()
+
+
+def _similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Of the candidate pairs, those similar enough, by their full sets.
+
+    Only the texts of classes in a pair are cut into sets again.  A Bloom filter
+    picks them out of the table where it is read, so other texts are not moved.
+    """
+    spark = pairs.sparkSession
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    chosen = classes.join(needed, "class", "left_semi").select("class", "row_hash").checkpoint()
+    wanted = spark.sparkContext.broadcast(bloom.build(chosen.select("row_hash"), MAX_FILTER_BYTES))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted.value.contains(batch.column(0).to_numpy())))
+            for words in hashed_words(batch.column(1)):
+                shingles, bounds = _sets(words, width)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(words.first, len(bounds) - 1), _lists(shingles, bounds)],
+                    names=["row_hash", "shingles"])
+
+    sets_at = scratch_dir(spark, "shingle-sets")
+    (texts.mapInArrow(cut, "row_hash long, shingles array<long>").join(chosen, "row_hash")
+     .dropDuplicates(["class"]).write.parquet(sets_at))
+    sets = spark.read.parquet(sets_at).select("class", "shingles")
     common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
-            .where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b"))
+    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+            .where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
+            .checkpoint())
 
 
 def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3,
@@ -132,7 +160,7 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                          F.col(text).cast("binary").alias("text"))
     fields = [T.StructField("key", docs.schema[key].dataType), T.StructField("row_hash", T.LongType()),
               T.StructField("n", T.LongType()), T.StructField("class", T.LongType()),
-              T.StructField("prefix", T.ArrayType(T.LongType()))]
+              *(T.StructField(name, T.ArrayType(T.LongType())) for name in _ORDERS)]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,62 +170,45 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                 total = np.concatenate(([np.uint64(0)], np.cumsum(mix(shingles ^ _SEEDS[0]))))
                 size = np.diff(bounds)
                 same = mix(total[bounds[1:]] - total[bounds[:-1]] + size.astype(np.uint64)).view(np.int64)
-                prefix = _lists(*_prefixes(shingles, bounds, level.value, _SEEDS[0], percent))
+                prefixes = [_lists(*_prefixes(shingles, bounds, level.value, seed, percent)) for seed in _SEEDS]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(size, pa.int64()), pa.array(same, mask=size == 0), prefix],
-                    names=[f.name for f in fields])
+                    [rows.column(0), rows.column(1), pa.array(size, pa.int64()), pa.array(same, mask=size == 0),
+                     *prefixes], names=[f.name for f in fields])
 
     signed_at = scratch_dir(spark, "shingle-prefixes")
     source.mapInArrow(sign, T.StructType(fields)).write.parquet(signed_at)
     signed = spark.read.parquet(signed_at)
 
-    postings = signed.select("class", "n", F.explode("prefix").alias("shingle"))
+    postings = signed.select("class", "n", F.posexplode(_ORDERS[0]).alias("at", "shingle"))
     shared = (postings.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"))
               .where("low < high").select("shingle", F.col("low").alias("partner")))
     postings = postings.join(shared, "shingle").distinct().checkpoint()
 
-    # One row stands for each class that shares a shingle; its full set is cut again from its text.
-    chosen = (signed.join(postings.select("class").distinct(), "class", "left_semi")
-              .groupBy("class").agg(F.min("row_hash").alias("row_hash")))
-    chosen_at = scratch_dir(spark, "shingle-classes")
-    chosen.write.parquet(chosen_at)
-    wanted = spark.sparkContext.broadcast(
-        bloom.build(spark.read.parquet(chosen_at).select("row_hash"), MAX_FILTER_BYTES))
-    orders = [f"prefix{k}" for k in range(1, len(_SEEDS))]
-    set_schema = "row_hash long, shingles array<long>" + "".join(f", {name} array<long>" for name in orders)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(wanted.value.contains(batch.column(0).to_numpy())))
-            for words in hashed_words(batch.column(1)):
-                shingles, bounds = _sets(words, width)
-                rows = batch.slice(words.first, len(bounds) - 1)
-                prefixes = [_lists(*_prefixes(shingles, bounds, level.value, seed, percent)) for seed in _SEEDS[1:]]
-                yield pa.RecordBatch.from_arrays([rows.column(0), _lists(shingles, bounds), *prefixes],
-                                                 names=["row_hash", "shingles", *orders])
-
-    sets_at = scratch_dir(spark, "shingle-sets")
-    (source.select("row_hash", "text").mapInArrow(cut, set_schema)
-     .join(spark.read.parquet(chosen_at), "row_hash").dropDuplicates(["class"]).write.parquet(sets_at))
-    sets = spark.read.parquet(sets_at)
+    # One row stands for each class that shares a shingle.
+    classes_at = scratch_dir(spark, "shingle-classes")
+    (signed.join(postings.select("class").distinct(), "class", "left_semi")
+     .select("class", "n", "row_hash", *_ORDERS[1:]).dropDuplicates(["class"]).write.parquet(classes_at))
+    classes = spark.read.parquet(classes_at)
+    texts = source.select("row_hash", "text")
 
-    sizes = signed.where("class IS NOT NULL").select("class", "n").distinct()
     one_each = (postings.where("class <> partner").select(F.col("class").alias("a"), F.col("partner").alias("b"), "n")
-                .distinct().join(sizes.toDF("b", "m"), "b")
+                .distinct().join(classes.select("class", "n").toDF("b", "m"), "b")
                 .where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select("a", "b"))
-    links = _similar_pairs(one_each, sets, percent).checkpoint()
+    links = _similar_pairs(_pass_all_orders(one_each, classes), classes, texts, width, percent)
     known = connected_components(links)
 
-    grouped = (postings.select("shingle", "class", "n").join(known.withColumnRenamed("node", "class"), "class", "left")
-               .select("shingle", "class", "n", F.coalesce("component", "class").alias("component")))
+    grouped = (postings.select("shingle", "class", "n", "at").join(known.withColumnRenamed("node", "class"), "class", "left")
+               .select("shingle", "class", "n", "at", F.coalesce("component", "class").alias("component")))
     open_shingles = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                      .where("low < high").select("shingle"))
     grouped = grouped.join(open_shingles, "shingle", "left_semi").checkpoint()
-    left, right = grouped.toDF("shingle", "a", "n", "own"), grouped.toDF("shingle", "b", "m", "other")
+    left, right = grouped.toDF("shingle", "a", "n", "at", "own"), grouped.toDF("shingle", "b", "m", "pos", "other")
+    # At the first shingle that two sets share, whatever stands before it in either set is
+    # missing from the other, which bounds what they can have in common.
     rest = (left.join(right, "shingle")
-            .where(f"a < b AND own <> other AND 100 * least(n, m) >= {percent} * greatest(n, m)")
+            .where(f"a < b AND own <> other AND {100 + percent} * least(n - at, m - pos) >= {percent} * (n + m)")
             .select("a", "b").distinct())
-    more = _similar_pairs(rest, sets, percent)
+    more = _similar_pairs(_pass_all_orders(rest, classes), classes, texts, width, percent)
     found = connected_components(links.union(more)).withColumnRenamed("node", "class")
 
     rows = (signed.select("key", "n", "class").join(found, "class", "left")
