@@ -37,8 +37,8 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return Star(load_feeds(spark, folder))
 
 
-def _warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse.of(_star(spark, folder))
+def _warehouse(spark: SparkSession, folder: str) -> Star:
+    return _star(spark, folder)
 
 
 # ---------------------------------------------------------------- the star
@@ -253,11 +253,8 @@ def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- sinks
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the warehouse to a new location twice; rows per table, read back."""
-    location = scratch_dir(spark, "warehouse")
-    warehouse = _warehouse(spark, folder)
-    W.full_refresh(warehouse, location)
-    return W.full_refresh(warehouse, location)
+    """Write the warehouse to a new location; rows per table, read back."""
+    return W.full_refresh(_warehouse(spark, folder), scratch_dir(spark, "warehouse"))
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,13 +262,11 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Load into an in-memory Derby database private to this JVM, twice."""
+    """Load into an in-memory Derby database private to this JVM."""
     url = f"jdbc:derby:memory:{os.path.basename(scratch_dir(spark, 'crease'))};create=true"
     target = JdbcTarget(spark, url)
     target.create_tables()
-    warehouse = _warehouse(spark, folder)
-    J.jdbc_append(warehouse, target).collect()
-    return J.jdbc_append(warehouse, target)
+    return J.jdbc_append(_warehouse(spark, folder), target)
 
 
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,3 +301,30 @@ def approx_match_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def winner_model(spark: SparkSession, folder: str) -> DataFrame:
     return M.winner_model(_warehouse(spark, folder))
+
+
+# ------------------------------------------------------- stored warehouse
+
+def _stored(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse of another league, stored table by table under its own names."""
+    names = {"dim_team": "stored_team", "dim_venue": "stored_venue", "dim_player": "stored_player",
+             "dim_match": "stored_match", "fact_deliveries": "stored_delivery"}
+    return Warehouse(**{table: spark.read.parquet(os.path.join(folder, f"{stored}.parquet"))
+                        for table, stored in names.items()})
+
+
+def validate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """All 27 checks of the stored warehouse; the command ``crease.plans.validate`` fails on them."""
+    return Q.validate_warehouse(_stored(spark, folder))
+
+
+def warehouse_queries(spark: SparkSession, folder: str) -> DataFrame:
+    return A.dashboard(_stored(spark, folder))
+
+
+def batter_bowler_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    return A.batter_bowler_matchups(_stored(spark, folder))
+
+
+def match_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return A.match_progress(_stored(spark, folder))

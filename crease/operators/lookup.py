@@ -26,8 +26,6 @@ from crease.session import ensure_checkpoint_dir
 BROADCAST_ROWS = 2_000_000
 # In the shuffle join, a name on this many lines or more is split.
 HOT_ROWS = 1_000_000
-# Upper bound on the salts of one name.
-MAX_SALTS = 4096
 
 
 def sized(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -37,7 +35,7 @@ def sized(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROWS) -> Data
     return dim
 
 
-def _salted_join(df: DataFrame, side: DataFrame, hot_rows: int, max_salts: int,
+def _salted_join(df: DataFrame, side: DataFrame, hot_rows: int,
                  counted: DataFrame) -> DataFrame:
     """Left join of ``df._lk_value`` with ``side._lk_name``, hot names split over salts.
 
@@ -48,8 +46,7 @@ def _salted_join(df: DataFrame, side: DataFrame, hot_rows: int, max_salts: int,
            .agg(F.count(F.lit(1)).alias("_lines"))
            .where(F.col("_lines") >= hot_rows)
            .select(F.col("_lk_value").alias("_hot"),
-                   F.least(F.ceil(F.col("_lines") / F.lit(hot_rows)), F.lit(max_salts))
-                   .cast("int").alias("_salts")))
+                   F.ceil(F.col("_lines") / F.lit(hot_rows)).cast("int").alias("_salts")))
     # The hot list is counted before it is broadcast; should it ever exceed
     # the broadcast limit it is joined by a shuffle on the name instead, which
     # is safe because it holds one row per name.
@@ -75,7 +72,7 @@ def _salted_join(df: DataFrame, side: DataFrame, hot_rows: int, max_salts: int,
 def lookup_key(df: DataFrame, column: str | Column, dim: DataFrame, dim_name: str,
                dim_key: str, out_col: str, dim_rows: int | None = None,
                limit: int = BROADCAST_ROWS, hot_rows: int = HOT_ROWS,
-               max_salts: int = MAX_SALTS, hot_source: DataFrame | None = None) -> DataFrame:
+               hot_source: DataFrame | None = None) -> DataFrame:
     """Add ``out_col`` = ``dim_key`` of the dimension row whose ``dim_name``
     equals ``column`` exactly; NULL when there is none.  Every row of ``df``
     stays, and ``dim_name`` must be unique in ``dim``.
@@ -94,5 +91,5 @@ def lookup_key(df: DataFrame, column: str | Column, dim: DataFrame, dim_name: st
         joined = probe.join(F.broadcast(side), F.col("_lk_value") == F.col("_lk_name"), "left")
     else:
         counted = (hot_source if hot_source is not None else df).select(value.alias("_lk_value"))
-        joined = _salted_join(probe, side, hot_rows, max_salts, counted)
+        joined = _salted_join(probe, side, hot_rows, counted)
     return joined.drop("_lk_value", "_lk_name")

@@ -31,6 +31,13 @@ def counted_matches(dim_match: DataFrame, season=ALL) -> DataFrame:
     return dim_match.where(F.col("season") == F.lit(int(season)))
 
 
+def balls_of(w: Warehouse, season=ALL) -> DataFrame:
+    """The fact rows a season selects, before anything is aggregated."""
+    if season == ALL:
+        return w.fact_deliveries
+    return w.fact_deliveries.join(counted_matches(w.dim_match, season).select("match_id"), "match_id", "left_semi")
+
+
 def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
@@ -49,9 +56,9 @@ def seasons(w: Warehouse) -> DataFrame:
 
 # --------------------------------------------------------- per-match rollups
 
-def match_run_totals(w: Warehouse) -> DataFrame:
+def match_run_totals(w: Warehouse, season=ALL) -> DataFrame:
     """Per match with fact rows: deliveries, runs, extras, wickets, fours, sixes."""
-    return (w.fact_deliveries.groupBy("match_id").agg(
+    return (balls_of(w, season).groupBy("match_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.sum("total_runs").cast("long").alias("runs"),
         F.sum("extra_runs").cast("long").alias("extras"),
@@ -90,7 +97,7 @@ def kpis(w: Warehouse, season=ALL) -> DataFrame:
     the other totals come from the fact rows of those matches.
     """
     m = counted_matches(w.dim_match, season)
-    totals = match_run_totals(w).join(m.select("match_id"), "match_id")
+    totals = match_run_totals(w, season).join(m.select("match_id"), "match_id")
     matches = m.agg(F.count(F.lit(1)).cast("long").alias("matches"))
     return matches.crossJoin(_kpi_columns(totals, [])).select("matches", "runs", "wickets",
                                                               "sixes")
@@ -109,8 +116,8 @@ def kpis_every_season(w: Warehouse) -> DataFrame:
 
 # ------------------------------------------------------------- run scorers
 
-def _batter_match_runs(w: Warehouse) -> DataFrame:
-    return (w.fact_deliveries.where(F.col("batsman_id").isNotNull())
+def _batter_match_runs(w: Warehouse, season=ALL) -> DataFrame:
+    return (balls_of(w, season).where(F.col("batsman_id").isNotNull())
             .groupBy("match_id", "batsman_id")
             .agg(F.sum("runs_scored").cast("long").alias("runs"),
                  F.count(F.lit(1)).alias("balls"),
@@ -129,7 +136,7 @@ def top_run_scorers(w: Warehouse, season=ALL, limit: int = 10) -> DataFrame:
     to the earlier name.
     """
     m = counted_matches(w.dim_match, season).select("match_id")
-    per_player = (_batter_match_runs(w).join(m, "match_id").groupBy("batsman_id")
+    per_player = (_batter_match_runs(w, season).join(m, "match_id").groupBy("batsman_id")
                   .agg(F.sum("runs").alias("runs")))
     named = (per_player.join(w.dim_player, F.col("batsman_id") == F.col("player_id"))
              .groupBy("player_name").agg(F.sum("runs").cast("long").alias("runs")))
@@ -156,8 +163,8 @@ def top_run_scorers_every_season(w: Warehouse, limit: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- bowling
 
-def _bowler_match_figures(w: Warehouse) -> DataFrame:
-    return (w.fact_deliveries.where(F.col("bowler_id").isNotNull())
+def _bowler_match_figures(w: Warehouse, season=ALL) -> DataFrame:
+    return (balls_of(w, season).where(F.col("bowler_id").isNotNull())
             .groupBy("match_id", "bowler_id")
             .agg(F.count(F.lit(1)).alias("balls"),
                  F.sum("total_runs").cast("long").alias("runs"),
@@ -188,7 +195,7 @@ def bowling_economy(w: Warehouse, season=ALL, min_balls: int | None = None,
     if min_balls is None:
         min_balls = default_min_balls(season)
     m = counted_matches(w.dim_match, season).select("match_id")
-    per_player = (_bowler_match_figures(w).join(m, "match_id").groupBy("bowler_id")
+    per_player = (_bowler_match_figures(w, season).join(m, "match_id").groupBy("bowler_id")
                   .agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs")))
     named = (per_player.join(w.dim_player, F.col("bowler_id") == F.col("player_id"))
              .groupBy("player_name")
@@ -293,8 +300,8 @@ def _venue_order() -> list[Column]:
     return [F.desc_nulls_first("avg_runs"), F.asc("venue_name")]
 
 
-def _venue_means(w: Warehouse, m: DataFrame, group: list[str]) -> DataFrame:
-    totals = match_run_totals(w).select("match_id", F.col("runs").alias("total"))
+def _venue_means(w: Warehouse, m: DataFrame, group: list[str], season=ALL) -> DataFrame:
+    totals = match_run_totals(w, season).select("match_id", F.col("runs").alias("total"))
     placed = (totals.join(m.where(F.col("venue_id").isNotNull())
                           .select("match_id", "venue_id", *group), "match_id")
               .join(w.dim_venue, "venue_id"))
@@ -311,7 +318,7 @@ def venue_scoring(w: Warehouse, season=ALL, min_matches: int = 5, limit: int = 1
     threshold; the mean is rounded to 0 places, halves away from zero.
     """
     m = counted_matches(w.dim_match, season)
-    means = _venue_means(w, m, []).where(F.col("matches") >= min_matches)
+    means = _venue_means(w, m, [], season).where(F.col("matches") >= min_matches)
     return (means.select("venue_name", round_ratio_half_up("_sum", "_n", 0).alias("avg_runs"))
             .orderBy(*_venue_order()).limit(limit))
 
@@ -409,3 +416,75 @@ def approx_match_total_quantiles(w: Warehouse, min_matches: int = 5,
     return (q.where(F.col("matches") >= min_matches)
             .select("venue_name", "matches", F.col("q")[0].cast("long").alias("p50_runs"),
                     F.col("q")[1].cast("long").alias("p90_runs")))
+
+
+# --------------------------------------------------- from a stored warehouse
+
+def batter_bowler_matchups(w: Warehouse) -> DataFrame:
+    """Balls, runs off the bat and wickets of every batter against every bowler, by name.
+
+    Balls are summed per pair of ids before names are attached, so neither a busy
+    batter nor a busy bowler gathers raw rows in one task.
+    """
+    pairs = w.fact_deliveries.groupBy("batsman_id", "bowler_id").agg(
+        F.count(F.lit(1)).alias("balls"), F.sum("runs_scored").alias("runs"), _count_if(F.col("is_wicket")).alias("wickets"))
+    batters = w.dim_player.select(F.col("player_id").alias("batsman_id"), F.col("player_name").alias("batter"))
+    bowlers = w.dim_player.select(F.col("player_id").alias("bowler_id"), F.col("player_name").alias("bowler"))
+    return (pairs.join(batters, "batsman_id").join(bowlers, "bowler_id").groupBy("batter", "bowler")
+            .agg(F.sum("balls").alias("balls"), F.coalesce(F.sum("runs"), F.lit(0)).cast("long").alias("runs"),
+                 F.sum("wickets").alias("wickets")))
+
+
+def match_progress(w: Warehouse) -> DataFrame:
+    """Score and wickets after every ball, and in the second innings the runs still needed to win."""
+    balls = w.fact_deliveries.where(F.col("match_id").isNotNull() & F.col("inning").isNotNull())
+    so_far = (Window.partitionBy("match_id", "inning")
+              .orderBy(F.asc_nulls_last("over"), F.asc_nulls_last("ball"), F.asc("id"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = (balls.where(F.col("inning") == 1).groupBy("match_id")
+             .agg((F.coalesce(F.sum("total_runs"), F.lit(0)) + 1).alias("target"))
+             .withColumn("inning", F.lit(2)))
+    scored = balls.select(
+        "id", "match_id", "inning",
+        F.coalesce(F.sum("total_runs").over(so_far), F.lit(0)).cast("long").alias("score"),
+        F.count(F.when(F.col("is_wicket"), 1)).over(so_far).alias("wickets"))
+    return scored.join(first, ["match_id", "inning"], "left").select(
+        "id", "match_id", "inning", "score", "wickets", (F.col("target") - F.col("score")).alias("to_win"))
+
+
+def _panel(df: DataFrame, panel: str, order: list[Column], name: str, value: str, sample: str | None) -> DataFrame:
+    place = Window.partitionBy("season").orderBy(*order)
+    return df.select("season", F.lit(panel).alias("panel"), F.row_number().over(place).alias("position"),
+                     F.col(name).alias("name"), F.col(value).cast("double").alias("value"),
+                     (F.col(sample) if sample else F.lit(None)).cast("long").alias("sample"))
+
+
+def dashboard(w: Warehouse) -> DataFrame:
+    """Every panel of the dashboard, for all seasons together and for each one, as rows.
+
+    Panels are cut to a few rows per season before they are numbered.
+    """
+    def both(every: DataFrame, overall: DataFrame) -> DataFrame:
+        return every.withColumn("season", F.col("season").cast("string")).unionByName(
+            overall.withColumn("season", F.lit(ALL)))
+
+    totals = both(kpis_every_season(w), kpis(w))
+    names = ("matches", "runs", "wickets", "sixes")
+    headline = totals.select("season", F.posexplode(F.array(*(
+        F.struct(F.lit(n).alias("name"), F.col(n).cast("double").alias("value")) for n in names))).alias("at", "row"))
+    parts = [
+        headline.select("season", F.lit("kpis").alias("panel"), (F.col("at") + 1).alias("position"), "row.name",
+                        "row.value", F.lit(None).cast("long").alias("sample")),
+        _panel(both(top_run_scorers_every_season(w), top_run_scorers(w)), "top_run_scorers", _runs_order(),
+               "player_name", "runs", None),
+        _panel(both(bowling_economy_every_season(w), bowling_economy(w)), "bowling_economy", _economy_order(),
+               "player_name", "economy", "balls"),
+        _panel(both(team_win_pct_every_season(w), team_win_pct(w)), "team_win_pct",
+               [F.desc("win_pct"), F.asc("team_name"), F.desc("games")], "team_name", "win_pct", "games"),
+        _panel(both(venue_scoring_every_season(w), venue_scoring(w)), "venue_scoring", _venue_order(),
+               "venue_name", "avg_runs", None),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -51,14 +51,14 @@ def winner_pipeline(reg_param: float = 0.05) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
-def winner_model(w: Warehouse, train_until: int = 2021, score_from: int = 2022,
+def winner_model(w: Warehouse, train_from: int = 2008, train_until: int = 2021, score_from: int = 2022,
                  score_until: int = 2024, reg_param: float = 0.05) -> DataFrame:
-    """Train on seasons up to ``train_until``; score ``score_from``..``score_until``.
+    """Train on ``train_from``..``train_until``; score ``score_from``..``score_until``.
 
     Returns ``match_id`` and ``p_team1``, the predicted chance that team1 wins.
     """
     rows = labelled_matches(w)
-    train = rows.where(F.col("season") <= train_until)
+    train = rows.where(F.col("season").between(train_from, train_until))
     score = rows.where(F.col("season").between(score_from, score_until))
     model = winner_pipeline(reg_param).fit(train)
     return (model.transform(score)

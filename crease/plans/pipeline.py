@@ -47,13 +47,15 @@ def refresh_warehouse(feeds: Feeds, location: str,
     built = build_star(feeds)
     spark = built.dim_team.sparkSession
     staging = scratch_dir(spark, "staged-warehouse")
-    write_warehouse(built, staging)
-    staged = read_warehouse(spark, staging)
-    problems = Q.audit_violations(staged)
-    if problems:
-        raise AuditFailed("audit failed, warehouse left unchanged: " + "; ".join(problems))
-    write_warehouse(staged, location)
-    remove_own_folder(spark, staging)
+    try:
+        write_warehouse(built, staging)
+        staged = read_warehouse(spark, staging)
+        problems = Q.audit_violations(staged)
+        if problems:
+            raise AuditFailed("audit failed, warehouse left unchanged: " + "; ".join(problems))
+        write_warehouse(staged, location)
+    finally:
+        remove_own_folder(spark, staging)
     stored = read_warehouse(spark, location)
     checks = Q.quality_report(stored, expect)
     rows = checks.collect()

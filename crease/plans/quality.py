@@ -43,6 +43,16 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
+def _unmatched(child: DataFrame, column: str, parent: DataFrame, key: str, out: str) -> DataFrame:
+    """Rows of ``child`` whose ``column`` is no key of ``parent``, NULL included.
+
+    Rows are counted per value first, so a value on a large share of them is one row in the join.
+    """
+    values = child.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    return (values.join(parent.select(F.col(key).alias("_value")), "_value", "left_anti")
+            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias(out)))
+
+
 def _report_row(values: DataFrame, name: str, passed: Column) -> DataFrame:
     return values.select(F.lit(name).alias("check_name"), F.col(name).cast("long").alias("value"),
                          passed.alias("passed"))
@@ -66,13 +76,8 @@ def quality_report(w: Warehouse, expect: Expectations = Expectations()) -> DataF
         F.count(F.lit(1)).alias("check_match_not_empty"),
         F.count_distinct("season").alias("check_season_count"))
     team_values = w.dim_team.agg(F.count(F.lit(1)).alias("check_team_count"))
-    orphan_match = (fact.select("match_id")
-                    .join(w.dim_match.select("match_id"), "match_id", "left_anti")
-                    .agg(F.count(F.lit(1)).alias("check_orphan_match")))
-    orphan_batsman = (fact.select("batsman_id")
-                      .join(w.dim_player.select(F.col("player_id").alias("batsman_id")),
-                            "batsman_id", "left_anti")
-                      .agg(F.count(F.lit(1)).alias("check_orphan_batsman")))
+    orphan_match = _unmatched(fact, "match_id", w.dim_match, "match_id", "check_orphan_match")
+    orphan_batsman = _unmatched(fact, "batsman_id", w.dim_player, "player_id", "check_orphan_batsman")
     v = F.col
     return _union([
         _report_row(fact_values, "check_fact_not_empty", v("check_fact_not_empty") > 0),
@@ -117,15 +122,27 @@ def audit_foreign_keys(w: Warehouse) -> DataFrame:
     """The ten foreign keys: non-NULL values that match no parent key."""
     parts = []
     for child, column, parent, parent_key in FOREIGN_KEYS:
-        values = getattr(w, child).where(F.col(column).isNotNull()).select(column)
-        keys = getattr(w, parent).select(F.col(parent_key).alias(column))
-        parts.append(values.join(keys, column, "left_anti")
-                     .agg(F.count(F.lit(1)).cast("long").alias("unresolved"))
+        values = getattr(w, child).where(F.col(column).isNotNull())
+        parts.append(_unmatched(values, column, getattr(w, parent), parent_key, "unresolved")
                      .select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
                              F.lit(parent).alias("parent_table"), "unresolved"))
     return _union(parts)
 
 
+def validate_warehouse(w: Warehouse, expect: Expectations = Expectations()) -> DataFrame:
+    """The nine quality checks and all 18 key, name and reference constraints, one row each."""
+    def constraint(df: DataFrame, kind: str, column: str, value: Column) -> DataFrame:
+        name = F.concat(F.lit(f"{kind} "), "table_name", F.lit("."), column)
+        return df.select(name.alias("check_name"), value.cast("long").alias("value"), (value == 0).alias("passed"))
+
+    return _union([
+        quality_report(w, expect),
+        constraint(audit_primary_keys(w), "primary_key", "key_column", F.col("null_keys") + F.col("duplicate_keys")),
+        constraint(audit_not_null(w), "not_null", "column_name", F.col("null_values")),
+        constraint(audit_foreign_keys(w), "foreign_key", "column_name", F.col("unresolved")),
+    ])
+
+
 def audit_violations(w: Warehouse) -> list[str]:
     """Run the three audits and describe every violation; empty when all pass."""
     problems = []

@@ -1,35 +1,10 @@
-"""Reference SQL (DuckDB dialect) for the quality checks and key audits."""
+"""Reference SQL (DuckDB dialect) for the key, name and reference audits."""
 
 from __future__ import annotations
 
 from crease.plans.star_sql import with_star
 from crease.schemas import FOREIGN_KEYS, NAME_COLUMNS, PRIMARY_KEYS, TABLE_ORDER
 
-QUALITY_REPORT_SQL = with_star("""
-SELECT check_name, CAST(value AS BIGINT) AS value, passed FROM (
-  SELECT 1 AS o, 'check_fact_not_empty' AS check_name, v AS value, v > 0 AS passed
-    FROM (SELECT count(*) AS v FROM fact_deliveries)
-  UNION ALL SELECT 2, 'check_match_not_empty', v, v > 0
-    FROM (SELECT count(*) AS v FROM dim_match)
-  UNION ALL SELECT 3, 'check_team_count', v, v = 15
-    FROM (SELECT count(*) AS v FROM dim_team)
-  UNION ALL SELECT 4, 'check_orphan_match', v, v = 0
-    FROM (SELECT count(*) AS v FROM fact_deliveries f
-          LEFT JOIN dim_match m ON f.match_id = m.match_id WHERE m.match_id IS NULL)
-  UNION ALL SELECT 5, 'check_orphan_batsman', v, v = 0
-    FROM (SELECT count(*) AS v FROM fact_deliveries f
-          LEFT JOIN dim_player p ON f.batsman_id = p.player_id WHERE p.player_id IS NULL)
-  UNION ALL SELECT 6, 'check_null_batsman', v, v = 0
-    FROM (SELECT count(*) AS v FROM fact_deliveries WHERE batsman_id IS NULL)
-  UNION ALL SELECT 7, 'check_null_bowler', v, v = 0
-    FROM (SELECT count(*) AS v FROM fact_deliveries WHERE bowler_id IS NULL)
-  UNION ALL SELECT 8, 'check_runs_range', v, v = 0
-    FROM (SELECT count(*) AS v FROM fact_deliveries WHERE runs_scored < 0 OR runs_scored > 7)
-  UNION ALL SELECT 9, 'check_season_count', v, v = 17
-    FROM (SELECT count(DISTINCT season) AS v FROM dim_match)
-) ORDER BY o
-""")
-
 AUDIT_PRIMARY_KEYS_SQL = with_star("\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{PRIMARY_KEYS[t]}' AS key_column, "
     f"CAST(count(*) FILTER (WHERE {PRIMARY_KEYS[t]} IS NULL) AS BIGINT) AS null_keys, "

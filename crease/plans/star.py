@@ -102,21 +102,16 @@ SIDE, OUTCOME, PLAYER = "side", "outcome", "player"
 def raw_names(first_matches: DataFrame, complete: DataFrame) -> DataFrame:
     """Distinct ``(role, raw_name)`` of every name column of both cleaned feeds.
 
-    Each column is read on its own (a columnar scan reads only that column)
-    and thinned by a partial distinct before the shuffle, so a name on a
-    large share of all lines costs one row per task.
+    Each feed is scanned once and thinned by a partial distinct before the
+    shuffle, so a name on a large share of all lines costs one row per task.
     """
-    columns = [(complete, PLAYER, "batter"), (complete, PLAYER, "bowler"),
-               (complete, SIDE, "batting_team"), (complete, SIDE, "bowling_team"),
-               (first_matches, SIDE, "team1"), (first_matches, SIDE, "team2"),
-               (first_matches, OUTCOME, "toss_winner"), (first_matches, OUTCOME, "winner")]
-    parts = [df.where(F.col(c).isNotNull())
-               .select(F.lit(role).alias("role"), F.col(c).alias("raw_name")).distinct()
-             for df, role, c in columns]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union.distinct()
+    columns = ((complete, ((PLAYER, "batter"), (PLAYER, "bowler"), (SIDE, "batting_team"), (SIDE, "bowling_team"))),
+               (first_matches, ((SIDE, "team1"), (SIDE, "team2"), (OUTCOME, "toss_winner"), (OUTCOME, "winner"))))
+    balls, matches = (
+        df.select(F.explode(F.array(*(F.struct(F.lit(role).alias("role"), F.col(c).alias("raw_name"))
+                                      for role, c in own))).alias("n")).select("n.*").distinct()
+        for df, own in columns)
+    return balls.union(matches).where(F.col("raw_name").isNotNull()).distinct()
 
 
 def canonical_team_names(names: DataFrame, renames: DataFrame) -> DataFrame:
@@ -365,17 +360,13 @@ class Warehouse:
     dim_match: DataFrame
     fact_deliveries: DataFrame
 
-    @classmethod
-    def of(cls, star: Star) -> "Warehouse":
-        return cls(**star.tables())
-
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_ORDER}
 
 
-def build_star(feeds: Feeds, date_format: str = "yyyy-MM-dd") -> Warehouse:
-    """Clean both feeds and build the five warehouse tables (lazily)."""
-    return Warehouse.of(Star(feeds, date_format))
+def build_star(feeds: Feeds, date_format: str = "yyyy-MM-dd") -> Star:
+    """Clean both feeds and build the five warehouse tables, each when it is first used."""
+    return Star(feeds, date_format)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:

@@ -7,82 +7,74 @@ values, padded names and lone spaces included, are kept byte for byte.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.scalars import null_tokens
 from crease.schemas import BALL_FEED, MATCH_FEED, TEAM_RENAMES
 
+FOOTER_THREADS = 16
+
 
 class FeedSchemaError(ValueError):
     """The stored feed lacks a declared column or stores it with another type."""
 
 
-def _check_stored_schema(stored: T.StructType, declared: T.StructType, path: str) -> None:
-    stored_types = {f.name: f.dataType for f in stored.fields}
-    for field in declared.fields:
-        if field.name not in stored_types:
-            raise FeedSchemaError(f"{path}: column {field.name} is missing")
-        if stored_types[field.name] != field.dataType:
-            raise FeedSchemaError(
-                f"{path}: column {field.name} is {stored_types[field.name].simpleString()},"
-                f" declared {field.dataType.simpleString()}")
-
-
-def _footer_columns(spark: SparkSession, path: str) -> list[str] | None:
-    """Column names in the footer of the first Parquet file at ``path``.
+def _check_footers(spark: SparkSession, files: list[str], declared: T.StructType) -> None:
+    """Fail if the footer of any Parquet file lacks a declared column.
 
-    A metadata read on the driver (no Spark job); ``None`` when the path
-    holds no readable Parquet file, in which case the caller falls back to
-    Spark's own schema inference.
+    Spark would fill such a column with NULLs for the rows of that file.  Only
+    footers are read, many at a time.
     """
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(path)
-        fs = root.getFileSystem(conf)
-        status = fs.getFileStatus(root)
-        if status.isDirectory():
-            files = sorted(str(f.getPath().toString()) for f in fs.listStatus(root)
-                           if f.isFile() and not f.getPath().getName().startswith(("_", ".")))
-            if not files:
-                return None
-            root = jvm.org.apache.hadoop.fs.Path(files[0])
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def missing(file: str) -> list[str]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
         reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
-            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(root, conf))
+            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
         try:
             fields = reader.getFileMetaData().getSchema().getFields()
-            return [fields.get(i).getName() for i in range(fields.size())]
+            stored = {fields.get(i).getName() for i in range(fields.size())}
         finally:
             reader.close()
-    except Exception:
-        return None
+        return [name for name in declared.names if name not in stored]
+
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        for file, names in zip(files, pool.map(missing, files)):
+            if names:
+                raise FeedSchemaError(f"{file}: columns {names} are missing")
+
+
+def _whole_number(value: Column, kind: T.DataType) -> Column:
+    """Text such as ``223`` or ``223.0`` as an integer; a fraction or junk fails the job."""
+    number = value.cast(T.DecimalType(38, 10))
+    return F.when(number == F.floor(number), number.cast(kind)).when(
+        number.isNotNull(), F.raise_error(F.concat(value, F.lit(" is not a whole number"))).cast(kind))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", line_breaks_in_fields: bool = True) -> DataFrame:
     """Read ``path`` with the declared ``schema``; a missing path fails.
 
     Parquet files carry their own column names, which are checked against
     the declaration so that a renamed column fails the job instead of
     turning into NULLs; a retyped column fails the scan.  CSV is read as
     text by header name and cast strictly to the declared types, so junk in
-    a numeric column fails too.
+    a numeric column fails too.  CSV files can only be split over tasks when no
+    field holds a line break (``line_breaks_in_fields=False``).
     """
     if fmt == "parquet":
-        columns = _footer_columns(spark, path)
-        if columns is None:
-            _check_stored_schema(spark.read.parquet(path).schema, schema, path)
-        else:
-            missing = [f.name for f in schema.fields if f.name not in columns]
-            if missing:
-                raise FeedSchemaError(f"{path}: columns {missing} are missing")
+        table = spark.read.schema(schema).parquet(path)
+        _check_footers(spark, table.inputFiles(), schema)
         # A stored column of another type fails the scan itself.
-        return spark.read.schema(schema).parquet(path)
+        return table
     if fmt == "csv":
         text = (spark.read.option("header", True).option("escape", '"')
-                .option("multiLine", True).option("mode", "FAILFAST")
+                .option("multiLine", line_breaks_in_fields).option("mode", "FAILFAST")
                 .option("ignoreLeadingWhiteSpace", False)
                 .option("ignoreTrailingWhiteSpace", False)
                 .option("inferSchema", False).csv(path))
@@ -94,6 +86,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
             c = F.col(field.name)
             if isinstance(field.dataType, T.StringType):
                 cols.append(c.alias(field.name))
+            elif isinstance(field.dataType, T.IntegralType):
+                cols.append(_whole_number(null_tokens(c), field.dataType).alias(field.name))
             else:
                 cols.append(null_tokens(c).cast(field.dataType).alias(field.name))
         return text.select(*cols)

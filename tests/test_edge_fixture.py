@@ -92,7 +92,7 @@ def star(spark):
 
 @pytest.fixture(scope="module")
 def warehouse(star):
-    return Warehouse.of(star)
+    return star
 
 
 def rows(df, order=None):

@@ -19,7 +19,7 @@ def star(spark, data_root):
 
 @pytest.fixture(scope="module")
 def warehouse(star):
-    return Warehouse.of(star)
+    return star
 
 
 def test_fact_rows_plus_rejected_lines_are_the_feed(star):
