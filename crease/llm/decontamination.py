@@ -84,15 +84,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_key: str = "doc_id", item_
     n_items, n_shingles = known.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()
 
     places = (known.select("size", F.posexplode("shingles").alias("offset", "shingle")).distinct())
+    # Shingles leave their text behind: carrying it along would copy a long text once per word.
     # posexplode_outer keeps the optimiser from testing for empty arrays first, which would
     # cut every text into shingles twice; the join drops the empty ones.
-    windows = (docs.select(F.col(doc_key).alias("doc"), _tokens(text).alias("words"))
-               .withColumn("shingles", _shingles("words", SHINGLE_WORDS))
-               .select("doc", "words", F.posexplode_outer("shingles").alias("at", "shingle"))
-               .join(_small(places, n_shingles), "shingle")
-               .withColumn("start", F.greatest(F.col("at") - F.col("offset"), F.lit(0)))
-               .select("doc", "start", F.slice("words", F.col("start") + 1, F.col("size")).alias("window"))
-               .distinct())
+    texts = docs.select(F.col(doc_key).alias("doc"), F.xxhash64(doc_key, text).alias("row"),
+                        _tokens(text).alias("words"))
+    starts = (texts.select("row", F.posexplode_outer(_shingles("words", SHINGLE_WORDS)).alias("at", "shingle"))
+              .join(_small(places, n_shingles), "shingle")
+              .select("row", F.struct(F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "size")
+                      .alias("place"))
+              .groupBy("row").agg(F.collect_set("place").alias("places")).checkpoint())
+    cut = F.expr("transform(places, p -> named_struct('start', p.start, 'window', slice(words, p.start + 1, p.size)))")
+    windows = (texts.join(_small(starts, starts.count()), "row")
+               .select("doc", F.explode_outer(cut).alias("w")).select("doc", "w.start", "w.window").distinct())
 
     flips = F.array(*(F.lit(x).cast("long") for x in range(1 << BLOCK_BITS) if x.bit_count() <= RADIUS // BLOCKS))
     listed = (known.select("item", "print", F.explode(F.expr(f"sequence(0, {BLOCKS - 1})")).alias("block"))

@@ -50,7 +50,7 @@ def shuffled_shards(spark: SparkSession, folder: str, shards: int = 24, seed: in
     """Where every document landed after the corpus was shuffled and written in shards."""
     docs = _table(spark, folder, "documents")
     location = sharding.write_shards(docs, shards=shards, seed=seed)
-    rows = sharding.read_shards(spark, location).select("shard", "slot", "row.doc_id", "row.text")
+    rows = sharding.read_shards(spark, location, docs.schema).select("shard", "slot", "row.doc_id", "row.text")
     return rows.select(
         "doc_id", sharding.row_bytes("text").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),

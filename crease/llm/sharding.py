@@ -12,8 +12,9 @@ text.  Repeated rows are all written.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.session import scratch_dir
 
@@ -60,9 +61,11 @@ def write_shards(docs: DataFrame, key: str = "doc_id", text: str = "text", shard
     return location
 
 
-def read_shards(spark, location: str) -> DataFrame:
-    """The written rows with ``slot``, their place in the shard from 0 without gaps."""
-    rows = spark.read.parquet(location)
+def read_shards(spark: SparkSession, location: str, row: T.StructType) -> DataFrame:
+    """The written rows, of schema ``row``, with ``slot``, their place in the shard from 0 without gaps."""
+    rows = spark.read.schema(T.StructType([
+        T.StructField("bucket", T.IntegerType()), T.StructField("position", T.IntegerType()),
+        T.StructField("row", row), T.StructField("shard", T.IntegerType())])).parquet(location)
     sizes = rows.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
