@@ -19,6 +19,7 @@ by one.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARK = "▁"
-STRETCH_CHARS = 4 << 20
+STRETCH_CHARS = 1 << 20
 # No piece crosses a space or a line break, so the best path can be sought word by word.
 _WORD = re.compile(f"{MARK}+[^{MARK}\n\t]*|[^{MARK}\n\t]+|[\n\t]")
 _LATTICE = "array<array<array<struct<start: int, id: int, score: double>>>>"
@@ -83,18 +84,41 @@ def split_words(text: str) -> list[str]:
     return _WORD.findall(MARK + text.replace(" ", MARK)) if text else []
 
 
-def lattice(word: str, pieces: Pieces, longest: int, unknown: float) -> list[list[tuple[int, int, float]]]:
-    """For every end in a word, the pieces that end there: start, id and log probability.
-
-    A character without a piece is an edge with a negative id, its code point less than zero.
-    """
-    ends, find = [], pieces.table.get
-    for end in range(1, len(word) + 1):
-        edges = [(start, *hit) for start in range(max(0, end - longest), end) if (hit := find(word[start:end]))]
-        if word[end - 1] not in pieces.table:
-            edges.append((end - 1, -ord(word[end - 1]) - 1, unknown))
-        ends.append(edges)
-    return ends
+class Lattices:
+    """The lattices of many words in flat arrays, which take a tenth of the memory of Python lists."""
+
+    def __init__(self, pieces: Pieces):
+        self.find, self.longest, self.unknown = pieces.table.get, pieces.longest, pieces.unknown
+        self.start, self.id, self.score = array("i"), array("i"), array("d")
+        self.edges_before, self.ends_before = array("i", [0]), array("i", [0])
+
+    def add(self, word: str) -> None:
+        """For every end in the word, note the pieces that end there: start, id and log probability.
+
+        A character without a piece is an edge with a negative id, its code point less than zero.
+        """
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - self.longest), end):
+                if hit := self.find(word[start:end]):
+                    self.start.append(start)
+                    self.id.append(hit[0])
+                    self.score.append(hit[1])
+                elif start == end - 1:
+                    self.start.append(start)
+                    self.id.append(-ord(word[start]) - 1)
+                    self.score.append(self.unknown)
+            self.edges_before.append(len(self.start))
+        self.ends_before.append(len(self.edges_before) - 1)
+
+    def to_arrow(self) -> pa.Array:
+        """One row that lists all words, each with its ends, each with its edges."""
+        out = pa.StructArray.from_arrays(
+            [pa.array(np.frombuffer(x, kind)) if len(x) else pa.array([], pa.from_numpy_dtype(kind))
+             for x, kind in ((self.start, np.int32), (self.id, np.int32), (self.score, np.float64))],
+            names=["start", "id", "score"])
+        for before in (self.edges_before, self.ends_before, array("i", [0, len(self.ends_before) - 1])):
+            out = pa.ListArray.from_arrays(pa.array(np.frombuffer(before, np.int32)), out)
+        return out
 
 
 def best_paths(lattices: str) -> Column:
@@ -118,24 +142,24 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "piec
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        longest, unknown = own.longest, own.unknown
-        edge = pa.list_(pa.list_(pa.list_(pa.struct(
-            [("start", pa.int32()), ("id", pa.int32()), ("score", pa.float64())]))))
 
         def close(columns: list[pa.Array], numbers: list[list[int]], words: dict[str, int]) -> pa.RecordBatch:
             bounds = np.cumsum([0, *map(len, numbers)]).astype(np.int32)
-            flat = np.fromiter((n for one in numbers for n in one), np.int32, bounds[-1])
+            flat = np.concatenate([np.array(one, np.int32) for one in numbers])
             rows = pa.StructArray.from_arrays(
                 [*columns, pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], names=row.names)
+            lattices = Lattices(own)
+            for word in words:
+                lattices.add(word)
             return pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-                 _edges([lattice(word, own, longest, unknown) for word in words], edge)], names=["rows", "lattices"])
+                [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows), lattices.to_arrow()],
+                names=["rows", "lattices"])
 
         for batch in batches:
             words, numbers, first, size = {}, [], 0, 0
             for at, body in enumerate(batch.column(len(kept))):
                 body = str(body.as_buffer(), "utf-8", "replace") if body.is_valid else ""
-                numbers.append([words.setdefault(w, len(words)) for w in split_words(body)])
+                numbers.append(array("i", [words.setdefault(w, len(words)) for w in split_words(body)]))
                 size += len(body)
                 if size >= STRETCH_CHARS or at == len(batch) - 1:
                     columns = [c.slice(first, at + 1 - first) for c in batch.columns[:-1]]
@@ -168,19 +192,6 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "piec
             .mapInArrow(spell, T.StructType([*kept, T.StructField(out, T.ArrayType(T.IntegerType()))])))
 
 
-def _edges(words: list, kind: pa.DataType) -> pa.Array:
-    """Nested lists of edges as an Arrow array, built flat."""
-    ends = [edges for word in words for edges in word]
-    flat = [e for edges in ends for e in edges]
-    start, ids, score = zip(*flat) if flat else ((), (), ())
-    edge = kind.value_type.value_type.value_type
-    out = pa.StructArray.from_arrays(
-        [pa.array(start, pa.int32()), pa.array(ids, pa.int32()), pa.array(score, pa.float64())], fields=list(edge))
-    for sizes in (map(len, ends), map(len, words), [len(words)]):
-        out = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), out)
-    return out
-
-
 def decode(encoded: DataFrame, pieces: Pieces, ids: str = "piece_ids", text: str = "text") -> DataFrame:
     """``encoded`` with the array of piece ids replaced by the text that it spells."""
     kept = [f for f in encoded.schema if f.name not in (ids, text)]
