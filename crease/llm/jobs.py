@@ -102,6 +102,6 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as vocabulary pieces, with the checksum of what they decode to."""
     vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
-    return (pieces.decode(encoded.withColumn("pieces", F.col("piece_ids")), vocabulary)
-            .select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+    return (pieces.decode(encoded, vocabulary, keep_ids=True)
+            .select("doc_id", F.size("piece_ids").alias("n_pieces"), F.col("piece_ids").alias("pieces"),
                     F.crc32(F.col("text").cast("binary")).alias("decoded_crc32")))

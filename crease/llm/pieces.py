@@ -1,13 +1,15 @@
 """Encode texts as the pieces of a SentencePiece vocabulary, and decode them.
 
-Encoding looks for the most probable split of every word.  For each distinct
-word of a stretch of the corpus, all substrings up to the longest piece are
-looked up in the piece table; the hits form a lattice, grouped by where they
-end, and Spark's ``aggregate`` folds it into the best path (Viterbi).  The
-documents of the stretch are then spelled with the paths of their words.
+Encoding looks for the most probable split of every word.  All substrings of a
+word up to the longest piece are looked up in the piece table; the hits form a
+lattice, grouped by where they start, and Spark's ``aggregate`` folds it into
+the best path (Viterbi).
 
-The piece table has a fixed size, so it is joined inside the tasks, and neither
-texts nor words are shuffled.
+The words counted most often in the corpus, ``COMMON_WORDS`` of them at most,
+are solved once and sent to every task.  All other words are solved where they
+occur, once per stretch of text, so the result does not depend on that number.
+The piece table has a fixed size and is joined inside the tasks; texts are never
+shuffled.
 
 Spaces become the mark U+2581 and one is put in front of a text, as the format
 asks; characters without a piece become the pieces of their bytes.  Decoding
@@ -20,8 +22,10 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +33,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crease.llm.word_hashes import binary_parts
+from crease.session import ensure_checkpoint_dir
+
 MARK = "▁"
-STRETCH_CHARS = 1 << 20
-# No piece crosses a space or a line break, so the best path can be sought word by word.
-_WORD = re.compile(f"{MARK}+[^{MARK}\n\t]*|[^{MARK}\n\t]+|[\n\t]")
-_LATTICE = "array<array<array<struct<start: int, id: int, score: double>>>>"
+STRETCH_BYTES = 1 << 20
+COMMON_WORDS = 1 << 18
+# Distinct words that a task counts before it hands the counts on.
+COUNTED_WORDS = 1 << 17
+WORDS_PER_ROW = 1 << 12
+DECODED_ROWS = 256
+_LATTICE = "array<array<array<struct<rest: int, id: int, score: double>>>>"
 
 
 @dataclass
@@ -44,14 +54,37 @@ class Pieces:
     of_byte: list[int]
     spelling: list[bytes]
 
-    @property
-    def longest(self) -> int:
-        return max(map(len, self.table))
-
-    @property
+    @cached_property
     def unknown(self) -> float:
         return min(score for _, score in self.table.values()) - 10
 
+    @cached_property
+    def beginnings(self) -> dict[str, tuple[int, float] | None]:
+        """The piece table with all beginnings of pieces; those that are no piece themselves hold None."""
+        return {piece[:n]: None for piece in self.table for n in range(1, len(piece))} | self.table
+
+    @cached_property
+    def word(self) -> re.Pattern:
+        """Matches the words of a text: stretches that no piece crosses, so each has its own best path.
+
+        Characters that stand together in any piece belong to one group; a word
+        is a run from one group with the spaces before it, or a single character.
+        """
+        group: dict[str, set[str]] = {}
+        for piece in self.table:
+            own = [group.setdefault(c, {c}) for c in piece if c != MARK]
+            if any(one is not own[0] for one in own):
+                joined = set().union(*own)
+                group.update(dict.fromkeys(joined, joined))
+        groups = {id(g): g for g in group.values() if len(g) > 1}.values()
+        runs = ["[" + "".join(map(re.escape, sorted(g))) + "]+" for g in sorted(groups, key=len, reverse=True)]
+        return re.compile(f"{MARK}*(?:{'|'.join([*runs, f'[^{MARK}]'])})|{MARK}+")
+
+    def split(self, text: pa.Scalar) -> list[str]:
+        """The words of a text, given as UTF-8, in the vocabulary's notation."""
+        body = str(text.as_buffer(), "utf-8", "replace") if text.is_valid else ""
+        return self.word.findall(MARK + body.replace(" ", MARK)) if body else []
+
 
 def load_pieces(path: str) -> Pieces:
     """Read a SentencePiece model file with byte pieces.
@@ -79,132 +112,202 @@ def load_pieces(path: str) -> Pieces:
     return Pieces({model.id_to_piece(i): (i, scores[i]) for i in normal}, [of_byte[b] for b in range(256)], spelling)
 
 
-def split_words(text: str) -> list[str]:
-    """The words of a text in the vocabulary's notation."""
-    return _WORD.findall(MARK + text.replace(" ", MARK)) if text else []
-
-
 class Lattices:
     """The lattices of many words in flat arrays, which take a tenth of the memory of Python lists."""
 
-    def __init__(self, pieces: Pieces):
-        self.find, self.longest, self.unknown = pieces.table.get, pieces.longest, pieces.unknown
-        self.start, self.id, self.score = array("i"), array("i"), array("d")
-        self.edges_before, self.ends_before = array("i", [0]), array("i", [0])
+    def __init__(self, pieces: Pieces, words: Iterable[str]):
+        self.beginnings, self.unknown = pieces.beginnings, pieces.unknown
+        self.rest, self.id, self.score = array("i"), array("i"), array("d")
+        self.edges_before, self.starts_before = array("i", [0]), array("i", [0])
+        for word in words:
+            self._add(word)
 
-    def add(self, word: str) -> None:
-        """For every end in the word, note the pieces that end there: start, id and log probability.
+    def _add(self, word: str) -> None:
+        """For every start, the last one first, note the pieces there: characters after it, id and log probability.
 
         A character without a piece is an edge with a negative id, its code point less than zero.
         """
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                if hit := self.find(word[start:end]):
-                    self.start.append(start)
-                    self.id.append(hit[0])
-                    self.score.append(hit[1])
-                elif start == end - 1:
-                    self.start.append(start)
-                    self.id.append(-ord(word[start]) - 1)
-                    self.score.append(self.unknown)
-            self.edges_before.append(len(self.start))
-        self.ends_before.append(len(self.edges_before) - 1)
+        size = len(word)
+        for start in range(size - 1, -1, -1):
+            if not self.beginnings.get(word[start]):
+                self._edge(size - start - 1, -ord(word[start]) - 1, self.unknown)
+            for end in range(start + 1, size + 1):
+                piece = word[start:end]
+                if piece not in self.beginnings:
+                    break
+                if hit := self.beginnings[piece]:
+                    self._edge(size - end, *hit)
+            self.edges_before.append(len(self.rest))
+        self.starts_before.append(len(self.edges_before) - 1)
+
+    def _edge(self, rest: int, piece: int, score: float) -> None:
+        self.rest.append(rest)
+        self.id.append(piece)
+        self.score.append(score)
 
     def to_arrow(self) -> pa.Array:
-        """One row that lists all words, each with its ends, each with its edges."""
+        """One row that lists all words, each with its starts, each with its edges."""
         out = pa.StructArray.from_arrays(
             [pa.array(np.frombuffer(x, kind)) if len(x) else pa.array([], pa.from_numpy_dtype(kind))
-             for x, kind in ((self.start, np.int32), (self.id, np.int32), (self.score, np.float64))],
-            names=["start", "id", "score"])
-        for before in (self.edges_before, self.ends_before, array("i", [0, len(self.ends_before) - 1])):
+             for x, kind in ((self.rest, np.int32), (self.id, np.int32), (self.score, np.float64))],
+            names=["rest", "id", "score"])
+        for before in (self.edges_before, self.starts_before, array("i", [0, len(self.starts_before) - 1])):
             out = pa.ListArray.from_arrays(pa.array(np.frombuffer(before, np.int32)), out)
         return out
 
 
 def best_paths(lattices: str) -> Column:
-    """The ids along the most probable path of each lattice in an array of them; ties go to the longer last piece."""
+    """The ids along the most probable path of each lattice in an array of them; ties go to the longer first piece."""
     return F.expr(f"""
         transform({lattices}, word -> element_at(aggregate(word,
           array(named_struct('score', 0D, 'ids', CAST(array() AS array<int>))),
           (best, edges) -> concat(best, transform(
-            array(array_max(transform(edges, e -> named_struct('score', best[e.start].score + e.score,
-                                                               'back', -e.start, 'id', e.id)))),
-            top -> named_struct('score', top.score, 'ids', concat(best[-top.back].ids, array(top.id)))))), -1).ids)""")
+            array(array_max(transform(edges, e -> named_struct('score', best[e.rest].score + e.score,
+                                                               'back', -e.rest, 'id', e.id)))),
+            top -> named_struct('score', top.score, 'ids', concat(array(top.id), best[-top.back].ids))))), -1).ids)""")
+
+
+def _spelled(paths: pa.ListArray, of_byte: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the paths in one array, and how many each path has; unknown characters become their bytes."""
+    ids, sizes = paths.flatten().to_numpy(), np.diff(paths.offsets.to_numpy())
+    if (ids < 0).any():
+        full = [[b for i in path for b in ([i] if i >= 0 else [of_byte[x] for x in chr(-i - 1).encode()])]
+                for path in paths.to_pylist()]
+        ids, sizes = np.fromiter((i for p in full for i in p), np.int32), np.array(list(map(len, full)))
+    return ids, sizes
+
+
+@dataclass
+class CommonWords:
+    """Numbers of words, and the piece ids of all of them one after another."""
 
+    number: dict[str, int]
+    ids: np.ndarray
+    sizes: np.ndarray
 
-def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "piece_ids") -> DataFrame:
+
+def solve_common_words(texts: DataFrame, pieces: Pieces, limit: int = COMMON_WORDS) -> CommonWords:
+    """The best paths of the ``limit`` most frequent words of all texts, a column of UTF-8 bytes.
+
+    A word that a task meets once among ``COUNTED_WORDS`` others is not counted there.
+    """
+    spark = texts.sparkSession
+    ensure_checkpoint_dir(spark)
+    shared = spark.sparkContext.broadcast(pieces)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted() -> pa.RecordBatch:
+            often = {w: n for w, n in counts.items() if n > 1}
+            return pa.RecordBatch.from_arrays(
+                [pa.array(often, pa.string()), pa.array(often.values(), pa.int64())], names=["word", "n"])
+
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                counts.update(shared.value.split(text))
+                if len(counts) >= COUNTED_WORDS:
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), WORDS_PER_ROW):
+                words = batch.column(0).slice(at, WORDS_PER_ROW)
+                listed = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+                yield pa.RecordBatch.from_arrays([listed, Lattices(shared.value, words.to_pylist()).to_arrow()],
+                                                 names=["words", "lattices"])
+
+    common = (texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+              .orderBy(F.desc("n"), "word").limit(limit).select("word").checkpoint())
+    solved = (common.repartition(spark.sparkContext.defaultParallelism)
+              .mapInArrow(look_up, f"words array<string>, lattices {_LATTICE}")
+              .select("words", best_paths("lattices").alias("paths")).toArrow())
+    words = [w for row in solved["words"].to_pylist() for w in row]
+    parts = [_spelled(row.values, pieces.of_byte) for row in solved["paths"]]
+    none = np.zeros(0, np.int32)
+    return CommonWords({w: i for i, w in enumerate(words)}, np.concatenate([none, *(ids for ids, _ in parts)]),
+                       np.concatenate([none, *(sizes for _, sizes in parts)]))
+
+
+def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "piece_ids",
+           common_words: int = COMMON_WORDS) -> DataFrame:
     """``docs`` with the text replaced by the array ``out`` of its piece ids."""
     kept = [f for f in docs.schema if f.name not in (text, out)]
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    body = F.col(f"`{text}`").cast("binary")
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(pieces)
+    common = solve_common_words(docs.select(body), pieces, common_words)
+    # Each side of the work loads only its own half.
+    number, common_ids = context.broadcast(common.number), context.broadcast((common.ids, common.sizes))
     row = T.StructType([T.StructField(f"c{i}", f.dataType) for i, f in enumerate(kept)]
-                       + [T.StructField("words", T.ArrayType(T.IntegerType()))])
+                       + [T.StructField("words", T.BinaryType())])
     stretch = f"rows array<{row.simpleString()}>, lattices {_LATTICE}"
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        known, split = number.value, shared.value.split
 
-        def close(columns: list[pa.Array], numbers: list[list[int]], words: dict[str, int]) -> pa.RecordBatch:
-            bounds = np.cumsum([0, *map(len, numbers)]).astype(np.int32)
-            flat = np.concatenate([np.array(one, np.int32) for one in numbers])
+        def close(columns: list[pa.Array], numbers: list[array], words: dict[str, int]) -> pa.RecordBatch:
             rows = pa.StructArray.from_arrays(
-                [*columns, pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], names=row.names)
-            lattices = Lattices(own)
-            for word in words:
-                lattices.add(word)
+                [*columns, pa.array([one.tobytes() for one in numbers], pa.binary())], names=row.names)
             return pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows), lattices.to_arrow()],
-                names=["rows", "lattices"])
+                [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                 Lattices(shared.value, words).to_arrow()], names=["rows", "lattices"])
 
         for batch in batches:
             words, numbers, first, size = {}, [], 0, 0
             for at, body in enumerate(batch.column(len(kept))):
-                body = str(body.as_buffer(), "utf-8", "replace") if body.is_valid else ""
-                numbers.append(array("i", [words.setdefault(w, len(words)) for w in split_words(body)]))
-                size += len(body)
-                if size >= STRETCH_CHARS or at == len(batch) - 1:
+                numbers.append(array("i", [known[w] if w in known else len(known) + words.setdefault(w, len(words))
+                                           for w in split(body)]))
+                size += len(numbers[-1]) * 4
+                if size >= STRETCH_BYTES or at == len(batch) - 1:
                     columns = [c.slice(first, at + 1 - first) for c in batch.columns[:-1]]
                     yield close(columns, numbers, words)
                     words, numbers, first, size = {}, [], at + 1, 0
 
+    of_byte = pieces.of_byte
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_byte = shared.value.of_byte
+        known_ids, known_sizes = common_ids.value
         for batch in batches:
             for rows, paths in zip(batch.column(0), batch.column(1)):
-                rows, paths = rows.values, paths.values
-                ids, sizes = paths.flatten().to_numpy(), np.diff(paths.offsets.to_numpy())
-                if (ids < 0).any():
-                    full = [[b for i in path for b in ([i] if i >= 0 else [of_byte[x] for x in chr(-i - 1).encode()])]
-                            for path in paths.to_pylist()]
-                    ids, sizes = np.fromiter((i for p in full for i in p), np.int32), np.array(list(map(len, full)))
+                rows = rows.values
+                ids, sizes = _spelled(paths.values, of_byte)
+                ids, sizes = np.concatenate([known_ids, ids]), np.concatenate([known_sizes, sizes])
                 starts = np.cumsum(sizes) - sizes
-                used = rows.field("words")
-                words, bounds = used.flatten().to_numpy(), np.append(0, np.cumsum(np.diff(used.offsets.to_numpy())))
+                data, bounds = binary_parts(rows.field("words"))
+                words = data[bounds[0]:bounds[-1]].view(np.int32)
                 n = sizes[words]
                 ends = np.append(0, np.cumsum(n))
                 flat = ids[np.arange(ends[-1]) + np.repeat(starts[words] - ends[:-1], n)]
-                spelled = pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(flat, pa.int32()))
+                spelled = pa.ListArray.from_arrays(pa.array(ends[(bounds - bounds[0]) // 4].astype(np.int32)),
+                                                   pa.array(flat, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*(rows.field(i) for i in range(len(kept))), spelled],
                                                  names=[*(f.name for f in kept), out])
 
     columns = [F.col(f"`{f.name}`") for f in kept]
-    return (docs.select(*columns, F.col(text).cast("binary")).mapInArrow(look_up, stretch)
+    return (docs.select(*columns, body).mapInArrow(look_up, stretch)
             .select("rows", best_paths("lattices").alias("paths"))
             .mapInArrow(spell, T.StructType([*kept, T.StructField(out, T.ArrayType(T.IntegerType()))])))
 
 
-def decode(encoded: DataFrame, pieces: Pieces, ids: str = "piece_ids", text: str = "text") -> DataFrame:
-    """``encoded`` with the array of piece ids replaced by the text that it spells."""
-    kept = [f for f in encoded.schema if f.name not in (ids, text)]
-    names = [*(f.name for f in kept), text]
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
+def decode(encoded: DataFrame, pieces: Pieces, ids: str = "piece_ids", text: str = "text",
+           keep_ids: bool = False) -> DataFrame:
+    """``encoded`` with the text that the array of piece ids spells, in place of the array unless ``keep_ids``."""
+    read = [f for f in encoded.schema if f.name != text]
+    kept = [f for f in read if keep_ids or f.name != ids]
+    names, place = [f.name for f in kept], [f.name for f in read].index(ids)
+    shared = encoded.sparkSession.sparkContext.broadcast(pieces.spelling)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelling = shared.value.spelling
+        spelling = shared.value
         for batch in batches:
-            texts = [b"".join([spelling[i] for i in one.values.to_numpy()])[1:] if one.is_valid else b""
-                     for one in batch.column(len(kept))]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([str(t, "utf-8", "replace") for t in texts], pa.string())], names=names)
-
-    return (encoded.select(*(F.col(f"`{f.name}`") for f in kept), ids)
+            for at in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                texts = [str(b"".join([spelling[i] for i in one.values.to_numpy()])[1:], "utf-8", "replace")
+                         if one.is_valid else "" for one in part.column(place)]
+                columns = [c for i, c in enumerate(part.columns) if keep_ids or i != place]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names=[*names, text])
+
+    return (encoded.select(*(F.col(f"`{f.name}`") for f in read))
             .mapInArrow(join, T.StructType([*kept, T.StructField(text, T.StringType())])))
