@@ -75,35 +75,19 @@ def rank_distinct(names: DataFrame, name_col: str, key_col: str,
     return keyed, n_names
 
 
-# Fact rows are numbered in buckets of consecutive order values; at most this
-# many buckets exist, which bounds the broadcast offset table.
-MAX_BUCKETS = 1 << 20
-MIN_BUCKET_WIDTH = 1 << 16
+# Fact rows are numbered in buckets of 2**16 consecutive order values.
+BUCKET_BITS = 16
 
 
-def sequential_ids(df: DataFrame, order_col: str, id_col: str = "id",
-                   bounds: tuple[int | None, int | None] | None = None,
-                   max_buckets: int = MAX_BUCKETS,
-                   min_bucket_width: int = MIN_BUCKET_WIDTH) -> DataFrame:
+def sequential_ids(df: DataFrame, order_col: str, id_col: str = "id", bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Add ``id_col`` = 1..n in ascending ``order_col`` (unique, non-NULL integers).
 
-    The bucket of a row is ``(order - min) div width``, a function of the key
-    alone, so no sampling is involved and a re-run gives the same ids.  The
-    width is chosen so that at most ``max_buckets`` buckets exist; each bucket
-    holds at most ``width`` rows and is numbered by one task.
-
-    ``bounds`` is ``(min, max)`` of the order values, or of a superset of
-    them such as the raw feed's line numbers; pass it when it is cheaper to
-    get than a pass over ``df``.
+    The bucket of a row is a function of its order value alone, so no sampling
+    is involved and a re-run gives the same ids.  A bucket holds at most
+    2**``bucket_bits`` rows, whatever the range of the values, and is numbered
+    by one task.
     """
-    if bounds is None:
-        row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-        bounds = (row["lo"], row["hi"])
-    if bounds[0] is None:
-        return df.withColumn(id_col, F.lit(None).cast("long")).where(F.lit(False))
-    lo, hi = int(bounds[0]), int(bounds[1])
-    width = max(min_bucket_width, -(-(hi - lo + 1) // max_buckets))
-    bucketed = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)))
+    bucketed = df.withColumn("_bucket", F.shiftright(order_col, bucket_bits))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",
@@ -111,7 +95,8 @@ def sequential_ids(df: DataFrame, order_col: str, id_col: str = "id",
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(F.col(order_col).asc())
     # A left join on the unique bucket key: when a query never reads the id,
-    # the optimizer can drop the numbering altogether.
-    return (bucketed.join(F.broadcast(offsets), "_bucket", "left")
+    # the optimizer can drop the numbering altogether.  The offsets grow with
+    # the rows, so whether they are broadcast is left to adaptive execution.
+    return (bucketed.join(offsets, "_bucket", "left")
                     .withColumn(id_col, (F.col("_offset") + F.row_number().over(within)).cast("long"))
                     .drop("_bucket", "_offset"))

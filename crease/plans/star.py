@@ -205,7 +205,6 @@ def build_dim_match(first_matches: DataFrame, team_map: DataFrame, team_map_rows
 
 def build_fact_rows(distinct: DataFrame, match_ids: DataFrame, dim_player: DataFrame,
                     player_rows: int, team_map: DataFrame, team_map_rows: int,
-                    line_bounds: tuple[int | None, int | None] | None = None,
                     lines: DataFrame | None = None) -> DataFrame:
     """Distinct balls of known matches with their keys and load-order ``id``.
 
@@ -224,7 +223,7 @@ def build_fact_rows(distinct: DataFrame, match_ids: DataFrame, dim_player: DataF
                    team_map_rows)
     f = lookup_key(f, "bowling_team", team_map, "raw_name", "team_id", "bowling_team_id",
                    team_map_rows)
-    return sequential_ids(f, "line_no", "id", bounds=line_bounds)
+    return sequential_ids(f, "line_no", "id")
 
 
 def fact_from_rows(rows: DataFrame) -> DataFrame:
@@ -325,17 +324,12 @@ class Star:
         return build_dim_match(self.first_matches, team_map, team_map_rows, dim_venue,
                                venue_rows, self.date_format)
 
-    @cached_property
-    def line_bounds(self) -> tuple[int | None, int | None]:
-        row = self.feeds.ball_feed.agg(F.min("line_no"), F.max("line_no")).first()
-        return row[0], row[1]
-
     @cached_property
     def fact_rows(self) -> DataFrame:
         team_map, team_map_rows = self._team_map
         dim_player, player_rows = self._player
         return build_fact_rows(self.distinct, self.feeds.match_feed, dim_player, player_rows,
-                               team_map, team_map_rows, self.line_bounds, self.complete)
+                               team_map, team_map_rows, self.complete)
 
     @cached_property
     def fact_deliveries(self) -> DataFrame:

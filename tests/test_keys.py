@@ -21,15 +21,15 @@ def test_ranked_names_are_the_same_in_one_task_or_in_ranges(spark):
 def test_sequential_ids_over_many_buckets(spark):
     lines = [(i * 3 + (i % 5),) for i in range(5000)]
     df = spark.createDataFrame(lines, "line_no LONG").repartition(9)
-    got = sequential_ids(df, "line_no", "id", max_buckets=50, min_bucket_width=7)
+    got = sequential_ids(df, "line_no", "id", bucket_bits=3)
     expected = {line: i + 1 for i, (line,) in enumerate(sorted(lines))}
     assert {r["line_no"]: r["id"] for r in got.collect()} == expected
 
 
-def test_sequential_ids_with_given_bounds(spark):
-    df = spark.createDataFrame([(10,), (20,), (30,)], "line_no LONG")
-    got = sequential_ids(df, "line_no", bounds=(1, 100), min_bucket_width=4, max_buckets=8)
-    assert sorted(tuple(r) for r in got.collect()) == [(10, 1), (20, 2), (30, 3)]
+def test_sequential_ids_with_far_outlying_values(spark):
+    df = spark.createDataFrame([(10,), (20,), (10**18 + 1,), (10**18,), (-5,)], "line_no LONG")
+    got = sequential_ids(df, "line_no")
+    assert sorted(tuple(r) for r in got.collect()) == [(-5, 1), (10, 2), (20, 3), (10**18, 4), (10**18 + 1, 5)]
 
 
 def test_keep_first_takes_smallest_order_value_and_groups_nulls(spark):

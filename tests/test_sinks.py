@@ -14,7 +14,7 @@ from crease.plans.star import Warehouse, build_star, load_feeds
 from crease.schemas import (DIM_MATCH, DIM_PLAYER, DIM_TEAM, DIM_VENUE, FACT_DELIVERIES,
                             WAREHOUSE)
 from crease.sources import warehouse as W
-from crease.sources.jdbc import JdbcTarget, jdbc_append
+from crease.sources.jdbc import JdbcTarget, empty_table_statements, jdbc_append
 from tests.helpers import normalised
 
 
@@ -74,6 +74,23 @@ def test_jdbc_append_loads_parents_first_and_reruns_cleanly(spark, built):
         assert {t: counts[t] for t in expected} == expected
 
 
+def test_database_tables_can_be_replaced(spark):
+    target = JdbcTarget(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true")
+    target.create_tables(replace=True)
+    target.execute(["INSERT INTO dim_team VALUES (1, 'Reds')"])
+    with pytest.raises(Exception):
+        target.create_tables()
+    assert target.read("SELECT COUNT(*) AS n FROM dim_team").first()[0] == 1
+    target.create_tables(replace=True)
+    assert len(target.existing_tables()) == 5
+    assert target.read("SELECT COUNT(*) AS n FROM dim_team").first()[0] == 0
+
+
+def test_postgresql_tables_are_emptied_by_one_statement():
+    statement, = empty_table_statements("jdbc:postgresql://db/league")
+    assert statement.startswith("TRUNCATE TABLE dim_team, ") and "fact_deliveries" in statement
+
+
 def test_jdbc_append_fails_on_a_broken_foreign_key(spark):
     target = JdbcTarget(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true")
     target.create_tables()
