@@ -29,7 +29,7 @@ from crease.llm import bloom
 from crease.llm.columns import without_keys
 from crease.llm.components import connected_components
 from crease.llm.word_hashes import Words, hashed_words, mix, windows
-from crease.session import ensure_checkpoint_dir, scratch_dir
+from crease.session import ensure_checkpoint_dir, remove_own_folder, scratch_dir
 
 # Shared counters that estimate how common a shingle is; only the orders rest on them,
 # so crowding costs candidates, never links.
@@ -38,6 +38,9 @@ COUNTER_BLOCK = 1 << 13
 MAX_FILTER_BYTES = 32 << 20
 _SEEDS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344), np.uint64(0xA4093822299F31D0))
 _ORDERS = [f"prefix{i}" for i in range(len(_SEEDS))]
+# The first order finds candidates among all texts.  The others only test given pairs, for
+# which half of a hash is enough: a chance match costs one comparison.
+_KINDS = [np.int64, *(np.int32 for _ in _SEEDS[1:])]
 
 
 def _sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,8 +62,8 @@ def _sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles, np.searchsorted(texts, np.arange(len(n_words) + 1))
 
 
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
+def _lists(values: np.ndarray, bounds: np.ndarray, kind: type = np.int64) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64).astype(kind)))
 
 
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:
@@ -107,6 +110,36 @@ def _prefixes(shingles: np.ndarray, bounds: np.ndarray, level: np.ndarray, seed:
     return ordered[inside], np.concatenate(([0], np.cumsum(length)))
 
 
+def _shared_postings(signed: DataFrame) -> DataFrame:
+    """The prefix shingles under the first order that several classes hold: one row per class and shingle.
+
+    ``at`` is the shingle's place in the prefix and ``partner`` one of its classes.
+    Most shingles belong to a single class; a Bloom filter of the shared ones drops
+    them where they are read, so they are shuffled once and without their class's data.
+    """
+    spark = signed.sparkSession
+    shared = (signed.select("class", F.explode(_ORDERS[0]).alias("shingle")).groupBy("shingle")
+              .agg(F.min("class").alias("partner"), F.max("class").alias("high"))
+              .where("partner < high").select("shingle", "partner").checkpoint())
+    wanted = spark.sparkContext.broadcast(bloom.build(shared.select("shingle"), MAX_FILTER_BYTES))
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = batch.column(2).offsets.to_numpy()
+            size = np.diff(starts)
+            shingles = batch.column(2).flatten().to_numpy()
+            at = np.arange(len(shingles)) - np.repeat(starts[:-1] - starts[0], size)
+            found = wanted.value.contains(shingles)
+            rows = pa.array(np.repeat(np.arange(len(size)), size)[found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at[found].astype(np.int32)),
+                 pa.array(shingles[found])], names=["class", "n", "at", "shingle"])
+
+    return (signed.select("class", "n", _ORDERS[0]).where("class IS NOT NULL")
+            .mapInArrow(unfold, "class long, n long, at int, shingle long")
+            .join(shared, "shingle").distinct().checkpoint())
+
+
 def _pass_all_orders(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Of the candidate pairs ``a``, ``b`` under the first order, those that also share a shingle under the others."""
     for order in _ORDERS[1:]:
@@ -141,9 +174,11 @@ def _similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width
      .dropDuplicates(["class"]).write.parquet(sets_at))
     sets = spark.read.parquet(sets_at).select("class", "shingles")
     common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
-            .checkpoint())
+    similar = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+               .where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
+               .checkpoint())
+    remove_own_folder(spark, sets_at)
+    return similar
 
 
 def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3,
@@ -160,7 +195,8 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                          F.col(text).cast("binary").alias("text"))
     fields = [T.StructField("key", docs.schema[key].dataType), T.StructField("row_hash", T.LongType()),
               T.StructField("n", T.LongType()), T.StructField("class", T.LongType()),
-              *(T.StructField(name, T.ArrayType(T.LongType())) for name in _ORDERS)]
+              *(T.StructField(name, T.ArrayType(T.LongType() if kind is np.int64 else T.IntegerType()))
+                for name, kind in zip(_ORDERS, _KINDS))]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,7 +206,8 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                 total = np.concatenate(([np.uint64(0)], np.cumsum(mix(shingles ^ _SEEDS[0]))))
                 size = np.diff(bounds)
                 same = mix(total[bounds[1:]] - total[bounds[:-1]] + size.astype(np.uint64)).view(np.int64)
-                prefixes = [_lists(*_prefixes(shingles, bounds, level.value, seed, percent)) for seed in _SEEDS]
+                prefixes = [_lists(*_prefixes(shingles, bounds, level.value, seed, percent), kind)
+                            for seed, kind in zip(_SEEDS, _KINDS)]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), rows.column(1), pa.array(size, pa.int64()), pa.array(same, mask=size == 0),
                      *prefixes], names=[f.name for f in fields])
@@ -179,10 +216,7 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     source.mapInArrow(sign, T.StructType(fields)).write.parquet(signed_at)
     signed = spark.read.parquet(signed_at)
 
-    postings = signed.select("class", "n", F.posexplode(_ORDERS[0]).alias("at", "shingle"))
-    shared = (postings.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-              .where("low < high").select("shingle", F.col("low").alias("partner")))
-    postings = postings.join(shared, "shingle").distinct().checkpoint()
+    postings = _shared_postings(signed)
 
     # One row stands for each class that shares a shingle.
     classes_at = scratch_dir(spark, "shingle-classes")
@@ -210,6 +244,7 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             .select("a", "b").distinct())
     more = _similar_pairs(_pass_all_orders(rest, classes), classes, texts, width, percent)
     found = connected_components(links.union(more)).withColumnRenamed("node", "class")
+    remove_own_folder(spark, classes_at)
 
     rows = (signed.select("key", "n", "class").join(found, "class", "left")
             .select("key", "n", F.coalesce("component", "class").alias("group")))
