@@ -108,27 +108,26 @@ def unresolved_names(star: Star) -> DataFrame:
     names).  ``occurrences`` counts the rows.
     """
     canon = star.canonical_teams
-    parts = []
+
+    def unresolved(rows: DataFrame, role: str, key: str, team: bool) -> DataFrame:
+        # Counted before the join, so a name on very many rows is one row there.
+        names = (rows.where(F.col(role).isNotNull() & F.col(key).isNull())
+                 .groupBy(F.col(role).alias("raw_name")).agg(F.count(F.lit(1)).alias("n")))
+        if team:
+            names = names.join(canon, "raw_name")
+        name = F.col("canonical_name" if team else "raw_name").alias("name")
+        return names.select(F.lit(role).alias("role"), name, "n")
+
     m = star.dim_match.select("match_id", "team1_id", "team2_id", "toss_winner_id", "winner_id")
     src = star.first_matches.select(F.col("id").alias("match_id"), "team1", "team2",
                                     "toss_winner", "winner")
-    joined = src.join(m, "match_id")
-    for role in ("team1", "team2", "toss_winner", "winner"):
-        rows = (joined.where(F.col(role).isNotNull() & F.col(f"{role}_id").isNull())
-                .select(F.col(role).alias("raw_name"))
-                .join(canon, "raw_name")
-                .select(F.lit(role).alias("role"), F.col("canonical_name").alias("name")))
-        parts.append(rows)
-    fact = star.fact_rows
-    for role, key in (("batter", "batsman_id"), ("bowler", "bowler_id")):
-        parts.append(fact.where(F.col(role).isNotNull() & F.col(key).isNull())
-                     .select(F.lit(role).alias("role"), F.col(role).alias("name")))
-    for role, key in (("batting_team", "batting_team_id"), ("bowling_team", "bowling_team_id")):
-        parts.append(fact.where(F.col(role).isNotNull() & F.col(key).isNull())
-                     .select(F.col(role).alias("raw_name")).join(canon, "raw_name")
-                     .select(F.lit(role).alias("role"), F.col("canonical_name").alias("name")))
-    return (_union(parts).groupBy("role", "name")
-            .agg(F.count(F.lit(1)).cast("long").alias("occurrences")))
+    matches, fact = src.join(m, "match_id"), star.fact_rows
+    parts = [unresolved(matches, role, f"{role}_id", team=True)
+             for role in ("team1", "team2", "toss_winner", "winner")]
+    parts += [unresolved(fact, role, key, team=False)
+              for role, key in (("batter", "batsman_id"), ("bowler", "bowler_id"))]
+    parts += [unresolved(fact, role, f"{role}_id", team=True) for role in ("batting_team", "bowling_team")]
+    return _union(parts).groupBy("role", "name").agg(F.sum("n").cast("long").alias("occurrences"))
 
 
 def run_sum_mismatches(star: Star) -> DataFrame:
