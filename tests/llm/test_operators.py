@@ -98,6 +98,17 @@ def test_boilerplate_is_relative_to_the_site(spark, empty):
     assert len(got) == len(rows) and line_dedup.drop_boilerplate(empty).count() == 0
 
 
+def test_copied_pages_keep_their_text(spark):
+    story = [prose(700 + i, 12) for i in range(6)]
+    near = lambda i: "\n".join(["menu", *(line + f" changed{i}" if k == i % 6 else line for k, line in enumerate(story))])
+    pages = [f"menu\n{prose(800 + i, 30)}" for i in range(200)]
+    for copies in (["menu\n" + "\n".join(story)] * 100, [near(i) for i in range(100)]):
+        df = spark.createDataFrame([(i, t, "a") for i, t in enumerate(pages + copies)], "doc_id long, text string, source string")
+        got = {r.doc_id: r for r in line_dedup.drop_boilerplate(df, dropped="n").collect()}
+        assert all((got[i].text, got[i].n) == (t.removeprefix("menu\n"), 1) for i, t in enumerate(pages))
+        assert all(got[200 + i].text.removeprefix("menu\n") == t.removeprefix("menu\n") for i, t in enumerate(copies))
+
+
 def test_model_prefers_text_like_its_training(spark, docs, empty, texts):
     model, counts = language_model.fit(docs.select(docs.text.cast("binary")))
     rows = language_model.score(docs, model, counts).collect()
