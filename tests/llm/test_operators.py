@@ -98,6 +98,12 @@ def test_boilerplate_is_relative_to_the_site(spark, empty):
     assert len(got) == len(rows) and line_dedup.drop_boilerplate(empty).count() == 0
 
 
+def test_small_sites_lose_their_menus(spark):
+    rows = [(10 * n + i, f"menu\n{prose(10 * n + i, 9)}", f"site {n}") for n in (1, 2, 3, 4) for i in range(n)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: "menu" in r.text for r in got} == {k: k == 10 for k, *_ in rows}
+
+
 def test_copied_pages_keep_their_text(spark):
     story = [prose(700 + i, 12) for i in range(6)]
     near = lambda i: "\n".join(["menu", *(line + f" changed{i}" if k == i % 6 else line for k, line in enumerate(story))])
