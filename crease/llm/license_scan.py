@@ -38,11 +38,24 @@ SENTENCES = {
     "apache-use": "you may not use this file except in compliance with the license",
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
     "gpl2-notice": "this work is licensed under the gnu general public license version 2",
-    "gpl-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                 "general public license as published by the free software foundation either version 3 of the license "
-                 "or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without "
-                    "even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl3-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                  "published by the free software foundation either version 3 of the license or at your option any "
+                  "later version",
+    "gpl2-grant": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                  "published by the free software foundation either version 2 of the license or at your option any "
+                  "later version",
+    "lgpl2-grant": "you can redistribute it and or modify it under the terms of the gnu library general public "
+                   "license as published by the free software foundation either version 2 of the license or at your "
+                   "option any later version",
+    "lgpl2.1-grant": "you can redistribute it and or modify it under the terms of the gnu lesser general public "
+                     "license as published by the free software foundation either version 2.1 of the license or at "
+                     "your option any later version",
+    "lgpl3-grant": "you can redistribute it and or modify it under the terms of the gnu lesser general public "
+                   "license as published by the free software foundation either version 3 of the license or at your "
+                   "option any later version",
+    "agpl3-grant": "you can redistribute it and or modify it under the terms of the gnu affero general public "
+                   "license as published by the free software foundation either version 3 of the license or at your "
+                   "option any later version",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
                  "provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and "
@@ -58,6 +71,7 @@ SENTENCES = {
     "cc-by-nd-notice": "licensed under cc by nd 4.0",
     "cc-by-long": "this work is licensed under a creative commons attribution 4.0 international license",
     "cc0-notice": "licensed under cc0 1.0",
+    "reserved": "all rights reserved",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2.0",
 }
 
@@ -70,9 +84,17 @@ RULES = (
     ("ISC", "permissive", ("isc-grant",)),
     ("Apache-2.0", "permissive", ("apache-header", "apache-use")),
     ("Apache-2.0", "permissive", ("apache-notice",)),
+    # The BSD licences open with a reservation, which then is no statement of its own.
+    ("BSD-3-Clause", "permissive", ("reserved", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-3-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
+    ("BSD-2-Clause", "permissive", ("reserved", "bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-2-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("GPL-3.0", "copyleft", ("gpl-grant", "gpl-warranty")),
+    ("GPL-3.0", "copyleft", ("gpl3-grant",)),
+    ("GPL-2.0", "copyleft", ("gpl2-grant",)),
+    ("LGPL-2.0", "copyleft", ("lgpl2-grant",)),
+    ("LGPL-2.1", "copyleft", ("lgpl2.1-grant",)),
+    ("LGPL-3.0", "copyleft", ("lgpl3-grant",)),
+    ("AGPL-3.0", "copyleft", ("agpl3-grant",)),
     ("GPL-3.0", "copyleft", ("gpl3-notice",)),
     ("GPL-2.0", "copyleft", ("gpl2-notice",)),
     ("MPL-2.0", "copyleft", ("mpl-notice",)),
@@ -82,10 +104,12 @@ RULES = (
     ("CC-BY-NC-4.0", "non-commercial", ("cc-by-nc-notice",)),
     ("CC-BY-ND-4.0", "no-derivatives", ("cc-by-nd-notice",)),
     ("CC0-1.0", "public-domain", ("cc0-notice",)),
+    ("All-Rights-Reserved", "reserved", ("reserved",)),
 )
 
 _ID_OF = {sentence: name for name, sentence in SENTENCES.items()}
-_END = re.compile(r"[.!?:;](?=\s|$)|\n\s*\n")
+# The GNU headers name their version after a semicolon or a comma; both are read as one sentence.
+_END = re.compile(r"(?!;[\s*#/]+either version)[.!?:;](?=\s|$)|\n\s*\n")
 _TOKEN = re.compile(r"[a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*")
 _LONGEST = max(map(len, _ID_OF))
 

@@ -214,3 +214,20 @@ def test_licences_follow_their_sentence_order(spark, empty):
            license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: ["MIT"], 2: [], 3: [], 5: [], 4: ["MIT", "Apache-2.0"]}
     assert license_scan.scan_licenses(empty).count() == 0
+
+
+def test_reservations_and_gnu_headers_are_licences():
+    def licences(text):
+        return license_scan.match_rules(license_scan.sentence_ids(text))
+
+    header = ("# This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} "
+              "as published by\n# the Free Software Foundation{}\n# either version {} of the License, or (at your option) "
+              "any later version.\n#\n# This program is distributed in the hope that it will be useful.")
+    gpl = "General Public License"
+    for parts, name in (((";", gpl, ";", "2"), "GPL-2.0"), ((":", gpl, ",", "3"), "GPL-3.0"),
+                        ((";", f"Lesser {gpl}", ";", "2.1"), "LGPL-2.1"), ((":", f"Affero {gpl}", ",", "3"), "AGPL-3.0")):
+        assert licences(header.format(*parts)) == [(name, "copyleft")]
+    assert licences("Some text.\nCopyright 2020 Somebody. All rights reserved.\nMore.") == [("All-Rights-Reserved", "reserved")]
+    bsd = ". ".join(license_scan.SENTENCES[x] for x in ("reserved", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"))
+    assert licences(bsd) == [("BSD-3-Clause", "permissive")]
+    assert licences(bsd.rpartition(". ")[0]) == [("BSD-2-Clause", "permissive")]
