@@ -18,10 +18,12 @@ from crease.session import scratch_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a single letter."""
+    """Drop documents that fit none of the labelled languages; without any label, only those without a letter."""
     model = language_id.fit(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_id.identify(docs, model, language="_language", score="_score")
-    return judged.where(F.col("_language") != language_id.UNDETERMINED).select(*docs.columns)
+    return judged.where(F.col("_score") > 0).select(*docs.columns)
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,10 @@ language families apart; inside the winning family, one machine per pair of
 languages votes.  Features are relative frequencies of hashed sequences of one
 to three letters, scaled by how much each one varies in the training sample.
 
+These machines only compare languages.  Whether a text is in any of them is told
+by how likely its letter sequences are in the winning language: where they would
+be likelier if all sequences were equally common, the score is 0.
+
 Rows: a NULL text, or one without a letter, is ``und`` with score 0; so is every
 text when the training rows have no language at all.  Ties in the votes go to
 the larger sum of margins.  Repeated rows get the same answer.  The label
@@ -116,7 +120,7 @@ def _fit_svm(x: np.ndarray, positive: np.ndarray, steps: int = 100, penalty: flo
 
 @dataclass
 class LanguageModel:
-    """One column of weights per family and per pair of languages within a family."""
+    """One column of weights per family, per pair of languages within a family, and per language against none."""
 
     families: dict[str, list[str]]
     weights: np.ndarray
@@ -143,7 +147,8 @@ class LanguageModel:
             best = votes.argmax(axis=1)
             language[rows] = np.array(members, object)[best]
             sure = _probability(of_family[rows, i]) if len(names) > 1 else 1.0
-            score[rows] = sure * _probability(lead[np.arange(len(rows)), best])
+            against_none = np.array([self.columns[x, UNDETERMINED] for x in members])[best]
+            score[rows] = sure * _probability(lead[np.arange(len(rows)), best]) * (margin[rows, against_none] > 0)
         return language, score
 
 
@@ -185,6 +190,8 @@ def fit(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "do
 
 
 def _train(x: np.ndarray, y: np.ndarray) -> LanguageModel:
+    # Per sequence, how many times as common as in a text without any preference; a tenth is left to unseen ones.
+    own_weights = {v: np.append(np.log(0.9 * DIMENSIONS * x[y == v].mean(axis=0) + 0.1), 0) for v in set(y)}
     scale = 1 / (x.std(axis=0) + 1e-4)
     x = x * scale / np.sqrt(DIMENSIONS)
     family_of = {code: name for name, codes in FAMILIES.items() for code in codes}
@@ -201,6 +208,7 @@ def _train(x: np.ndarray, y: np.ndarray) -> LanguageModel:
     for members in families.values():
         for a, b in combinations(members, 2):
             machines[a, b] = machine((y == a) | (y == b), y == a)
+    machines |= {(v, UNDETERMINED): own_weights[v] for v in sorted(own_weights)}
     return LanguageModel(families, np.array(list(machines.values())).T, {k: i for i, k in enumerate(machines)})
 
 

@@ -8,7 +8,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crease.llm import (
     decontamination, language_id, language_model, license_scan, line_dedup, pieces, quality_rules, sharding,
     shingle_join, warc,
@@ -195,6 +197,15 @@ def test_languages_by_held_out_texts(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.fit(empty)).collect()} == {"und"}
 
 
+def test_language_stage_judges_by_what_it_learned(spark, docs):
+    unlabelled = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert sorted(r.text for r in unlabelled.collect()) == sorted(
+        r.text for r in docs.collect() if r.text and any(map(str.isalpha, r.text)))
+    rows = [(i, prose(i, 40), "en") for i in range(60)] + [(100, prose(100, 40), None), (101, "Съешь ещё этих мягких булок", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in kept.collect()} == {*range(60), 100}
+
+
 def test_shards_are_gapless_and_growth_moves_rows_to_the_new_one(spark, docs, empty):
     rows = sharding.read_shards(spark, sharding.write_shards(docs, shards=3, bucket_bytes=400), docs.schema).collect()
     assert Counter(r.row.text for r in rows) == Counter(r.text for r in docs.collect())
