@@ -8,7 +8,7 @@ false positives grows.  All bits of a key lie in one 64-byte line.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +30,15 @@ class BloomFilter:
 
     packed: np.ndarray
 
+    @classmethod
+    def of(cls, parts: Iterable[np.ndarray], n_bits: int) -> BloomFilter:
+        """A filter of ``n_bits`` over the keys in all ``parts``."""
+        bits = np.zeros(n_bits, bool)
+        for keys in parts:
+            for place in _places(keys, n_bits):
+                bits[place] = True
+        return cls(np.packbits(bits, bitorder="little"))
+
     def contains(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key was added; a few keys that were not may pass too."""
         found = np.ones(len(keys), bool)

@@ -2,8 +2,12 @@
 
 A count is rounded down to a power of two and stored as one filter entry per
 power reached; asking for growing powers until one is missing gives it back.
-The filter is small enough for every worker, and it holds every repeated bigram
-and every word that is not among the frequent ones, which have exact counts.
+It holds every repeated bigram and every word that is not among the frequent
+ones, which have exact counts that every worker knows.
+
+The filter grows with the training text.  It stays in segments that no worker
+holds together: chunks of texts send each segment the hashes that fall in it,
+and get the powers back.
 
 Next to the model's score stands a baseline from exact word counts.  Rare words
 take part in it through a join, so no worker needs the whole vocabulary.
@@ -26,14 +30,16 @@ from pyspark.sql import types as T
 
 from crease.llm import bloom
 from crease.llm.word_hashes import Words, hashed_words, mix
-from crease.session import scratch_dir
+from crease.session import remove_own_folder, scratch_dir
 
 FREQUENT_WORDS = 1 << 19
-MAX_FILTER_BYTES = 64 << 20
+SEGMENT_BITS = 1 << 24
 SMOOTHING = 0.1
 # Share of a bigram's own evidence, reached as its first word becomes frequent.
 BIGRAM_WEIGHT, CONTEXT_DAMPING = 0.5, 2.0
 MEAN_IN_POWER = 2 * np.log(2)  # of counts between one power of two and the next, relative to the lower one
+# The count that a number of powers found in the filter stands for.
+_ESTIMATES = np.concatenate(([0.0, 1.0], MEAN_IN_POWER * 2.0 ** np.arange(1, 255)))
 _FLUSH = 1 << 22
 _END = np.uint64(0x452821E638D01377)
 _PAIR = np.uint64(0xBE5466CF34E90C6D)
@@ -83,13 +89,17 @@ def count_grams(texts: DataFrame) -> DataFrame:
             .repartition("gram").groupBy("gram", "words").agg(F.sum("n").alias("n")))
 
 
+_FILTER = "segment int, bits binary"
+
+
 @dataclass
 class LanguageModel:
-    """``frequent`` (sorted hashes) with exact ``counts``, the filter for the rest, and the totals."""
+    """``frequent`` (sorted hashes) with exact ``counts``, where the filter for the rest is, and the totals."""
 
     frequent: np.ndarray
     counts: np.ndarray
-    rest: bloom.BloomFilter
+    rest_at: str
+    segments: int
     tokens: int
     distinct: int
 
@@ -105,19 +115,15 @@ class LanguageModel:
         known = self.frequent[place] == tokens
         return np.where(known, self.counts[place], 0), known
 
-    def stored(self, grams: np.ndarray) -> np.ndarray:
-        """Counts from the filter: each further power of two is one more membership probe."""
-        estimate, left, power = np.zeros(len(grams)), np.arange(len(grams)), 0
-        while len(left):
-            left = left[self.rest.contains(_entry(grams[left], power))]
-            estimate[left] = MEAN_IN_POWER * 2.0 ** power if power else 1.0
-            power += 1
-        return estimate
-
-    def log10_probabilities(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Of each token after the one before it; ``counts`` are those of the single tokens."""
+    def sought(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct hashes, sorted, that the filter is asked for, and where the rare words and then all pairs are in them."""
+        rare = tokens[~self.exact(tokens)[1]]
+        return np.unique(np.concatenate((rare, _pairs(tokens))), return_inverse=True)
+
+    def log10_probabilities(self, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Of each token after the one before it, from the counts of the single tokens and of the ``pairs``."""
         context = np.concatenate(([self.exact(_END[None])[0][0]], counts[:-1]))
-        pairs = np.minimum(self.stored(_pairs(tokens)), context)
+        pairs = np.minimum(pairs, context)
         weight = BIGRAM_WEIGHT * context / (context + CONTEXT_DAMPING)
         single = (counts + SMOOTHING) / self.mass
         return np.log10(weight * pairs / np.maximum(context, 1) + (1 - weight) * single)
@@ -127,6 +133,53 @@ def _entry(grams: np.ndarray, power: int) -> np.ndarray:
     return grams + np.uint64((power * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF)
 
 
+def _by_segment(grams: np.ndarray, segments: int) -> Iterator[tuple[int, slice]]:
+    """The segments that sorted hashes fall in, each with its range of them."""
+    numbers = ((grams >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
+    cuts = np.flatnonzero(np.diff(numbers.astype(np.int64), prepend=-1))
+    for a, b in zip(cuts, [*cuts[1:], len(grams)]):
+        yield int(numbers[a]), slice(a, b)
+
+
+def _hashes(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
+
+
+def _store_filter(grams: DataFrame, segments: int, location: str) -> None:
+    """Write the filter of ``gram`` and its highest ``power``, one row per segment."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(held)
+            keys, powers = table["gram"].to_numpy().view(np.uint64), table["power"].to_numpy()
+            order = np.argsort(keys)
+            keys, powers = keys[order], powers[order].astype(np.uint8)
+            parts = list(_by_segment(keys, segments))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([n for n, _ in parts], pa.int32()), pa.array([keys[at].tobytes() for _, at in parts], pa.binary()),
+                 pa.array([powers[at].tobytes() for _, at in parts], pa.binary())], names=["segment", "grams", "powers"])
+            held.clear()
+
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _FLUSH:
+                yield from flush()
+        if held:
+            yield from flush()
+
+    def fill(table: pa.Table) -> pa.Table:
+        keys, powers = _hashes(table["grams"]), np.frombuffer(b"".join(table["powers"].to_pylist()), np.uint8)
+        # Entry p of a gram stands for a count of 2**p or more.
+        entries = (_entry(keys[powers >= p], p) for p in range(int(powers.max()) + 1))
+        bits = bloom.BloomFilter.of(entries, SEGMENT_BITS).packed.tobytes()
+        return pa.table({"segment": table["segment"][:1], "bits": pa.array([bits], pa.binary())})
+
+    (grams.mapInArrow(deal, "segment int, grams binary, powers binary")
+     .groupBy("segment").applyInArrow(fill, _FILTER).write.parquet(location))
+
+
 def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """The model of a one-column table of texts, and the stored table of its exact word counts."""
     spark = texts.sparkSession
@@ -151,19 +204,12 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     order = np.argsort(hashes)
 
     stored = grams.where((F.col("words") == 2) | ~is_frequent)
-    # Entry p of a gram stands for a count of 2**p or more; the sum wraps as the reader's does.
-    entries = stored.select("gram", F.explode(F.sequence(F.lit(0), F.floor(F.log2("n")).cast("int"))).alias("power"))
-
-    def shift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, powers = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            keys = keys + powers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
-
-    entries_at = scratch_dir(spark, "filter-entries")
-    entries.mapInArrow(shift, "key long").write.parquet(entries_at)
-    rest = bloom.build(spark.read.parquet(entries_at), MAX_FILTER_BYTES)
-    return LanguageModel(hashes[order], counts[order], rest, sum(r.tokens for r in steps),
+    stored = stored.select("gram", F.floor(F.log2("n")).cast("int").alias("power"))
+    entries = stored.agg(F.sum(F.col("power") + 1)).first()[0] or 0
+    segments = entries * bloom.BITS_PER_KEY // SEGMENT_BITS + 1
+    rest_at = scratch_dir(spark, "gram-filter")
+    _store_filter(stored, segments, rest_at)
+    return LanguageModel(hashes[order], counts[order], rest_at, segments, sum(r.tokens for r in steps),
                          sum(r.distinct for r in steps)), words
 
 
@@ -172,34 +218,82 @@ def score(docs: DataFrame, model: LanguageModel, word_counts: DataFrame, key: st
     """Per row of ``docs``: key, ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
+    key_type = docs.schema[key].dataType
+    chunk_schema = T.StructType([
+        T.StructField("keys", T.ArrayType(key_type)), T.StructField("starts", T.BinaryType()),
+        T.StructField("tokens", T.BinaryType())])
     schema = T.StructType([
-        T.StructField("key", docs.schema[key].dataType), T.StructField("n_tokens", T.LongType()),
+        T.StructField("key", key_type), T.StructField("n_tokens", T.LongType()),
         T.StructField("known", T.LongType()), T.StructField("base", T.DoubleType()),
         T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))])
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lm = shared.value
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hashed_words(batch.column(1)):
                 tokens, starts = _tokens(words)
+                keys = batch.column(0).slice(words.first, len(starts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), keys),
+                     pa.array([starts.astype(np.int64).tobytes()]), pa.array([tokens.tobytes()])],
+                    names=chunk_schema.names)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, tokens in zip(batch.column(0).to_pylist(), batch.column(1)):
+                grams, _ = shared.value.sought(np.frombuffer(tokens.as_buffer(), np.uint64))
+                parts = list(_by_segment(grams, shared.value.segments))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([n for n, _ in parts], pa.int32()), pa.array([chunk] * len(parts), pa.int64()),
+                     pa.array([grams[at].tobytes() for _, at in parts], pa.binary())], names=["segment", "chunk", "grams"])
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        grams = _hashes(asked["grams"])
+        powers = np.zeros(len(grams), np.uint8)
+        if len(held):
+            part = bloom.BloomFilter(np.frombuffer(held["bits"][0].as_buffer(), np.uint8))
+            left = np.arange(len(grams))
+            while len(left):  # each further power of two is one more membership probe
+                left = left[part.contains(_entry(grams[left], int(powers[left[0]])))]
+                powers[left] += 1
+        ends = np.cumsum([len(x.as_buffer()) // 8 for x in asked["grams"]], dtype=np.int64)
+        return pa.table({"chunk": asked["chunk"], "segment": asked["segment"], "powers": pa.array(
+            [powers[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)], pa.binary())})
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lm = shared.value
+        for batch in batches:
+            for keys, starts, tokens, powers in zip(*batch.columns):
+                starts, tokens = np.frombuffer(starts.as_buffer(), np.int64), np.frombuffer(tokens.as_buffer(), np.uint64)
                 counts, frequent = lm.exact(tokens)
                 base = np.where(frequent, np.log10((counts + SMOOTHING) / lm.mass), 0)
                 rare = np.flatnonzero(~frequent)
-                counts[rare] = lm.stored(tokens[rare])
+                estimates = _ESTIMATES[np.frombuffer(b"".join(powers.as_py()), np.uint8)][lm.sought(tokens)[1]]
+                counts[rare] = estimates[:len(rare)]
                 bounds = np.searchsorted(rare, np.append(starts, len(tokens))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(words.first, len(starts)),
+                    keys.values,
                     pa.array(np.diff(np.append(starts, len(tokens)))),
                     pa.array(np.add.reduceat(frequent, starts, dtype=np.int64)),
                     pa.array(np.add.reduceat(base, starts)),
-                    pa.array(np.add.reduceat(lm.log10_probabilities(tokens, counts), starts)),
+                    pa.array(np.add.reduceat(lm.log10_probabilities(counts, estimates[len(rare):]), starts)),
                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(tokens[rare].view(np.int64)))],
                     names=schema.names)
 
+    # Written first, so that chunk numbers stay what they are.
+    chunks_at = scratch_dir(spark, "text-chunks")
+    (docs.select(key, F.col(text).cast("binary")).mapInArrow(cut, chunk_schema)
+     .withColumn("chunk", F.monotonically_increasing_id()).write.parquet(chunks_at))
+    chunks = spark.read.parquet(chunks_at)
+    asked = chunks.select("chunk", "tokens").mapInArrow(ask, "segment int, chunk long, grams binary")
+    held = spark.read.schema(_FILTER).parquet(model.rest_at)
+    answers = (asked.groupBy("segment").cogroup(held.groupBy("segment"))
+               .applyInArrow(answer, "chunk long, segment int, powers binary")
+               .groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("segment", "powers"))).alias("answers")))
     # Written before the rare words leave their rows, so that row numbers stay what they are.
     scored_at = scratch_dir(spark, "text-scores")
-    (docs.select(key, F.col(text).cast("binary")).mapInArrow(apply, schema)
+    (chunks.join(answers, "chunk").select("keys", "starts", "tokens", "answers.powers").mapInArrow(apply, schema)
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(scored_at))
+    remove_own_folder(spark, chunks_at)
     scored = spark.read.parquet(scored_at)
     rare = (scored.select("row", F.explode("rare").alias("gram")).join(word_counts, "gram", "left")
             .groupBy("row").agg(F.count("n").alias("more_known"),

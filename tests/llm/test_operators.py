@@ -130,6 +130,20 @@ def test_model_prefers_text_like_its_training(spark, docs, empty, texts):
     assert {r.n_known for r in language_model.score(docs, nothing, none).collect()} == {0}
 
 
+def test_model_filter_grows_with_its_training(spark, monkeypatch):
+    # Small segments stand for a large corpus.
+    monkeypatch.setattr(language_model, "SEGMENT_BITS", 1 << 12)
+    draw = random.Random(4)
+    lines = [" ".join(f"w{draw.randrange(3000)}" for _ in range(50)) for _ in range(400)]
+    train = spark.createDataFrame([(t,) for t in lines + lines], "text string")
+    model, counts = language_model.fit(train.select(train.text.cast("binary")))
+    assert model.segments * language_model.SEGMENT_BITS >= 12 * 2 * 19000
+    shuffled = [" ".join(draw.sample(t.split(), 50)) for t in lines]
+    rows = language_model.score(spark.createDataFrame(list(enumerate(lines + shuffled)), "doc_id long, text string"), model, counts)
+    score = {r.doc_id: r.score for r in rows.collect()}
+    assert all(score[i] > score[400 + i] + 50 for i in range(400))
+
+
 def test_pieces_round_trip_and_follow_the_best_path(docs, empty, texts):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
