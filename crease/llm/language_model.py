@@ -2,8 +2,8 @@
 
 A count is rounded down to a power of two and stored as one filter entry per
 power reached; asking for growing powers until one is missing gives it back.
-It holds every repeated bigram and every word that is not among the frequent
-ones, which have exact counts that every worker knows.
+It holds every bigram and every word that is not among the frequent ones, which
+have exact counts that every worker knows.
 
 The filter grows with the training text.  It stays in segments that no worker
 holds together: chunks of texts send each segment the hashes that fall in it,
@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from crease.llm import bloom
 from crease.llm.word_hashes import Words, hashed_words, mix
-from crease.session import remove_own_folder, scratch_dir
+from crease.session import remove_own_folder, scratch_dir, write_and_free
 
 FREQUENT_WORDS = 1 << 19
 SEGMENT_BITS = 1 << 24
@@ -176,16 +176,15 @@ def _store_filter(grams: DataFrame, segments: int, location: str) -> None:
         bits = bloom.BloomFilter.of(entries, SEGMENT_BITS).packed.tobytes()
         return pa.table({"segment": table["segment"][:1], "bits": pa.array([bits], pa.binary())})
 
-    (grams.mapInArrow(deal, "segment int, grams binary, powers binary")
-     .groupBy("segment").applyInArrow(fill, _FILTER).write.parquet(location))
+    write_and_free(grams.mapInArrow(deal, "segment int, grams binary, powers binary")
+                   .groupBy("segment").applyInArrow(fill, _FILTER), location)
 
 
 def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """The model of a one-column table of texts, and the stored table of its exact word counts."""
     spark = texts.sparkSession
     location = scratch_dir(spark, "gram-counts")
-    # A bigram seen once says little and would fill the filter; single words are all kept.
-    count_grams(texts).where("words = 1 OR n > 1").write.partitionBy("words").parquet(location)
+    write_and_free(count_grams(texts), location, "words")
     grams = spark.read.schema("gram long, n long, words int").parquet(location)
     words = grams.where("words = 1").select("gram", "n")
 
@@ -209,6 +208,7 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     segments = entries * bloom.BITS_PER_KEY // SEGMENT_BITS + 1
     rest_at = scratch_dir(spark, "gram-filter")
     _store_filter(stored, segments, rest_at)
+    remove_own_folder(spark, f"{location}/words=2")
     return LanguageModel(hashes[order], counts[order], rest_at, segments, sum(r.tokens for r in steps),
                          sum(r.distinct for r in steps)), words
 
@@ -282,18 +282,22 @@ def score(docs: DataFrame, model: LanguageModel, word_counts: DataFrame, key: st
     # Written first, so that chunk numbers stay what they are.
     chunks_at = scratch_dir(spark, "text-chunks")
     (docs.select(key, F.col(text).cast("binary")).mapInArrow(cut, chunk_schema)
-     .withColumn("chunk", F.monotonically_increasing_id()).write.parquet(chunks_at))
+     .withColumn("chunk", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(chunks_at))
     chunks = spark.read.parquet(chunks_at)
     asked = chunks.select("chunk", "tokens").mapInArrow(ask, "segment int, chunk long, grams binary")
     held = spark.read.schema(_FILTER).parquet(model.rest_at)
-    answers = (asked.groupBy("segment").cogroup(held.groupBy("segment"))
-               .applyInArrow(answer, "chunk long, segment int, powers binary")
-               .groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("segment", "powers"))).alias("answers")))
+    # The answers are an eighth of the questions, which need not stay for the next step.
+    answers_at = scratch_dir(spark, "filter-answers")
+    write_and_free(asked.groupBy("segment").cogroup(held.groupBy("segment"))
+                   .applyInArrow(answer, "chunk long, segment int, powers binary"), answers_at)
+    answers = spark.read.parquet(answers_at).groupBy("chunk").agg(
+        F.array_sort(F.collect_list(F.struct("segment", "powers"))).alias("answers"))
     # Written before the rare words leave their rows, so that row numbers stay what they are.
     scored_at = scratch_dir(spark, "text-scores")
-    (chunks.join(answers, "chunk").select("keys", "starts", "tokens", "answers.powers").mapInArrow(apply, schema)
-     .withColumn("row", F.monotonically_increasing_id()).write.parquet(scored_at))
+    write_and_free(chunks.join(answers, "chunk").select("keys", "starts", "tokens", "answers.powers")
+                   .mapInArrow(apply, schema).withColumn("row", F.monotonically_increasing_id()), scored_at)
     remove_own_folder(spark, chunks_at)
+    remove_own_folder(spark, answers_at)
     scored = spark.read.parquet(scored_at)
     rare = (scored.select("row", F.explode("rare").alias("gram")).join(word_counts, "gram", "left")
             .groupBy("row").agg(F.count("n").alias("more_known"),

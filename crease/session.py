@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for the ingest timestamps,
 # adaptive execution for runtime re-planning and skew splitting.
@@ -27,6 +27,8 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "crease", extra_conf: dict | None = None) -> SparkSession:
@@ -98,6 +100,17 @@ def _scratch_base(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def write_and_free(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``df`` as Parquet and free its shuffle files at once, not when the driver happens to collect garbage."""
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, None)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, partitionBy=list(partition_by) or None)
+    finally:
+        conf.unset(_FREE_SHUFFLES) if before is None else conf.set(_FREE_SHUFFLES, before)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created under the checkpoint location.
 

@@ -144,6 +144,14 @@ def test_model_filter_grows_with_its_training(spark, monkeypatch):
     assert all(score[i] > score[400 + i] + 50 for i in range(400))
 
 
+def test_model_knows_bigrams_seen_once(spark):
+    line = " ".join(f"w{i}" for i in range(60))
+    model, counts = language_model.fit(spark.createDataFrame([(line.encode(),)], "text binary"))
+    rows = [(1, line), (2, " ".join(reversed(line.split())))]
+    seen, reverse = sorted(language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), model, counts).collect())
+    assert seen.score > reverse.score + 10
+
+
 def test_pieces_round_trip_and_follow_the_best_path(docs, empty, texts):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
