@@ -14,12 +14,14 @@ from crease.llm import (
     license_scan,
     line_dedup,
     pieces,
+    quality_ranking,
     quality_rules,
     sharding,
     shingle_join,
     warc,
 )
 from crease.llm.columns import in_fold
+from crease.session import ensure_checkpoint_dir
 
 # The vocabulary used, a file in the folder that the environment variable TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -105,3 +107,16 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return (pieces.decode(encoded, vocabulary, keep_ids=True)
             .select("doc_id", F.size("piece_ids").alias("n_pieces"), F.col("piece_ids").alias("pieces"),
                     F.crc32(F.col("text").cast("binary")).alias("decoded_crc32")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality from 0 to 1, learned from four fifths of the labelled ones."""
+    ensure_checkpoint_dir(spark)
+    # Each text is measured once; training and scoring read only the measurements.
+    measured = quality_ranking.measure(_table(spark, folder, "documents")).select("doc_id", "measured").checkpoint()
+    held_out = in_fold(F.col("doc_id"), 5)
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    ranking = quality_ranking.fit(measured.where(~held_out).join(labels, "doc_id"))
+    return quality_ranking.score(measured, ranking).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= quality_ranking.CUT).cast("int").alias("predicted"))
