@@ -261,14 +261,23 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return W.csv_round_trip(_warehouse(spark, folder), scratch_dir(spark, "csv-export"))
 
 
+def _database(spark: SparkSession) -> JdbcTarget:
+    """A new in-memory Derby database private to this JVM."""
+    return JdbcTarget(spark, f"jdbc:derby:memory:{os.path.basename(scratch_dir(spark, 'crease'))};create=true")
+
+
 def jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Load into an in-memory Derby database private to this JVM."""
-    url = f"jdbc:derby:memory:{os.path.basename(scratch_dir(spark, 'crease'))};create=true"
-    target = JdbcTarget(spark, url)
+    """Load into a database whose tables exist already."""
+    target = _database(spark)
     target.create_tables()
     return J.jdbc_append(_warehouse(spark, folder), target)
 
 
+def rebuild_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Recreate and load all tables of a database; what each column is and holds."""
+    return J.rebuild_database(_warehouse(spark, folder), _database(spark))
+
+
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Audited refresh into a new location; the nine-row quality report.
 

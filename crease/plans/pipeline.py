@@ -16,8 +16,9 @@ import sys
 from pyspark.sql import DataFrame
 
 from crease.plans import quality as Q
-from crease.plans.star import Feeds, build_star, load_feeds
+from crease.plans.star import Feeds, build_star, load_feeds, load_raw_feeds
 from crease.session import remove_own_folder, scratch_dir
+from crease.sources.feeds import read_team_renames
 from crease.sources.warehouse import read_warehouse, write_warehouse
 
 
@@ -74,7 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("feeds", help="folder with match_feed, ball_feed, team_renames")
     parser.add_argument("warehouse", help="location of the five warehouse tables")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "raw-csv"],
+                        help="raw-csv: match_feed.csv and ball_feed.csv as the scorer wrote them, without line numbers")
     parser.add_argument("--teams", type=int, default=Q.Expectations.teams,
                         help="expected number of teams")
     parser.add_argument("--seasons", type=int, default=Q.Expectations.seasons,
@@ -84,8 +86,12 @@ def main(argv: list[str] | None = None) -> int:
     from crease.session import build_session
     spark = build_session()
     try:
-        report = refresh_warehouse(load_feeds(spark, args.feeds, args.format), args.warehouse,
-                                   expect)
+        if args.format == "raw-csv":
+            feeds = load_raw_feeds(spark, f"{args.feeds}/match_feed.csv", f"{args.feeds}/ball_feed.csv",
+                                   read_team_renames(spark, f"{args.feeds}/team_renames.csv", "csv"))
+        else:
+            feeds = load_feeds(spark, args.feeds, args.format)
+        report = refresh_warehouse(feeds, args.warehouse, expect)
         report.show(truncate=False)
         return 0
     except RefreshFailed as failure:

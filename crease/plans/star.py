@@ -31,9 +31,9 @@ from crease.functions.scalars import (
 from crease.operators.dedup import distinct_content, keep_first
 from crease.operators.keys import rank_distinct, sequential_ids
 from crease.operators.lookup import lookup_key
-from crease.schemas import BALL_CONTENT_COLUMNS, TABLE_ORDER, WAREHOUSE
+from crease.schemas import BALL_CONTENT_COLUMNS, BALL_FEED, MATCH_FEED, TABLE_ORDER, WAREHOUSE
 from crease.session import ensure_checkpoint_dir
-from crease.sources.feeds import read_ball_feed, read_match_feed, read_team_renames
+from crease.sources.feeds import read_ball_feed, read_match_feed, read_raw_file, read_team_renames
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,17 @@ def load_feeds(spark: SparkSession, folder: str, fmt: str = "parquet") -> Feeds:
     )
 
 
+def load_raw_feeds(spark: SparkSession, match_file: str, ball_file: str, team_renames: DataFrame,
+                   line_breaks_in_fields: bool = True) -> Feeds:
+    """Read the scorer's own CSV files, in which a line's place stands for its ``line_no``.
+
+    Without line breaks in fields, large files are read by many tasks.
+    """
+    return Feeds(match_feed=read_raw_file(spark, match_file, MATCH_FEED, line_breaks_in_fields),
+                 ball_feed=read_raw_file(spark, ball_file, BALL_FEED, line_breaks_in_fields),
+                 team_renames=team_renames)
+
+
 # ----------------------------------------------------------------- cleaning
 
 def first_match_rows(match_feed: DataFrame) -> DataFrame:

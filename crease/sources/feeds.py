@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions.scalars import null_tokens
 from crease.schemas import BALL_FEED, MATCH_FEED, TEAM_RENAMES
+from crease.session import scratch_dir
 
 FOOTER_THREADS = 16
 
@@ -56,6 +57,32 @@ def _whole_number(value: Column, kind: T.DataType) -> Column:
         number.isNotNull(), F.raise_error(F.concat(value, F.lit(" is not a whole number"))).cast(kind))
 
 
+def _csv_text(spark: SparkSession, path: str, schema: T.StructType, line_breaks_in_fields: bool) -> DataFrame:
+    """The CSV as text by header name; files of one folder must agree on their header."""
+    text = (spark.read.option("header", True).option("escape", '"').option("enforceSchema", False)
+            .option("multiLine", line_breaks_in_fields).option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("inferSchema", False).csv(path))
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise FeedSchemaError(f"{path}: columns {missing} are missing")
+    return text
+
+
+def _typed(schema: T.StructType) -> list[Column]:
+    """The columns of ``schema``, cast strictly from text; missing-value tokens are NULL in all but text columns."""
+    cols = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.IntegralType):
+            c = _whole_number(null_tokens(c), field.dataType)
+        elif not isinstance(field.dataType, T.StringType):
+            c = null_tokens(c).cast(field.dataType)
+        cols.append(c.alias(field.name))
+    return cols
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet", line_breaks_in_fields: bool = True) -> DataFrame:
     """Read ``path`` with the declared ``schema``; a missing path fails.
@@ -73,24 +100,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
         # A stored column of another type fails the scan itself.
         return table
     if fmt == "csv":
-        text = (spark.read.option("header", True).option("escape", '"')
-                .option("multiLine", line_breaks_in_fields).option("mode", "FAILFAST")
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False)
-                .option("inferSchema", False).csv(path))
-        missing = [f.name for f in schema.fields if f.name not in text.columns]
-        if missing:
-            raise FeedSchemaError(f"{path}: columns {missing} are missing")
-        cols = []
-        for field in schema.fields:
-            c = F.col(field.name)
-            if isinstance(field.dataType, T.StringType):
-                cols.append(c.alias(field.name))
-            elif isinstance(field.dataType, T.IntegralType):
-                cols.append(_whole_number(null_tokens(c), field.dataType).alias(field.name))
-            else:
-                cols.append(null_tokens(c).cast(field.dataType).alias(field.name))
-        return text.select(*cols)
+        return _csv_text(spark, path, schema, line_breaks_in_fields).select(*_typed(schema))
     raise ValueError(f"unsupported feed format {fmt!r}")
 
 
@@ -116,3 +126,32 @@ def read_ball_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 def read_team_renames(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The franchise rename table: old_name, new_name.  Read as stored."""
     return read_table(spark, path, TEAM_RENAMES, fmt)
+
+
+# What a delivery of lines adds to them; a scorer's own files do not have these columns.
+DELIVERY_COLUMNS = ("line_no", "ingested_at")
+
+
+def read_raw_file(spark: SparkSession, path: str, schema: T.StructType,
+                  line_breaks_in_fields: bool = True) -> DataFrame:
+    """Read a scorer's CSV, which lacks the delivery columns of ``schema``, and number its lines 1..n.
+
+    Lines are numbered as they stand in the file, or in the files of a folder
+    in the order of their names; ``ingested_at`` is NULL.  The text is parsed once,
+    into a staged Parquet copy that fixes every line's place: the part of the file
+    it came from and its number there.  Only the parts' sizes are added up.
+    """
+    content = T.StructType([f for f in schema.fields if f.name not in DELIVERY_COLUMNS])
+    staged = scratch_dir(spark, "raw-file")
+    (_csv_text(spark, path, content, line_breaks_in_fields)
+     .select(*_typed(content), F.col("_metadata.file_path").alias("_file"),
+             F.col("_metadata.file_block_start").alias("_part"), F.monotonically_increasing_id().alias("_row"))
+     .write.parquet(staged))
+    lines = spark.read.parquet(staged)
+    earlier = Window.orderBy("_file", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (lines.groupBy("_file", "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+             .select("_file", "_part", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1)
+                     .alias("_shift")))
+    numbered = lines.join(parts, ["_file", "_part"]).withColumns(
+        {"line_no": F.col("_row") + F.col("_shift"), "ingested_at": F.lit(None).cast("timestamp")})
+    return null_token_strings(numbered.select(*schema.names))

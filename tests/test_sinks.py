@@ -8,13 +8,14 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from crease.plans import pipeline as P
 from crease.plans.star import Warehouse, build_star, load_feeds
-from crease.schemas import (DIM_MATCH, DIM_PLAYER, DIM_TEAM, DIM_VENUE, FACT_DELIVERIES,
-                            WAREHOUSE)
+from crease.schemas import (DIM_MATCH, DIM_PLAYER, DIM_TEAM, DIM_VENUE, FACT_DELIVERIES, FOREIGN_KEYS,
+                            NAME_COLUMNS, PRIMARY_KEYS, WAREHOUSE)
 from crease.sources import warehouse as W
-from crease.sources.jdbc import JdbcTarget, empty_table_statements, jdbc_append
+from crease.sources.jdbc import JdbcTarget, empty_table_statements, jdbc_append, rebuild_database
 from tests.helpers import normalised
 
 
@@ -86,6 +87,27 @@ def test_database_tables_can_be_replaced(spark):
     assert target.read("SELECT COUNT(*) AS n FROM dim_team").first()[0] == 0
 
 
+def test_database_is_rebuilt_over_leftover_tables(spark, built):
+    target = JdbcTarget(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true")
+    # Made-up leftovers: other columns, old rows, references that run the other way and one from another table.
+    target.execute([
+        "CREATE TABLE fact_deliveries (old INT NOT NULL PRIMARY KEY)", "INSERT INTO fact_deliveries VALUES (1)",
+        "CREATE TABLE dim_team (k INT NOT NULL PRIMARY KEY, f INT REFERENCES fact_deliveries (old))",
+        "CREATE TABLE awards (team INT REFERENCES dim_team (k))", "CREATE VIEW dim_venue AS SELECT * FROM awards"])
+    first = rebuild_database(built, target).collect()
+    assert sorted(first) == sorted(rebuild_database(built, target).collect())
+    got = {(r.table_name, r.column_name): r for r in first}
+    assert len(got) == len(first) == sum(len(schema.fields) for schema in WAREHOUSE.values())
+    for table, schema in WAREHOUSE.items():
+        df = getattr(built, table)
+        filled = df.agg(*(F.count(c).alias(c) for c in df.columns)).first()
+        for position, name in enumerate(schema.names, 1):
+            row = got[table, name]
+            assert (row.position, row.filled) == (position, filled[name])
+            assert row.required == (name == PRIMARY_KEYS[table] or (table, name) in NAME_COLUMNS)
+            assert row.parent_table == {(c, k): p for c, k, p, _ in FOREIGN_KEYS}.get((table, name))
+
+
 def test_postgresql_tables_are_emptied_by_one_statement():
     statement, = empty_table_statements("jdbc:postgresql://db/league")
     assert statement.startswith("TRUNCATE TABLE dim_team, ") and "fact_deliveries" in statement
