@@ -35,6 +35,8 @@ def balls_of(w: Warehouse, season=ALL) -> DataFrame:
     """The fact rows a season selects, before anything is aggregated."""
     if season == ALL:
         return w.fact_deliveries
+    if w.fact_by_season is not None:  # only this season's files are read
+        return w.fact_by_season.where(F.col("season") == F.lit(int(season))).drop("season")
     return w.fact_deliveries.join(counted_matches(w.dim_match, season).select("match_id"), "match_id", "left_semi")
 
 

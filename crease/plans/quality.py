@@ -43,53 +43,93 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
-def _unmatched(child: DataFrame, column: str, parent: DataFrame, key: str, out: str) -> DataFrame:
-    """Rows of ``child`` whose ``column`` is no key of ``parent``, NULL included.
+def key_census(w: Warehouse, columns: list[tuple[str, str]]) -> DataFrame:
+    """What a scan of the given key columns, (table, column), tells; each table is read once.
 
-    Rows are counted per value first, so a value on a large share of them is one row in the join.
+    One row per column that has rows: ``table_name``, ``column_name``, ``null_rows``,
+    ``repeated_values`` (held by more than one row) and ``unresolved``, the rows whose
+    value is no key of the table it refers to.  Rows are counted per value first, so
+    a value on a large share of them is one row in the join.
     """
-    values = child.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
-    return (values.join(parent.select(F.col(key).alias("_value")), "_value", "left_anti")
-            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias(out)))
-
+    parents = {(child, column): parent for child, column, parent, _ in FOREIGN_KEYS}
+    values = []
+    for table in TABLE_ORDER:
+        own = [c for t, c in columns if t == table]
+        if own:
+            values.append(getattr(w, table).select(F.inline(F.array(*(F.struct(
+                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                F.lit(parents.get((table, c))).cast("string").alias("parent_table"),
+                F.col(c).cast("long").alias("value")) for c in own)))))
+    counted = _union(values).groupBy("table_name", "column_name", "parent_table", "value").agg(
+        F.count(F.lit(1)).alias("rows"))
+    keys = [getattr(w, parent).select(F.lit(parent).alias("parent_table"), F.col(PRIMARY_KEYS[parent]).cast("long")
+                                      .alias("value"), F.lit(True).alias("known")).distinct()
+            for parent in sorted({parents[c] for c in columns if c in parents})]
+    if keys:
+        counted = counted.join(_union(keys), ["parent_table", "value"], "left")
+    else:
+        counted = counted.withColumn("known", F.lit(None).cast("boolean"))
+
+    def rows_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("rows"))), F.lit(0)).cast("long")
+
+    there = F.col("value").isNotNull()
+    return counted.groupBy("table_name", "column_name").agg(
+        rows_where(~there).alias("null_rows"), _count_if(there & (F.col("rows") > 1)).alias("repeated_values"),
+        rows_where(there & F.col("parent_table").isNotNull() & F.col("known").isNull()).alias("unresolved"))
+
+
+# Quality checks that follow from the census: name, fact column, and the figure that must be 0.
+_KEY_CHECKS = [
+    ("check_orphan_match", "match_id", "null_rows + unresolved"),
+    ("check_orphan_batsman", "batsman_id", "null_rows + unresolved"),
+    ("check_null_batsman", "batsman_id", "null_rows"),
+    ("check_null_bowler", "bowler_id", "null_rows"),
+]
+
+
+def _census_rows(w: Warehouse, checks: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Report rows of checks given as (name, table, column, figure); all figures come from one census."""
+    census = key_census(w, list(dict.fromkeys((table, column) for _, table, column, _ in checks)))
+    spark = w.dim_team.sparkSession
+    listed = spark.createDataFrame(checks, "check_name string, table_name string, column_name string, figure string")
+    figures = {figure for *_, figure in checks}
+    value = F.coalesce(*(F.when(F.col("figure") == f, F.expr(f)) for f in sorted(figures)), F.lit(0)).cast("long")
+    # A column of an empty table has no row in the census, and nothing is wrong with it.
+    return (listed.join(census, ["table_name", "column_name"], "left")
+            .select("check_name", value.alias("value"), (value == 0).alias("passed")))
+
+
+def _value_rows(w: Warehouse, expect: Expectations) -> DataFrame:
+    """Report rows of the checks that are no matter of keys; each table is read once."""
+    def rows(values: DataFrame, checks: dict[str, Column]) -> DataFrame:
+        return values.select(F.inline(F.array(*(F.struct(
+            F.lit(name).alias("check_name"), F.col(name).cast("long").alias("value"), passed.alias("passed"))
+            for name, passed in checks.items()))))
 
-def _report_row(values: DataFrame, name: str, passed: Column) -> DataFrame:
-    return values.select(F.lit(name).alias("check_name"), F.col(name).cast("long").alias("value"),
-                         passed.alias("passed"))
+    v = F.col
+    outside = (v("runs_scored") < expect.min_runs) | (v("runs_scored") > expect.max_runs)
+    return _union([
+        rows(w.fact_deliveries.agg(F.count(F.lit(1)).alias("check_fact_not_empty"),
+                                   _count_if(outside).alias("check_runs_range")),
+             {"check_fact_not_empty": v("check_fact_not_empty") > 0, "check_runs_range": v("check_runs_range") == 0}),
+        rows(w.dim_match.agg(F.count(F.lit(1)).alias("check_match_not_empty"),
+                             F.count_distinct("season").alias("check_season_count")),
+             {"check_match_not_empty": v("check_match_not_empty") > 0,
+              "check_season_count": v("check_season_count") == expect.seasons}),
+        rows(w.dim_team.agg(F.count(F.lit(1)).alias("check_team_count")),
+             {"check_team_count": v("check_team_count") == expect.teams}),
+    ])
 
 
 def quality_report(w: Warehouse, expect: Expectations = Expectations()) -> DataFrame:
     """The nine checks: ``check_name``, ``value``, ``passed``.  All checks always run.
 
-    Checks on the same table share one aggregate; orphan counts are anti
-    joins, in which a NULL key counts as an orphan.
+    The fact is read twice: once for its values and once for its keys.  A NULL
+    key counts as an orphan.
     """
-    fact = w.fact_deliveries
-    fact_values = fact.agg(
-        F.count(F.lit(1)).alias("check_fact_not_empty"),
-        _count_if(F.col("batsman_id").isNull()).alias("check_null_batsman"),
-        _count_if(F.col("bowler_id").isNull()).alias("check_null_bowler"),
-        _count_if((F.col("runs_scored") < expect.min_runs)
-                  | (F.col("runs_scored") > expect.max_runs)).alias("check_runs_range"),
-    )
-    match_values = w.dim_match.agg(
-        F.count(F.lit(1)).alias("check_match_not_empty"),
-        F.count_distinct("season").alias("check_season_count"))
-    team_values = w.dim_team.agg(F.count(F.lit(1)).alias("check_team_count"))
-    orphan_match = _unmatched(fact, "match_id", w.dim_match, "match_id", "check_orphan_match")
-    orphan_batsman = _unmatched(fact, "batsman_id", w.dim_player, "player_id", "check_orphan_batsman")
-    v = F.col
-    return _union([
-        _report_row(fact_values, "check_fact_not_empty", v("check_fact_not_empty") > 0),
-        _report_row(match_values, "check_match_not_empty", v("check_match_not_empty") > 0),
-        _report_row(team_values, "check_team_count", v("check_team_count") == expect.teams),
-        _report_row(orphan_match, "check_orphan_match", v("check_orphan_match") == 0),
-        _report_row(orphan_batsman, "check_orphan_batsman", v("check_orphan_batsman") == 0),
-        _report_row(fact_values, "check_null_batsman", v("check_null_batsman") == 0),
-        _report_row(fact_values, "check_null_bowler", v("check_null_bowler") == 0),
-        _report_row(fact_values, "check_runs_range", v("check_runs_range") == 0),
-        _report_row(match_values, "check_season_count", v("check_season_count") == expect.seasons),
-    ])
+    return _value_rows(w, expect).unionByName(_census_rows(
+        w, [(name, "fact_deliveries", column, figure) for name, column, figure in _KEY_CHECKS]))
 
 
 def audit_primary_keys(w: Warehouse) -> DataFrame:
@@ -119,28 +159,28 @@ def audit_not_null(w: Warehouse) -> DataFrame:
 
 
 def audit_foreign_keys(w: Warehouse) -> DataFrame:
-    """The ten foreign keys: non-NULL values that match no parent key."""
-    parts = []
-    for child, column, parent, parent_key in FOREIGN_KEYS:
-        values = getattr(w, child).where(F.col(column).isNotNull())
-        parts.append(_unmatched(values, column, getattr(w, parent), parent_key, "unresolved")
-                     .select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                             F.lit(parent).alias("parent_table"), "unresolved"))
-    return _union(parts)
+    """The ten foreign keys: rows with a non-NULL value that matches no parent key."""
+    listed = w.dim_team.sparkSession.createDataFrame(
+        [(child, column, parent) for child, column, parent, _ in FOREIGN_KEYS],
+        "table_name string, column_name string, parent_table string")
+    census = key_census(w, [(child, column) for child, column, _, _ in FOREIGN_KEYS])
+    return listed.join(census, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "parent_table", F.coalesce("unresolved", F.lit(0)).cast("long").alias("unresolved"))
 
 
 def validate_warehouse(w: Warehouse, expect: Expectations = Expectations()) -> DataFrame:
-    """The nine quality checks and all 18 key, name and reference constraints, one row each."""
-    def constraint(df: DataFrame, kind: str, column: str, value: Column) -> DataFrame:
-        name = F.concat(F.lit(f"{kind} "), "table_name", F.lit("."), column)
-        return df.select(name.alias("check_name"), value.cast("long").alias("value"), (value == 0).alias("passed"))
+    """The nine quality checks and all 18 key, name and reference constraints, one row each.
 
-    return _union([
-        quality_report(w, expect),
-        constraint(audit_primary_keys(w), "primary_key", "key_column", F.col("null_keys") + F.col("duplicate_keys")),
-        constraint(audit_not_null(w), "not_null", "column_name", F.col("null_values")),
-        constraint(audit_foreign_keys(w), "foreign_key", "column_name", F.col("unresolved")),
-    ])
+    The fact is read twice, once for its values and once for all of its keys.
+    """
+    checks = [(name, "fact_deliveries", column, figure) for name, column, figure in _KEY_CHECKS]
+    checks += [(f"primary_key {table}.{key}", table, key, "null_rows + repeated_values")
+               for table, key in PRIMARY_KEYS.items()]
+    checks += [(f"foreign_key {child}.{column}", child, column, "unresolved") for child, column, _, _ in FOREIGN_KEYS]
+    names = audit_not_null(w).select(
+        F.concat(F.lit("not_null "), "table_name", F.lit("."), "column_name").alias("check_name"),
+        F.col("null_values").alias("value"), (F.col("null_values") == 0).alias("passed"))
+    return _union([_value_rows(w, expect), _census_rows(w, checks), names])
 
 
 def audit_violations(w: Warehouse) -> list[str]:

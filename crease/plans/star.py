@@ -258,6 +258,8 @@ class Star:
     use it.
     """
 
+    fact_by_season = None
+
     def __init__(self, feeds: Feeds, date_format: str = "yyyy-MM-dd"):
         self.feeds = feeds
         self.date_format = date_format
@@ -357,13 +359,18 @@ class Star:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Five warehouse tables, either freshly built or read from storage."""
+    """Five warehouse tables, either freshly built or read from storage.
+
+    ``fact_by_season`` is the fact with the season by which it is stored, for
+    queries that need one season only; None if it is not stored that way.
+    """
 
     dim_team: DataFrame
     dim_venue: DataFrame
     dim_player: DataFrame
     dim_match: DataFrame
     fact_deliveries: DataFrame
+    fact_by_season: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_ORDER}

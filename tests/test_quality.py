@@ -80,3 +80,22 @@ def test_foreign_key_audit_ignores_nulls(spark):
            if r["table_name"] == "dim_match"}
     assert got == {"team1_id": 0, "team2_id": 1, "toss_winner_id": 0, "winner_id": 0, "venue_id": 1}
     assert len(Q.audit_violations(w)) == 2
+
+
+def test_all_checks_of_a_stored_warehouse_read_the_fact_twice(spark, tmp_path):
+    """A fact that breaks several rules at once, made up for the test; the expected figures are counted by hand."""
+    facts = [(1, 100, 1, 0, 1, 1, 2, 1, 2, 4, 0, 4, False, None), (1, 999, 1, 0, 1, 7, None, 1, 99, 9, 0, 9, False, None),
+             (None, None, 1, 0, 1, None, 2, None, 2, None, 0, 0, False, None)]
+    w = make(spark, facts=facts, venues=[])
+    w.fact_deliveries.write.parquet(str(tmp_path / "fact"))
+    stored = Warehouse(**w.tables() | {"fact_deliveries": spark.read.parquet(str(tmp_path / "fact"))})
+    checked = Q.validate_warehouse(stored)
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan parquet" in line for line in plan.splitlines()) == 2
+    got = {r.check_name: r.value for r in checked.collect()}
+    assert len(got) == 27
+    assert {name: n for name, n in got.items() if n and not name.endswith(("_empty", "_count"))} == {
+        "check_orphan_match": 2, "check_orphan_batsman": 2, "check_null_batsman": 1, "check_null_bowler": 1,
+        "check_runs_range": 1, "primary_key fact_deliveries.id": 2, "foreign_key fact_deliveries.match_id": 1,
+        "foreign_key fact_deliveries.batsman_id": 1, "foreign_key fact_deliveries.bowling_team_id": 1,
+        "foreign_key dim_match.venue_id": 17}

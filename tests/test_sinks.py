@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.plans import pipeline as P
+from crease.plans.analytics import kpis, top_run_scorers
 from crease.plans.star import Warehouse, build_star, load_feeds
 from crease.schemas import (DIM_MATCH, DIM_PLAYER, DIM_TEAM, DIM_VENUE, FACT_DELIVERIES, FOREIGN_KEYS,
                             NAME_COLUMNS, PRIMARY_KEYS, WAREHOUSE)
@@ -51,6 +52,20 @@ def test_full_refresh_twice_gives_the_same_tables(spark, built):
         assert normalised(getattr(stored, table).collect()) == normalised(getattr(built, table).collect())
 
 
+def test_one_season_reads_only_its_own_files(spark, built, tmp_path):
+    W.write_warehouse(built, str(tmp_path / "wh"))
+    stored = W.read_warehouse(spark, str(tmp_path / "wh"))
+    assert stored.fact_deliveries.schema == FACT_DELIVERIES
+    for query in (kpis, top_run_scorers):
+        by_season = query(stored, 2016)
+        plan = by_season._jdf.queryExecution().executedPlan().toString()
+        assert any("(season#" in scan.split("]")[0] for scan in plan.split("PartitionFilters: [")[1:])
+        assert normalised(by_season.collect()) == normalised(query(built, 2016).collect())
+    W.write_warehouse(stored, str(tmp_path / "copy"))
+    copy = W.read_warehouse(spark, str(tmp_path / "copy"))
+    assert normalised(copy.fact_by_season.collect()) == normalised(stored.fact_by_season.collect())
+
+
 def test_csv_round_trip_loses_nothing(spark, built):
     for w in (awkward(spark), built):
         out = W.csv_round_trip(w, tempfile.mkdtemp(prefix="crease-csv-")).collect()
@@ -134,6 +149,18 @@ def test_refresh_pipeline_audits_before_writing(spark, data_root, tmp_path):
     assert os.path.isdir(os.path.join(location, "fact_deliveries"))
 
 
+def test_failed_audit_leaves_the_old_warehouse(spark, data_root, tmp_path):
+    feeds = load_feeds(spark, os.path.join(data_root, "sf0.001"))
+    location = str(tmp_path / "wh")
+    W.write_warehouse(awkward(spark), location)
+    before = {t: normalised(df.collect()) for t, df in W.read_warehouse(spark, location).tables().items()}
+    # A match line without an id, made up for the test, breaks the primary key.
+    nameless = feeds.match_feed.withColumn("id", F.when(F.col("line_no") % 7 > 0, F.col("id")))
+    with pytest.raises(P.AuditFailed, match="dim_match.match_id"):
+        P.refresh_warehouse(type(feeds)(nameless, feeds.ball_feed, feeds.team_renames), location)
+    assert {t: normalised(df.collect()) for t, df in W.read_warehouse(spark, location).tables().items()} == before
+
+
 def test_missing_input_fails_at_once(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         load_feeds(spark, str(tmp_path / "nowhere"))
