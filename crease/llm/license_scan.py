@@ -70,7 +70,10 @@ SENTENCES = {
     "cc-by-nc-notice": "licensed under cc by nc 4.0",
     "cc-by-nd-notice": "licensed under cc by nd 4.0",
     "cc-by-long": "this work is licensed under a creative commons attribution 4.0 international license",
+    "cc-by-sa-long": "this work is licensed under a creative commons attribution sharealike 4.0 international license",
     "cc0-notice": "licensed under cc0 1.0",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "spdx": "spdx license identifier",
     "reserved": "all rights reserved",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2.0",
 }
@@ -101,17 +104,53 @@ RULES = (
     ("CC-BY-4.0", "permissive", ("cc-by-notice",)),
     ("CC-BY-4.0", "permissive", ("cc-by-long",)),
     ("CC-BY-SA-4.0", "copyleft", ("cc-by-sa-notice",)),
+    ("CC-BY-SA-4.0", "copyleft", ("cc-by-sa-long",)),
+    ("Unlicense", "public-domain", ("unlicense",)),
     ("CC-BY-NC-4.0", "non-commercial", ("cc-by-nc-notice",)),
     ("CC-BY-ND-4.0", "no-derivatives", ("cc-by-nd-notice",)),
     ("CC0-1.0", "public-domain", ("cc0-notice",)),
     ("All-Rights-Reserved", "reserved", ("reserved",)),
 )
 
+# Short names that follow an SPDX tag, or "licensed under the", normalised like sentences.
+SHORT_NAMES = {
+    "MIT": ("mit",),
+    "ISC": ("isc",),
+    "Apache-2.0": ("apache 2.0",),
+    "BSD-2-Clause": ("bsd 2 clause",),
+    "BSD-3-Clause": ("bsd 3 clause",),
+    "GPL-2.0": ("gpl 2.0", "gpl 2.0 only", "gpl 2.0 or later", "gpl v2", "gnu gpl v2"),
+    "GPL-3.0": ("gpl 3.0", "gpl 3.0 only", "gpl 3.0 or later", "gpl v3", "gnu gpl v3"),
+    "LGPL-2.1": ("lgpl 2.1", "lgpl 2.1 only", "lgpl 2.1 or later"),
+    "LGPL-3.0": ("lgpl 3.0", "lgpl 3.0 only", "lgpl 3.0 or later"),
+    "AGPL-3.0": ("agpl 3.0", "agpl 3.0 only", "agpl 3.0 or later"),
+    "MPL-2.0": ("mpl 2.0",),
+    "CC-BY-4.0": ("cc by 4.0",),
+    "CC-BY-SA-4.0": ("cc by sa 4.0",),
+    "CC0-1.0": ("cc0 1.0",),
+    "Unlicense": ("unlicense",),
+}
+_TERMS = {licence: terms for licence, terms, _ in RULES}
+for _licence, _names in SHORT_NAMES.items():
+    for _name in _names:
+        SENTENCES[f"name:{_name}"] = _name
+        RULES += ((_licence, _TERMS[_licence], ("spdx", f"name:{_name}")),)
+        for _notice in (f"licensed under the {_name}", f"licensed under the {_name} license"):
+            if _notice not in SENTENCES.values():
+                SENTENCES[f"notice:{_notice}"] = _notice
+                RULES += ((_licence, _TERMS[_licence], (f"notice:{_notice}",)),)
+
 _ID_OF = {sentence: name for name, sentence in SENTENCES.items()}
 # The GNU headers name their version after a semicolon or a comma; both are read as one sentence.
 _END = re.compile(r"(?!;[\s*#/]+either version)[.!?:;](?=\s|$)|\n\s*\n")
 _TOKEN = re.compile(r"[a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)*")
-_LONGEST = max(map(len, _ID_OF))
+_SUBJECT = re.compile(r"^this (?:project|software|work|code|program|library|package|repository|file) is ")
+
+
+def _known(sentence: str) -> str | None:
+    """The identifier of a sentence, whatever its indentation, comment marks and subject."""
+    normal = " ".join(_TOKEN.findall(sentence))
+    return _ID_OF.get(normal) or _ID_OF.get(_SUBJECT.sub("", normal))
 
 
 def sentence_ids(text: str) -> list[str]:
@@ -123,11 +162,10 @@ def sentence_ids(text: str) -> list[str]:
     found = []
     for sentence in _END.split(text.lower()):
         lines = sentence.split("\n")
-        whole = _ID_OF.get(" ".join(_TOKEN.findall(sentence))) if len(sentence) < 3 * _LONGEST else None
-        if whole:
+        if whole := _known(sentence):
             found.append(whole)
         elif len(lines) > 1:
-            found.extend(hit for line in lines if (hit := _ID_OF.get(" ".join(_TOKEN.findall(line)))))
+            found.extend(hit for line in lines if (hit := _known(line)))
     return found
 
 

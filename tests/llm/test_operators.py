@@ -249,6 +249,24 @@ def test_licences_follow_their_sentence_order(spark, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("This project is licensed under the MIT License.", "MIT"),
+    ("// SPDX-License-Identifier: MIT\n#include <x>", "MIT"),
+    ("# SPDX-License-Identifier: GPL-3.0-or-later\n\ncode", "GPL-3.0"),
+    ("Licensed under the GNU GPL v3.", "GPL-3.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+])
+def test_common_notices_are_licences(text, licence):
+    assert [name for name, _ in license_scan.match_rules(license_scan.sentence_ids(text))] == [licence]
+
+
+def test_indentation_does_not_hide_a_licence():
+    grant = license_scan.SENTENCES["mit-grant"].replace(" ", "\n" + " " * 60 + "*    ")
+    ids = license_scan.sentence_ids(f"{grant}:\n\n{license_scan.SENTENCES['mit-condition']}.")
+    assert license_scan.match_rules(ids) == [("MIT", "permissive")]
+
+
 def test_reservations_and_gnu_headers_are_licences():
     def licences(text):
         return license_scan.match_rules(license_scan.sentence_ids(text))
