@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.session import ensure_checkpoint_dir
 
 BROADCAST_KEYS = 1_000_000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1000
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -40,6 +42,15 @@ def fresh_name(df: DataFrame, stem: str) -> str:
     return name
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Let Python tasks take texts in batches of ``TEXTS_PER_BATCH`` at most, unless the session has a smaller limit.
+
+    A batch is held in memory several times over, in the JVM and in Python.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_ROWS)) <= TEXTS_PER_BATCH:
+        spark.conf.set(_BATCH_ROWS, TEXTS_PER_BATCH)
+
+
 def without_keys(docs: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """``docs`` without the rows whose key is in ``keys``; rows with a NULL key stay.
 

@@ -13,7 +13,8 @@ be likelier if all sequences were equally common, the score is 0.
 Rows: a NULL text, or one without a letter, is ``und`` with score 0; so is every
 text when the training rows have no language at all.  Ties in the votes go to
 the larger sum of margins.  Repeated rows get the same answer.  The label
-column is never read when predicting.
+column is never read when predicting.  A label column with more than
+``MAX_LANGUAGES`` values is refused.
 """
 
 from __future__ import annotations
@@ -214,21 +215,23 @@ def _train(x: np.ndarray, y: np.ndarray) -> LanguageModel:
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang_pred",
              score: str = "score") -> DataFrame:
-    """Add the predicted language and its score; the model (a few weight rows) goes to every task."""
-    has_letter = fresh_name(docs, "has_letter")
-    docs = docs.drop(language, score)
+    """Add the predicted language and its score; columns of these names are replaced.
+
+    Only the texts go to Python, where the model (a few weight rows) is shared by all tasks.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = T.StructType([*docs.schema, T.StructField(language, T.StringType()), T.StructField(score, T.DoubleType())])
-    names_out = [*docs.columns, language, score]
-    place = docs.columns.index(text)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = shared.value.predict(batch.column(place))
-            letters = np.array(batch.column(batch.num_columns - 1).to_pylist(), bool)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.where(letters, names, UNDETERMINED), pa.string()),
-                 pa.array(np.where(letters, scores, 0.0), pa.float64())], names=names_out)
-
-    flagged = docs.withColumn(has_letter, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
-    return flagged.mapInArrow(predict, schema)
+    @F.arrow_udf(T.StructType([T.StructField("language", T.StringType()), T.StructField("score", T.DoubleType())]))
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in texts:
+            names, scores = shared.value.predict(column)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                             names=["language", "score"])
+
+    found = fresh_name(docs, "found")
+    has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    judged = docs.drop(language, score).withColumn(
+        found, F.struct(predict(F.col(text)).alias("of"), has_letter.alias("any")))
+    return judged.withColumns({
+        language: F.when(F.col(f"{found}.any"), F.col(f"{found}.of.language")).otherwise(UNDETERMINED),
+        score: F.when(F.col(f"{found}.any"), F.col(f"{found}.of.score")).otherwise(0.0)}).drop(found)
