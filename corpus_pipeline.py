@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm import decontamination, language_id, line_dedup, pieces, shingle_join
+from crease.llm.columns import fresh_name, send_small_batches
 from crease.llm.jobs import PIECE_MODEL
 from crease.session import scratch_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fit none of the labelled languages; without any label, only those without a letter."""
+    send_small_batches(spark)
     model = language_id.fit(docs)
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language_id.identify(docs, model, language="_language", score="_score")
-    return judged.where(F.col("_score") > 0).select(*docs.columns)
+    language, score = fresh_name(docs, "language"), fresh_name(docs, "score")
+    return language_id.identify(docs, model, language=language, score=score).where(F.col(score) > 0).drop(language, score)
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
