@@ -296,10 +296,6 @@ def longest_win_streak(spark: SparkSession, folder: str) -> DataFrame:
     return S.longest_win_streak(_warehouse(spark, folder))
 
 
-def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return S.team_elo_ratings(_warehouse(spark, folder))
-
-
 def approx_distinct_batters_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_distinct_batters_by_season(_warehouse(spark, folder))
 

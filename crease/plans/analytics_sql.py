@@ -32,24 +32,6 @@ JOIN dim_match m ON f.match_id = m.match_id
 GROUP BY m.season, p.player_name
 """)
 
-_TEAM_SEASON_RECORD = f"""
-SELECT p.season, t.team_name, p.games, CAST(coalesce(w.wins, 0) AS BIGINT) AS wins,
-       {_round('100 * coalesce(w.wins, 0)', 'p.games', 10)} AS win_pct
-FROM (
-  SELECT season, team_id, count(*) AS games FROM (
-    SELECT season, team1_id AS team_id FROM dim_match
-    UNION ALL SELECT season, team2_id FROM dim_match
-  ) WHERE team_id IS NOT NULL GROUP BY season, team_id
-) p
-JOIN dim_team t ON p.team_id = t.team_id
-LEFT JOIN (
-  SELECT season, winner_id AS team_id, count(*) AS wins FROM dim_match
-  WHERE winner_id IS NOT NULL GROUP BY season, winner_id
-) w ON w.team_id = p.team_id AND w.season IS NOT DISTINCT FROM p.season
-"""
-
-TEAM_SEASON_RECORD_SQL = with_star(_TEAM_SEASON_RECORD)
-
 MATCH_RUN_TOTALS_SQL = with_star("""
 SELECT match_id, count(*) AS deliveries,
        CAST(sum(total_runs) AS BIGINT) AS runs,

@@ -1,28 +1,18 @@
-"""Order-dependent team records: longest win streaks and Elo ratings.
+"""Longest win streaks.
 
-Both replay each team's games in (date, match_id) order.  A team plays a
-fixed share of all matches, so "all games of one team" is a hot group that
-must never land in a single task.
-
-* The longest streak is a fold with an associative summary, so it is
-  computed per (team, match day) in parallel and the day summaries are then
-  combined per team with running windows over at most one row per day.
-* Elo is a genuinely sequential recurrence over all teams at once.  The
-  decided matches are range-partitioned by (date, match_id) and the ranges
-  are replayed one after another; each task reads only its own range and
-  only the ratings (one number per team) travel between tasks.
+Games count in (date, match_id) order.  A team plays a fixed share of all
+matches, so "all games of one team" is a hot group that must never land in a
+single task.  The longest streak is a fold with an associative summary, so it is
+computed per (team, match day) in parallel, and the day summaries are then
+combined per team with running windows over at most one row per day.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crease.plans.star import Warehouse
-from crease.session import ensure_checkpoint_dir
 
 
 def _team_games(dim_match: DataFrame) -> DataFrame:
@@ -73,62 +63,3 @@ def longest_win_streak(w: Warehouse) -> DataFrame:
     per_team = chunks.groupBy("team_id").agg(F.sum("n").cast("long").alias("games"),
                                              F.max("best").cast("long").alias("longest_streak"))
     return per_team.join(w.dim_team, "team_id").select("team_name", "games", "longest_streak")
-
-
-# --------------------------------------------------------------------- Elo
-
-# Decided matches per replayed range; each range is one task of the replay.
-ELO_ROWS_PER_RANGE = 2_000_000
-
-
-def _replay(rows, ratings: dict, counts: dict, k: float, base: float):
-    """Apply the Elo rule to ``rows`` (already in order); update the dicts in place."""
-    for row in rows:
-        a_id, b_id, s = row["team1_id"], row["team2_id"], row["s"]
-        a = ratings.get(a_id, base)
-        b = ratings.get(b_id, base)
-        expected = 1.0 / (1.0 + math.pow(10.0, (b - a) / 400.0))
-        delta = k * (s - expected)
-        ratings[a_id] = a + delta
-        ratings[b_id] = b - delta
-        counts[a_id] = counts.get(a_id, 0) + 1
-        counts[b_id] = counts.get(b_id, 0) + 1
-    return ratings, counts
-
-
-def team_elo_ratings(w: Warehouse, k: float = 20.0, base: float = 1500.0,
-                     rows_per_range: int = ELO_ROWS_PER_RANGE) -> DataFrame:
-    """Elo rating of every team after replaying all decided matches in date order.
-
-    A match counts when it has a date, two different known sides and one of
-    them as winner.  ``rated`` is the number of such matches per team.
-    """
-    m = (w.dim_match.where(F.col("date").isNotNull() & F.col("team1_id").isNotNull()
-                           & F.col("team2_id").isNotNull()
-                           & (F.col("team1_id") != F.col("team2_id"))
-                           & ((F.col("winner_id") == F.col("team1_id"))
-                              | (F.col("winner_id") == F.col("team2_id"))))
-         .select("date", "match_id", "team1_id", "team2_id",
-                 F.when(F.col("winner_id") == F.col("team1_id"), 1.0).otherwise(0.0).alias("s")))
-    spark = m.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = m.count()
-    ranges = max(1, -(-n // rows_per_range))
-    # Sorted ranges, materialised so that every replay step reads the same split.
-    ordered = m.repartitionByRange(ranges, "date", "match_id") \
-               .sortWithinPartitions("date", "match_id").checkpoint(eager=True)
-    rdd = ordered.rdd
-    ratings: dict = {}
-    counts: dict = {}
-    for index in range(rdd.getNumPartitions()):
-        start_ratings, start_counts = dict(ratings), dict(counts)
-
-        def step(rows, r=start_ratings, c=start_counts):
-            yield _replay(rows, dict(r), dict(c), k, base)
-
-        ratings, counts = spark.sparkContext.runJob(rdd, step, [index])[0]
-    schema = T.StructType([T.StructField("team_id", T.IntegerType()),
-                           T.StructField("rating", T.DoubleType()),
-                           T.StructField("rated", T.LongType())])
-    table = spark.createDataFrame([(t, float(ratings[t]), int(counts[t])) for t in counts], schema)
-    return table.join(w.dim_team, "team_id").select("team_name", "rating", "rated")

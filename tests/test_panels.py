@@ -94,6 +94,17 @@ def test_one_season_equals_its_part_of_the_dashboard(stored):
     assert list(A.kpis(w, season).first()) == [x[1] for x in expected["kpis"]]
 
 
+def test_team_season_record_equals_plain_python(stored):
+    w, rows = stored
+    matches = rows["dim_match"]
+    games = Counter((m["season"], m[side]) for m in matches for side in ("team1_id", "team2_id"))
+    wins = Counter((m["season"], m["winner_id"]) for m in matches)
+    names = {t["team_id"]: t["team_name"] for t in rows["dim_team"]}
+    expected = [(season, names[team], n, wins[season, team], ratio(100 * wins[season, team], n, 1))
+                for (season, team), n in games.items() if team in names]
+    assert sorted(map(tuple, A.team_season_record(w).collect()), key=str) == sorted(expected, key=str)
+
+
 def test_all_checks_of_a_stored_warehouse(stored):
     w, rows = stored
     got = {r.check_name: (r.value, r.passed) for r in Q.validate_warehouse(w).collect()}

@@ -1,4 +1,4 @@
-"""Win streaks and Elo ratings against straightforward sequential replays."""
+"""Win streaks against a straightforward sequential replay."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from crease.plans.sequences import longest_win_streak, team_elo_ratings
+from crease.plans.sequences import longest_win_streak
 from crease.plans.star import Warehouse
 from crease.schemas import DIM_MATCH, DIM_PLAYER, DIM_TEAM, DIM_VENUE, FACT_DELIVERIES
 
@@ -60,25 +60,3 @@ def test_longest_win_streak(warehouse, season):
         expected[f"Team {team}"] = (len(results), best)
     got = {r["team_name"]: (r["games"], r["longest_streak"]) for r in longest_win_streak(warehouse).collect()}
     assert got == expected
-
-
-@pytest.mark.parametrize("rows_per_range", [1_000_000, 37])
-def test_elo_replay(warehouse, season, rows_per_range):
-    ratings: dict[int, float] = {}
-    rated: dict[int, int] = {}
-    for m in ordered(season):
-        a_id, b_id, winner = m[4], m[5], m[7]
-        if a_id is None or b_id is None or a_id == b_id or winner not in (a_id, b_id):
-            continue
-        a, b = ratings.get(a_id, 1500.0), ratings.get(b_id, 1500.0)
-        expected = 1 / (1 + 10 ** ((b - a) / 400))
-        s = 1.0 if winner == a_id else 0.0
-        ratings[a_id], ratings[b_id] = a + 20 * (s - expected), b - 20 * (s - expected)
-        rated[a_id] = rated.get(a_id, 0) + 1
-        rated[b_id] = rated.get(b_id, 0) + 1
-    got = {r["team_name"]: (r["rating"], r["rated"])
-           for r in team_elo_ratings(warehouse, rows_per_range=rows_per_range).collect()}
-    assert set(got) == {f"Team {t}" for t in ratings}
-    for team, rating in ratings.items():
-        assert got[f"Team {team}"][0] == pytest.approx(rating, abs=1e-9)
-        assert got[f"Team {team}"][1] == rated[team]
