@@ -5,9 +5,14 @@ overlap.  Candidates must therefore share such a prefix shingle under every one
 of several orders; all orders put rare shingles first and differ in how they
 break ties.  Only candidates that pass all orders are compared in full.
 
+Each set also has a parity sketch: every shingle flips one of ``SKETCH_BITS``
+bits, so two sets differ in at least as many shingles as their sketches differ in
+bits.  Pairs that differ in too many are dropped before anything is read again.
+
 Texts with the same set form one class, which is compared once.  Inside large
 groups of near copies most pairs would only confirm what is known, so classes
-are first compared with one partner per shared shingle; after that only pairs
+are first compared with one partner per shared shingle, the one with the fewest
+rare shingles, as an original has among its edited copies; after that only pairs
 from different components remain to be compared, all of them.
 
 Rows: NULL and blank texts have no shingles and are linked with nothing.  A
@@ -36,6 +41,8 @@ from crease.session import ensure_checkpoint_dir, remove_own_folder, scratch_dir
 COUNTERS = 1 << 21
 COUNTER_BLOCK = 1 << 13
 MAX_FILTER_BYTES = 32 << 20
+SKETCH_BITS = 2048
+_SKETCH_SEED = np.uint64(0x082EFA98EC4E6C89)
 _SEEDS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344), np.uint64(0xA4093822299F31D0))
 _ORDERS = [f"prefix{i}" for i in range(len(_SEEDS))]
 # The first order finds candidates among all texts.  The others only test given pairs, for
@@ -110,17 +117,34 @@ def _prefixes(shingles: np.ndarray, bounds: np.ndarray, level: np.ndarray, seed:
     return ordered[inside], np.concatenate(([0], np.cumsum(length)))
 
 
+def _sketches(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For every set, one bit per slot: whether an odd number of its shingles falls there."""
+    words = SKETCH_BITS // 64
+    slot = mix(shingles ^ _SKETCH_SEED) & np.uint64(SKETCH_BITS - 1)
+    bits = np.zeros((len(bounds) - 1) * words, np.uint64)
+    place = np.repeat(np.arange(len(bounds) - 1) * words, np.diff(bounds)) + (slot >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(bits, place, np.uint64(1) << (slot & np.uint64(63)))
+    return _lists(bits, np.arange(len(bounds)) * words)
+
+
+def _may_be_similar(percent: int) -> str:
+    """Whether sets of ``n`` and ``m`` shingles with the sketches ``bits`` and ``other_bits`` can be similar enough."""
+    differing = " + ".join(f"bit_count(bits[{i}] ^ other_bits[{i}])" for i in range(SKETCH_BITS // 64))
+    return f"{100 + percent} * ({differing}) <= {100 - percent} * (n + m)"
+
+
 def _shared_postings(signed: DataFrame) -> DataFrame:
     """The prefix shingles under the first order that several classes hold: one row per class and shingle.
 
-    ``at`` is the shingle's place in the prefix and ``partner`` one of its classes.
+    ``at`` is the shingle's place in the prefix and ``partner`` the class where it comes first.
     Most shingles belong to a single class; a Bloom filter of the shared ones drops
     them where they are read, so they are shuffled once and without their class's data.
     """
     spark = signed.sparkSession
-    shared = (signed.select("class", F.explode(_ORDERS[0]).alias("shingle")).groupBy("shingle")
-              .agg(F.min("class").alias("partner"), F.max("class").alias("high"))
-              .where("partner < high").select("shingle", "partner").checkpoint())
+    shared = (signed.select("class", F.posexplode(_ORDERS[0]).alias("at", "shingle")).groupBy("shingle")
+              .agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                   F.min_by("class", F.expr("shiftleft(CAST(at AS long), 32) + (class & 4294967295)")).alias("partner"))
+              .where("low < high").select("shingle", "partner").checkpoint())
     wanted = spark.sparkContext.broadcast(bloom.build(shared.select("shingle"), MAX_FILTER_BYTES))
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,6 +219,7 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                          F.col(text).cast("binary").alias("text"))
     fields = [T.StructField("key", docs.schema[key].dataType), T.StructField("row_hash", T.LongType()),
               T.StructField("n", T.LongType()), T.StructField("class", T.LongType()),
+              T.StructField("bits", T.ArrayType(T.LongType())),
               *(T.StructField(name, T.ArrayType(T.LongType() if kind is np.int64 else T.IntegerType()))
                 for name, kind in zip(_ORDERS, _KINDS))]
 
@@ -210,7 +235,7 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                             for seed, kind in zip(_SEEDS, _KINDS)]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), rows.column(1), pa.array(size, pa.int64()), pa.array(same, mask=size == 0),
-                     *prefixes], names=[f.name for f in fields])
+                     _sketches(shingles, bounds), *prefixes], names=[f.name for f in fields])
 
     signed_at = scratch_dir(spark, "shingle-prefixes")
     source.mapInArrow(sign, T.StructType(fields)).write.parquet(signed_at)
@@ -221,26 +246,33 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     # One row stands for each class that shares a shingle.
     classes_at = scratch_dir(spark, "shingle-classes")
     (signed.join(postings.select("class").distinct(), "class", "left_semi")
-     .select("class", "n", "row_hash", *_ORDERS[1:]).dropDuplicates(["class"]).write.parquet(classes_at))
+     .select("class", "n", "row_hash", "bits", *_ORDERS[1:]).dropDuplicates(["class"]).write.parquet(classes_at))
     classes = spark.read.parquet(classes_at)
     texts = source.select("row_hash", "text")
 
-    one_each = (postings.where("class <> partner").select(F.col("class").alias("a"), F.col("partner").alias("b"), "n")
-                .distinct().join(classes.select("class", "n").toDF("b", "m"), "b")
-                .where(f"100 * least(n, m) >= {percent} * greatest(n, m)").select("a", "b"))
+    sketched = classes.select("class", "n", "bits")
+    one_each = (postings.where("class <> partner").select(F.least("class", "partner").alias("a"),
+                                                          F.greatest("class", "partner").alias("b")).distinct()
+                .join(sketched.toDF("a", "n", "bits"), "a").join(sketched.toDF("b", "m", "other_bits"), "b")
+                .where(_may_be_similar(percent)).select("a", "b"))
     links = _similar_pairs(_pass_all_orders(one_each, classes), classes, texts, width, percent)
     known = connected_components(links)
 
-    grouped = (postings.select("shingle", "class", "n", "at").join(known.withColumnRenamed("node", "class"), "class", "left")
-               .select("shingle", "class", "n", "at", F.coalesce("component", "class").alias("component")))
+    grouped = (postings.select("shingle", "class", "at").join(known.withColumnRenamed("node", "class"), "class", "left")
+               .select("shingle", "class", "at", F.coalesce("component", "class").alias("component")))
     open_shingles = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where("low < high").select("shingle"))
-    grouped = grouped.join(open_shingles, "shingle", "left_semi").checkpoint()
-    left, right = grouped.toDF("shingle", "a", "n", "at", "own"), grouped.toDF("shingle", "b", "m", "pos", "other")
+                     .where("low < high").select("shingle", "low"))
+    grouped = grouped.join(open_shingles, "shingle").join(sketched, "class").select(
+        "shingle", "class", "n", "at", "component", "bits", "low").checkpoint()
+    # A component is named by its smallest class, so the lowest name tends to be that of the
+    # largest one.  Its members are only met by others, never by each other.
+    left = grouped.where("component <> low").toDF("shingle", "a", "n", "at", "own", "bits", "low")
+    right = grouped.drop("low").toDF("shingle", "b", "m", "pos", "other", "other_bits")
     # At the first shingle that two sets share, whatever stands before it in either set is
     # missing from the other, which bounds what they can have in common.
     rest = (left.join(right, "shingle")
-            .where(f"a < b AND own <> other AND {100 + percent} * least(n - at, m - pos) >= {percent} * (n + m)")
+            .where(f"own <> other AND (other = low OR a < b)"
+                   f" AND {100 + percent} * least(n - at, m - pos) >= {percent} * (n + m) AND {_may_be_similar(percent)}")
             .select("a", "b").distinct())
     more = _similar_pairs(_pass_all_orders(rest, classes), classes, texts, width, percent)
     found = connected_components(links.union(more)).withColumnRenamed("node", "class")
