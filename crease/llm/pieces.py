@@ -3,7 +3,8 @@
 Encoding looks for the most probable split of every word.  All substrings of a
 word up to the longest piece are looked up in the piece table; the hits form a
 lattice, grouped by where they start, and Spark's ``aggregate`` folds it into
-the best path (Viterbi).
+the best step from every character (Viterbi).  The fold keeps scores for as many
+characters as the longest piece has, so long words take time in proportion.
 
 The words counted most often in the corpus, ``COMMON_WORDS`` of them at most,
 are solved once and sent to every task.  All other words are solved where they
@@ -23,7 +24,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -43,7 +44,24 @@ COMMON_WORDS = 1 << 18
 COUNTED_WORDS = 1 << 17
 WORDS_PER_ROW = 1 << 12
 DECODED_ROWS = 256
-_LATTICE = "array<array<array<struct<rest: int, id: int, score: double>>>>"
+# Characters whose steps the fold gathers in one array before it starts the next.
+BLOCK = 256
+_LATTICE = "array<array<array<array<struct<size: int, id: int, score: double>>>>>"
+_CODE_BITS = np.int64(21)
+
+
+@dataclass
+class Trie:
+    """All beginnings of pieces as numbered nodes.
+
+    ``keys``, in order, join a node's number and the next character; ``nodes`` are where they lead.
+    ``ids`` is -1 for a node that is no piece.
+    """
+
+    keys: np.ndarray
+    nodes: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
 
 
 @dataclass
@@ -59,9 +77,18 @@ class Pieces:
         return min(score for _, score in self.table.values()) - 10
 
     @cached_property
-    def beginnings(self) -> dict[str, tuple[int, float] | None]:
-        """The piece table with all beginnings of pieces; those that are no piece themselves hold None."""
-        return {piece[:n]: None for piece in self.table for n in range(1, len(piece))} | self.table
+    def longest(self) -> int:
+        return max(map(len, self.table))
+
+    @cached_property
+    def trie(self) -> Trie:
+        number = {"": 0}
+        for beginning in sorted({piece[:n + 1] for piece in self.table for n in range(len(piece))}, key=len):
+            number[beginning] = len(number)
+        keys = np.array([(number[b[:-1]] << int(_CODE_BITS)) + ord(b[-1]) for b in number if b])
+        order = np.argsort(keys)
+        ids, scores = zip(*(self.table.get(b, (-1, 0.0)) for b in number))
+        return Trie(keys[order], order + 1, np.array(ids, np.int32), np.array(scores))
 
     @cached_property
     def word(self) -> re.Pattern:
@@ -112,69 +139,88 @@ def load_pieces(path: str) -> Pieces:
     return Pieces({model.id_to_piece(i): (i, scores[i]) for i in normal}, [of_byte[b] for b in range(256)], spelling)
 
 
-class Lattices:
-    """The lattices of many words in flat arrays, which take a tenth of the memory of Python lists."""
-
-    def __init__(self, pieces: Pieces, words: Iterable[str]):
-        self.beginnings, self.unknown = pieces.beginnings, pieces.unknown
-        self.rest, self.id, self.score = array("i"), array("i"), array("d")
-        self.edges_before, self.starts_before = array("i", [0]), array("i", [0])
-        for word in words:
-            self._add(word)
+def lattices_of(pieces: Pieces, words: Collection[str]) -> pa.Array:
+    """One row that lists the lattices of all words: blocks of starts, the last start first, each with its edges.
 
-    def _add(self, word: str) -> None:
-        """For every start, the last one first, note the pieces there: characters after it, id and log probability.
-
-        A character without a piece is an edge with a negative id, its code point less than zero.
-        """
-        size = len(word)
-        for start in range(size - 1, -1, -1):
-            if not self.beginnings.get(word[start]):
-                self._edge(size - start - 1, -ord(word[start]) - 1, self.unknown)
-            for end in range(start + 1, size + 1):
-                piece = word[start:end]
-                if piece not in self.beginnings:
-                    break
-                if hit := self.beginnings[piece]:
-                    self._edge(size - end, *hit)
-            self.edges_before.append(len(self.rest))
-        self.starts_before.append(len(self.edges_before) - 1)
-
-    def _edge(self, rest: int, piece: int, score: float) -> None:
-        self.rest.append(rest)
-        self.id.append(piece)
-        self.score.append(score)
-
-    def to_arrow(self) -> pa.Array:
-        """One row that lists all words, each with its starts, each with its edges."""
-        out = pa.StructArray.from_arrays(
-            [pa.array(np.frombuffer(x, kind)) if len(x) else pa.array([], pa.from_numpy_dtype(kind))
-             for x, kind in ((self.rest, np.int32), (self.id, np.int32), (self.score, np.float64))],
-            names=["rest", "id", "score"])
-        for before in (self.edges_before, self.starts_before, array("i", [0, len(self.starts_before) - 1])):
-            out = pa.ListArray.from_arrays(pa.array(np.frombuffer(before, np.int32)), out)
-        return out
-
-
-def best_paths(lattices: str) -> Column:
-    """The ids along the most probable path of each lattice in an array of them; ties go to the longer first piece."""
+    An edge is a piece there: its number of characters, id and log probability.
+    A character without a piece is an edge with a negative id, its code point less than zero.
+    """
+    trie = pieces.trie
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(sizes)
+    end = np.repeat(ends, sizes)
+    at, node, alone = np.arange(len(codes)), np.zeros(len(codes), np.int64), np.ones(len(codes), bool)
+    edges = []
+    for size in range(1, pieces.longest + 1):
+        inside = at + size <= end[at]
+        at, key = at[inside], (node[inside] << _CODE_BITS) + codes[at[inside] + size - 1]
+        place = np.minimum(np.searchsorted(trie.keys, key), len(trie.keys) - 1)
+        known = trie.keys[place] == key
+        at, node = at[known], trie.nodes[place[known]]
+        whole = trie.ids[node] >= 0
+        edges.append((at[whole], np.full(whole.sum(), size, np.int32), trie.ids[node[whole]], trie.scores[node[whole]]))
+        if size == 1:
+            alone[at[whole]] = False
+    strange = np.flatnonzero(alone)
+    edges.append((strange, np.ones(len(strange), np.int32), (-codes[strange] - 1).astype(np.int32),
+                  np.full(len(strange), pieces.unknown)))
+    start, *fields = map(np.concatenate, zip(*edges))
+    start = (end + np.repeat(ends - sizes, sizes) - 1)[start] - start
+    order = np.argsort(start, kind="stable")
+
+    blocks = -(-sizes // BLOCK)
+    blocks_before = np.append(0, np.cumsum(blocks))
+    first = np.repeat(ends - sizes - BLOCK * blocks_before[:-1], blocks) + BLOCK * np.arange(blocks_before[-1])
+    out = pa.StructArray.from_arrays([pa.array(field[order]) for field in fields], names=["size", "id", "score"])
+    for before in (np.append(0, np.cumsum(np.bincount(start, minlength=len(codes)))), np.append(first, len(codes)),
+                   blocks_before, np.array([0, len(words)])):
+        out = pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), out)
+    return out
+
+
+def best_steps(lattices: str, longest: int) -> Column:
+    """For each lattice in an array of them, the piece to take from every character, the last character first.
+
+    Pieces have ``longest`` characters at most; ties go to the longer piece.
+    """
+    step = "struct<size: int, id: int>"
     return F.expr(f"""
-        transform({lattices}, word -> element_at(aggregate(word,
-          array(named_struct('score', 0D, 'ids', CAST(array() AS array<int>))),
-          (best, edges) -> concat(best, transform(
-            array(array_max(transform(edges, e -> named_struct('score', best[e.rest].score + e.score,
-                                                               'back', -e.rest, 'id', e.id)))),
-            top -> named_struct('score', top.score, 'ids', concat(array(top.id), best[-top.back].ids))))), -1).ids)""")
-
-
-def _spelled(paths: pa.ListArray, of_byte: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the paths in one array, and how many each path has; unknown characters become their bytes."""
-    ids, sizes = paths.flatten().to_numpy(), np.diff(paths.offsets.to_numpy())
+        transform({lattices}, word -> flatten(aggregate(word,
+          named_struct('recent', array(0D), 'steps', CAST(array() AS array<array<{step}>>)),
+          (done, block) -> aggregate(block,
+            named_struct('recent', done.recent, 'steps', CAST(array() AS array<{step}>)),
+            (now, edges) -> transform(
+              array(array_max(transform(edges, e -> named_struct('score', now.recent[e.size - 1] + e.score,
+                                                                 'size', e.size, 'id', e.id)))),
+              top -> named_struct('recent', slice(concat(array(top.score), now.recent), 1, {longest}),
+                                  'steps', concat(now.steps, array(named_struct('size', top.size, 'id', top.id)))))[0],
+            now -> named_struct('recent', now.recent, 'steps', concat(done.steps, array(now.steps)))),
+          done -> done.steps)))""")
+
+
+def _spelled(steps: pa.ListArray, of_byte: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids on the words' best paths in one array, and how many each has; unknown characters become their bytes."""
+    bounds = steps.offsets.to_numpy() - steps.offsets[0].as_py()
+    size, piece = (steps.flatten().field(i).to_numpy() for i in range(2))
+    # Follow all words from their first character at once.
+    word = np.flatnonzero(np.diff(bounds))
+    at = bounds[word + 1] - 1
+    words, places = [word], [at]
+    while len(word):
+        at = at - size[at]
+        left = at >= bounds[word]
+        word, at = word[left], at[left]
+        words.append(word)
+        places.append(at)
+    words = np.concatenate(words)
+    order = np.argsort(words, kind="stable")
+    words, ids = words[order], piece[np.concatenate(places)[order]]
     if (ids < 0).any():
-        full = [[b for i in path for b in ([i] if i >= 0 else [of_byte[x] for x in chr(-i - 1).encode()])]
-                for path in paths.to_pylist()]
-        ids, sizes = np.fromiter((i for p in full for i in p), np.int32), np.array(list(map(len, full)))
-    return ids, sizes
+        spelled = [[i] if i >= 0 else [of_byte[x] for x in chr(-i - 1).encode()] for i in ids.tolist()]
+        words = np.repeat(words, list(map(len, spelled)))
+        ids = np.fromiter((i for some in spelled for i in some), np.int32)
+    return ids, np.bincount(words, minlength=len(steps))
 
 
 @dataclass
@@ -215,16 +261,16 @@ def solve_common_words(texts: DataFrame, pieces: Pieces, limit: int = COMMON_WOR
             for at in range(0, len(batch), WORDS_PER_ROW):
                 words = batch.column(0).slice(at, WORDS_PER_ROW)
                 listed = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
-                yield pa.RecordBatch.from_arrays([listed, Lattices(shared.value, words.to_pylist()).to_arrow()],
+                yield pa.RecordBatch.from_arrays([listed, lattices_of(shared.value, words.to_pylist())],
                                                  names=["words", "lattices"])
 
     common = (texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "word").limit(limit).select("word").checkpoint())
     solved = (common.repartition(spark.sparkContext.defaultParallelism)
               .mapInArrow(look_up, f"words array<string>, lattices {_LATTICE}")
-              .select("words", best_paths("lattices").alias("paths")).toArrow())
+              .select("words", best_steps("lattices", pieces.longest).alias("steps")).toArrow())
     words = [w for row in solved["words"].to_pylist() for w in row]
-    parts = [_spelled(row.values, pieces.of_byte) for row in solved["paths"]]
+    parts = [_spelled(row.values, pieces.of_byte) for row in solved["steps"]]
     none = np.zeros(0, np.int32)
     return CommonWords({w: i for i, w in enumerate(words)}, np.concatenate([none, *(ids for ids, _ in parts)]),
                        np.concatenate([none, *(sizes for _, sizes in parts)]))
@@ -252,7 +298,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "piec
                 [*columns, pa.array([one.tobytes() for one in numbers], pa.binary())], names=row.names)
             return pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-                 Lattices(shared.value, words).to_arrow()], names=["rows", "lattices"])
+                 lattices_of(shared.value, words)], names=["rows", "lattices"])
 
         for batch in batches:
             words, numbers, first, size = {}, [], 0, 0
@@ -270,9 +316,9 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "piec
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_ids, known_sizes = common_ids.value
         for batch in batches:
-            for rows, paths in zip(batch.column(0), batch.column(1)):
+            for rows, steps in zip(batch.column(0), batch.column(1)):
                 rows = rows.values
-                ids, sizes = _spelled(paths.values, of_byte)
+                ids, sizes = _spelled(steps.values, of_byte)
                 ids, sizes = np.concatenate([known_ids, ids]), np.concatenate([known_sizes, sizes])
                 starts = np.cumsum(sizes) - sizes
                 data, bounds = binary_parts(rows.field("words"))
@@ -287,7 +333,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "piec
 
     columns = [F.col(f"`{f.name}`") for f in kept]
     return (docs.select(*columns, body).mapInArrow(look_up, stretch)
-            .select("rows", best_paths("lattices").alias("paths"))
+            .select("rows", best_steps("lattices", pieces.longest).alias("steps"))
             .mapInArrow(spell, T.StructType([*kept, T.StructField(out, T.ArrayType(T.IntegerType()))])))
 
 

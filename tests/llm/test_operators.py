@@ -172,6 +172,9 @@ def test_pieces_round_trip_and_follow_the_best_path(docs, empty, texts):
     for row in encoded.where("doc_id IN (1, 4, 10)").collect():
         assert row.piece_ids == library.encode(by_key[row.doc_id])
     assert pieces.encode(empty, own).count() == 0
+    one_word = "abcdefghijklmnopqrstuvwxyz" * 4000
+    long = pieces.encode(docs.limit(1).withColumn("text", F.lit(one_word)), own, common_words=0).first()
+    assert long.piece_ids == library.encode(one_word)
     few = pieces.encode(docs, own, common_words=3)
     assert sorted(r.piece_ids for r in few.collect()) == sorted(r.piece_ids for r in encoded.collect())
 
