@@ -42,6 +42,8 @@ COUNTERS = 1 << 21
 COUNTER_BLOCK = 1 << 13
 MAX_FILTER_BYTES = 32 << 20
 SKETCH_BITS = 2048
+# Rows that meet by shingle carry their sketch folded to this size.
+FOLDED_BITS = 512
 _SKETCH_SEED = np.uint64(0x082EFA98EC4E6C89)
 _SEEDS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344), np.uint64(0xA4093822299F31D0))
 _ORDERS = [f"prefix{i}" for i in range(len(_SEEDS))]
@@ -127,12 +129,18 @@ def _sketches(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return _lists(bits, np.arange(len(bounds)) * words)
 
 
-def _may_be_similar(percent: int) -> str:
+def _may_be_similar(percent: int, sketch_bits: int = SKETCH_BITS) -> str:
     """Whether sets of ``n`` and ``m`` shingles with the sketches ``bits`` and ``other_bits`` can be similar enough."""
-    differing = " + ".join(f"bit_count(bits[{i}] ^ other_bits[{i}])" for i in range(SKETCH_BITS // 64))
+    differing = " + ".join(f"bit_count(bits[{i}] ^ other_bits[{i}])" for i in range(sketch_bits // 64))
     return f"{100 + percent} * ({differing}) <= {100 - percent} * (n + m)"
 
 
+def _folded() -> str:
+    """The sketch ``bits`` with its parts laid over each other; a shingle still flips one bit."""
+    parts = " ^ ".join(f"bits[i + {first}]" for first in range(0, SKETCH_BITS // 64, FOLDED_BITS // 64))
+    return f"transform(sequence(0, {FOLDED_BITS // 64 - 1}), i -> {parts})"
+
+
 def _shared_postings(signed: DataFrame) -> DataFrame:
     """The prefix shingles under the first order that several classes hold: one row per class and shingle.
 
@@ -164,8 +172,14 @@ def _shared_postings(signed: DataFrame) -> DataFrame:
             .join(shared, "shingle").distinct().checkpoint())
 
 
-def _pass_all_orders(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Of the candidate pairs ``a``, ``b`` under the first order, those that also share a shingle under the others."""
+def _pass_all_orders(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Of the candidate pairs ``a``, ``b`` under the first order, those that also share a shingle under the others.
+
+    Pairs whose sketches differ too much are dropped first.
+    """
+    sketched = classes.select("class", "n", "bits")
+    pairs = (pairs.join(sketched.toDF("a", "n", "bits"), "a").join(sketched.toDF("b", "m", "other_bits"), "b")
+             .where(_may_be_similar(percent)).select("a", "b"))
     for order in _ORDERS[1:]:
         of = classes.select("class", order)
         pairs = (pairs.join(of.toDF("a", "left"), "a").join(of.toDF("b", "right"), "b")
@@ -250,19 +264,17 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     classes = spark.read.parquet(classes_at)
     texts = source.select("row_hash", "text")
 
-    sketched = classes.select("class", "n", "bits")
-    one_each = (postings.where("class <> partner").select(F.least("class", "partner").alias("a"),
-                                                          F.greatest("class", "partner").alias("b")).distinct()
-                .join(sketched.toDF("a", "n", "bits"), "a").join(sketched.toDF("b", "m", "other_bits"), "b")
-                .where(_may_be_similar(percent)).select("a", "b"))
-    links = _similar_pairs(_pass_all_orders(one_each, classes), classes, texts, width, percent)
+    one_each = postings.where("class <> partner").select(
+        F.least("class", "partner").alias("a"), F.greatest("class", "partner").alias("b")).distinct()
+    links = _similar_pairs(_pass_all_orders(one_each, classes, percent), classes, texts, width, percent)
     known = connected_components(links)
 
     grouped = (postings.select("shingle", "class", "at").join(known.withColumnRenamed("node", "class"), "class", "left")
                .select("shingle", "class", "at", F.coalesce("component", "class").alias("component")))
     open_shingles = (grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                      .where("low < high").select("shingle", "low"))
-    grouped = grouped.join(open_shingles, "shingle").join(sketched, "class").select(
+    grouped = grouped.join(open_shingles, "shingle").join(
+        classes.select("class", "n", F.expr(_folded()).alias("bits")), "class").select(
         "shingle", "class", "n", "at", "component", "bits", "low").checkpoint()
     # A component is named by its smallest class, so the lowest name tends to be that of the
     # largest one.  Its members are only met by others, never by each other.
@@ -272,9 +284,10 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     # missing from the other, which bounds what they can have in common.
     rest = (left.join(right, "shingle")
             .where(f"own <> other AND (other = low OR a < b)"
-                   f" AND {100 + percent} * least(n - at, m - pos) >= {percent} * (n + m) AND {_may_be_similar(percent)}")
+                   f" AND {100 + percent} * least(n - at, m - pos) >= {percent} * (n + m)"
+                   f" AND {_may_be_similar(percent, FOLDED_BITS)}")
             .select("a", "b").distinct())
-    more = _similar_pairs(_pass_all_orders(rest, classes), classes, texts, width, percent)
+    more = _similar_pairs(_pass_all_orders(rest, classes, percent), classes, texts, width, percent)
     found = connected_components(links.union(more)).withColumnRenamed("node", "class")
     remove_own_folder(spark, classes_at)
 
