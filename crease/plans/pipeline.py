@@ -4,13 +4,14 @@ One Spark application runs the whole chain that a scheduler would otherwise
 split into tasks: read the feeds (failing at once when one is missing),
 build the five tables into a staging folder, audit keys, names and
 references on that staged copy *before* writing, so that a bad build leaves
-the previous warehouse untouched, replace the tables parents first, and run
-every quality check over the written tables.
+the previous warehouse untouched, replace all tables at once, and run every
+quality check over the written tables.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ from crease.sources.feeds import read_team_renames
 from crease.sources.warehouse import read_warehouse, write_warehouse
 
 
+log = logging.getLogger(__name__)
+
+
 class AuditFailed(Q.QualityCheckFailed):
     """A key, name or reference audit failed; nothing was written."""
 
@@ -54,7 +58,8 @@ def refresh_warehouse(feeds: Feeds, location: str,
         problems = Q.audit_violations(staged)
         if problems:
             raise AuditFailed("audit failed, warehouse left unchanged: " + "; ".join(problems))
-        write_warehouse(staged, location)
+        for table, rows in write_warehouse(staged, location).items():
+            log.info("%s: %d rows written", table, rows)
     finally:
         remove_own_folder(spark, staging)
     stored = read_warehouse(spark, location)

@@ -17,6 +17,7 @@ from crease.schemas import (DIM_MATCH, DIM_PLAYER, DIM_TEAM, DIM_VENUE, FACT_DEL
                             NAME_COLUMNS, PRIMARY_KEYS, WAREHOUSE)
 from crease.sources import warehouse as W
 from crease.sources.jdbc import JdbcTarget, empty_table_statements, jdbc_append, rebuild_database
+from crease.sources.versions import superseded
 from tests.helpers import normalised
 
 
@@ -66,6 +67,24 @@ def test_one_season_reads_only_its_own_files(spark, built, tmp_path):
     assert normalised(copy.fact_by_season.collect()) == normalised(stored.fact_by_season.collect())
 
 
+def test_a_write_that_stops_leaves_readers_the_old_tables(spark, built, tmp_path):
+    location = str(tmp_path / "wh")
+    old = awkward(spark)
+    assert W.write_warehouse(old, location) == {
+        "dim_team": 7, "dim_venue": 2, "dim_player": 7, "dim_match": 2, "fact_deliveries": 2}
+    before = {t: normalised(df.collect()) for t, df in W.read_warehouse(spark, location).tables().items()}
+    # Made up for the test: the third table cannot be written.
+    broken = Warehouse(**built.tables() | {"dim_player": built.dim_player.withColumn(
+        "player_name", F.raise_error(F.lit("stopped")).cast("string"))})
+    with pytest.raises(Exception, match="stopped"):
+        W.write_warehouse(broken, location)
+    assert {t: normalised(df.collect()) for t, df in W.read_warehouse(spark, location).tables().items()} == before
+    unfinished, = superseded(spark, location)
+    assert W.write_warehouse(built, location)["dim_match"] == built.dim_match.count()
+    assert W.read_warehouse(spark, location).dim_match.count() == built.dim_match.count()
+    assert unfinished in superseded(spark, location) and len(superseded(spark, location)) == 2
+
+
 def test_csv_round_trip_loses_nothing(spark, built):
     for w in (awkward(spark), built):
         out = W.csv_round_trip(w, tempfile.mkdtemp(prefix="crease-csv-")).collect()
@@ -146,7 +165,7 @@ def test_refresh_pipeline_audits_before_writing(spark, data_root, tmp_path):
         P.refresh_warehouse(feeds, location)
     report = {r["check_name"]: r["passed"] for r in failure.value.report.collect()}
     assert len(report) == 9 and not all(report.values())
-    assert os.path.isdir(os.path.join(location, "fact_deliveries"))
+    assert W.read_warehouse(spark, location).fact_deliveries.count() > 0
 
 
 def test_failed_audit_leaves_the_old_warehouse(spark, data_root, tmp_path):
