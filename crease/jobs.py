@@ -19,7 +19,9 @@ from crease.plans import analytics as A
 from crease.plans import diagnostics as D
 from crease.plans import model as M
 from crease.plans import pipeline as P
+from crease.plans import players as L
 from crease.plans import quality as Q
+from crease.plans import repair as R
 from crease.plans import sequences as S
 from crease.plans.star import Star, Warehouse, load_feeds, table_row_counts
 from crease.schemas import BALL_FEED, MATCH_FEED
@@ -333,3 +335,16 @@ def batter_bowler_matchups(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_progress(spark: SparkSession, folder: str) -> DataFrame:
     return A.match_progress(_stored(spark, folder))
+
+
+def batter_form(spark: SparkSession, folder: str) -> DataFrame:
+    return L.batter_form(_stored(spark, folder))
+
+
+def opponent_adjusted_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return L.opponent_adjusted_rates(_stored(spark, folder))
+
+
+def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a repaired copy of the stored warehouse to a new location; its deliveries."""
+    return R.repair_warehouse(_stored(spark, folder), scratch_dir(spark, "repaired")).warehouse.fact_deliveries
