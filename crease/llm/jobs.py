@@ -20,7 +20,7 @@ from crease.llm import (
     shingle_join,
     warc,
 )
-from crease.llm.columns import in_fold
+from crease.llm.columns import in_fold, send_small_batches
 from crease.session import ensure_checkpoint_dir
 
 # The vocabulary used, a file in the folder that the environment variable TOKENIZER_DIR names.
@@ -102,6 +102,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as vocabulary pieces, with the checksum of what they decode to."""
+    send_small_batches(spark)
     vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
     return (pieces.decode(encoded, vocabulary, keep_ids=True)

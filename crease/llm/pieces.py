@@ -1,10 +1,11 @@
 """Encode texts as the pieces of a SentencePiece vocabulary, and decode them.
 
 Encoding looks for the most probable split of every word.  All substrings of a
-word up to the longest piece are looked up in the piece table; the hits form a
-lattice, grouped by where they start, and Spark's ``aggregate`` folds it into
-the best step from every character (Viterbi).  The fold keeps scores for as many
-characters as the longest piece has, so long words take time in proportion.
+word up to the longest piece are looked up in the piece table, and the hits are
+followed from the last character to the first, always keeping the best way to
+the end (Viterbi).  All words of a stretch of text take each step together, so
+a step costs little however short they are, and long words take time in
+proportion.
 
 The words counted most often in the corpus, ``COMMON_WORDS`` of them at most,
 are solved once and sent to every task.  All other words are solved where they
@@ -30,11 +31,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.llm.word_hashes import binary_parts
 from crease.session import ensure_checkpoint_dir
 
 MARK = "▁"
@@ -42,11 +42,7 @@ STRETCH_BYTES = 1 << 20
 COMMON_WORDS = 1 << 18
 # Distinct words that a task counts before it hands the counts on.
 COUNTED_WORDS = 1 << 17
-WORDS_PER_ROW = 1 << 12
 DECODED_ROWS = 256
-# Characters whose steps the fold gathers in one array before it starts the next.
-BLOCK = 256
-_LATTICE = "array<array<array<array<struct<size: int, id: int, score: double>>>>>"
 _CODE_BITS = np.int64(21)
 
 
@@ -139,88 +135,72 @@ def load_pieces(path: str) -> Pieces:
     return Pieces({model.id_to_piece(i): (i, scores[i]) for i in normal}, [of_byte[b] for b in range(256)], spelling)
 
 
-def lattices_of(pieces: Pieces, words: Collection[str]) -> pa.Array:
-    """One row that lists the lattices of all words: blocks of starts, the last start first, each with its edges.
+def _edges(pieces: Pieces, codes: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every piece that starts at a character and ends within its word: place, number of characters, id, log probability.
 
-    An edge is a piece there: its number of characters, id and log probability.
-    A character without a piece is an edge with a negative id, its code point less than zero.
+    ``left`` is how many characters the word still has there.  A character without a
+    piece is an edge with a negative id, its code point less than zero.
     """
     trie = pieces.trie
-    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    ends = np.cumsum(sizes)
-    end = np.repeat(ends, sizes)
     at, node, alone = np.arange(len(codes)), np.zeros(len(codes), np.int64), np.ones(len(codes), bool)
     edges = []
     for size in range(1, pieces.longest + 1):
-        inside = at + size <= end[at]
+        inside = left[at] >= size
         at, key = at[inside], (node[inside] << _CODE_BITS) + codes[at[inside] + size - 1]
         place = np.minimum(np.searchsorted(trie.keys, key), len(trie.keys) - 1)
         known = trie.keys[place] == key
         at, node = at[known], trie.nodes[place[known]]
         whole = trie.ids[node] >= 0
-        edges.append((at[whole], np.full(whole.sum(), size, np.int32), trie.ids[node[whole]], trie.scores[node[whole]]))
+        edges.append((at[whole], np.full(whole.sum(), size), trie.ids[node[whole]], trie.scores[node[whole]]))
         if size == 1:
             alone[at[whole]] = False
     strange = np.flatnonzero(alone)
-    edges.append((strange, np.ones(len(strange), np.int32), (-codes[strange] - 1).astype(np.int32),
+    edges.append((strange, np.ones(len(strange), np.int64), (-codes[strange] - 1).astype(np.int32),
                   np.full(len(strange), pieces.unknown)))
-    start, *fields = map(np.concatenate, zip(*edges))
-    start = (end + np.repeat(ends - sizes, sizes) - 1)[start] - start
-    order = np.argsort(start, kind="stable")
-
-    blocks = -(-sizes // BLOCK)
-    blocks_before = np.append(0, np.cumsum(blocks))
-    first = np.repeat(ends - sizes - BLOCK * blocks_before[:-1], blocks) + BLOCK * np.arange(blocks_before[-1])
-    out = pa.StructArray.from_arrays([pa.array(field[order]) for field in fields], names=["size", "id", "score"])
-    for before in (np.append(0, np.cumsum(np.bincount(start, minlength=len(codes)))), np.append(first, len(codes)),
-                   blocks_before, np.array([0, len(words)])):
-        out = pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), out)
-    return out
+    return tuple(map(np.concatenate, zip(*edges)))
 
 
-def best_steps(lattices: str, longest: int) -> Column:
-    """For each lattice in an array of them, the piece to take from every character, the last character first.
+def best_pieces(pieces: Pieces, words: Collection[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids on the words' best paths, one word after another, and how many each has; ties go to the longer piece."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(sizes)
+    left = np.repeat(ends, sizes) - np.arange(len(codes))
+    at, size, piece, score = _edges(pieces, codes, left)
+    order = np.lexsort((size, at, left[at]))
+    at, size, piece, score = at[order], size[order], piece[order], score[order]
+    # Where an edge leads; all words share one end, which costs nothing more.
+    after = np.where(size == left[at], len(codes), at + size)
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    best, taken = np.zeros(len(codes) + 1), np.zeros(len(codes), np.int64)
+    # All characters as far from the end of their word are settled together, the last ones first.
+    steps = np.searchsorted(left[at[first]], np.arange(1, left.max(initial=0) + 2)).tolist()
+    bounds = np.append(first, len(at))
+    for low, high in zip(steps, steps[1:]):
+        begin, end = bounds[low], bounds[high]
+        groups = first[low:high] - begin
+        total = score[begin:end] + best[after[begin:end]]
+        top = np.maximum.reduceat(total, groups)
+        equal = total == np.repeat(top, np.diff(bounds[low:high + 1]))
+        start = at[first[low:high]]
+        best[start] = top
+        taken[start] = np.maximum.reduceat(np.where(equal, np.arange(begin, end), -1), groups)
 
-    Pieces have ``longest`` characters at most; ties go to the longer piece.
-    """
-    step = "struct<size: int, id: int>"
-    return F.expr(f"""
-        transform({lattices}, word -> flatten(aggregate(word,
-          named_struct('recent', array(0D), 'steps', CAST(array() AS array<array<{step}>>)),
-          (done, block) -> aggregate(block,
-            named_struct('recent', done.recent, 'steps', CAST(array() AS array<{step}>)),
-            (now, edges) -> transform(
-              array(array_max(transform(edges, e -> named_struct('score', now.recent[e.size - 1] + e.score,
-                                                                 'size', e.size, 'id', e.id)))),
-              top -> named_struct('recent', slice(concat(array(top.score), now.recent), 1, {longest}),
-                                  'steps', concat(now.steps, array(named_struct('size', top.size, 'id', top.id)))))[0],
-            now -> named_struct('recent', now.recent, 'steps', concat(done.steps, array(now.steps)))),
-          done -> done.steps)))""")
-
-
-def _spelled(steps: pa.ListArray, of_byte: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids on the words' best paths in one array, and how many each has; unknown characters become their bytes."""
-    bounds = steps.offsets.to_numpy() - steps.offsets[0].as_py()
-    size, piece = (steps.flatten().field(i).to_numpy() for i in range(2))
     # Follow all words from their first character at once.
-    word = np.flatnonzero(np.diff(bounds))
-    at = bounds[word + 1] - 1
-    words, places = [word], [at]
-    while len(word):
-        at = at - size[at]
-        left = at >= bounds[word]
-        word, at = word[left], at[left]
-        words.append(word)
-        places.append(at)
-    words = np.concatenate(words)
-    order = np.argsort(words, kind="stable")
-    words, ids = words[order], piece[np.concatenate(places)[order]]
+    word = np.flatnonzero(sizes)
+    place = (ends - sizes)[word]
+    on_path = np.zeros(len(codes), bool)
+    while len(place):
+        on_path[place] = True
+        place = after[taken[place]]
+        place = place[place < len(codes)]
+    ids = piece[taken[on_path]]
+    owner = np.repeat(np.arange(len(words)), sizes)[on_path]
     if (ids < 0).any():
-        spelled = [[i] if i >= 0 else [of_byte[x] for x in chr(-i - 1).encode()] for i in ids.tolist()]
-        words = np.repeat(words, list(map(len, spelled)))
+        spelled = [[i] if i >= 0 else [pieces.of_byte[x] for x in chr(-i - 1).encode()] for i in ids.tolist()]
+        owner = np.repeat(owner, list(map(len, spelled)))
         ids = np.fromiter((i for some in spelled for i in some), np.int32)
-    return ids, np.bincount(words, minlength=len(steps))
+    return ids, np.bincount(owner, minlength=len(words))
 
 
 @dataclass
@@ -256,24 +236,20 @@ def solve_common_words(texts: DataFrame, pieces: Pieces, limit: int = COMMON_WOR
                     counts.clear()
         yield counted()
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), WORDS_PER_ROW):
-                words = batch.column(0).slice(at, WORDS_PER_ROW)
-                listed = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
-                yield pa.RecordBatch.from_arrays([listed, lattices_of(shared.value, words.to_pylist())],
-                                                 names=["words", "lattices"])
+            ids, sizes = best_pieces(shared.value, batch.column(0).to_pylist())
+            bounds = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32()))],
+                                             names=["word", "ids"])
 
     common = (texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "word").limit(limit).select("word").checkpoint())
     solved = (common.repartition(spark.sparkContext.defaultParallelism)
-              .mapInArrow(look_up, f"words array<string>, lattices {_LATTICE}")
-              .select("words", best_steps("lattices", pieces.longest).alias("steps")).toArrow())
-    words = [w for row in solved["words"].to_pylist() for w in row]
-    parts = [_spelled(row.values, pieces.of_byte) for row in solved["steps"]]
-    none = np.zeros(0, np.int32)
-    return CommonWords({w: i for i, w in enumerate(words)}, np.concatenate([none, *(ids for ids, _ in parts)]),
-                       np.concatenate([none, *(sizes for _, sizes in parts)]))
+              .mapInArrow(solve, "word string, ids array<int>").toArrow())
+    ids = solved["ids"].combine_chunks()
+    return CommonWords({w: i for i, w in enumerate(solved["word"].to_pylist())}, ids.flatten().to_numpy(),
+                       ids.value_lengths().to_numpy())
 
 
 def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "piece_ids",
@@ -283,58 +259,36 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", out: str = "piec
     body = F.col(f"`{text}`").cast("binary")
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(pieces)
-    common = solve_common_words(docs.select(body), pieces, common_words)
-    # Each side of the work loads only its own half.
-    number, common_ids = context.broadcast(common.number), context.broadcast((common.ids, common.sizes))
-    row = T.StructType([T.StructField(f"c{i}", f.dataType) for i, f in enumerate(kept)]
-                       + [T.StructField("words", T.BinaryType())])
-    stretch = f"rows array<{row.simpleString()}>, lattices {_LATTICE}"
+    known_words = context.broadcast(solve_common_words(docs.select(body), pieces, common_words))
+    result = T.StructType([*kept, T.StructField(out, T.ArrayType(T.IntegerType()))])
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, split = number.value, shared.value.split
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, split = known_words.value, shared.value.split
+        number = known.number
 
         def close(columns: list[pa.Array], numbers: list[array], words: dict[str, int]) -> pa.RecordBatch:
-            rows = pa.StructArray.from_arrays(
-                [*columns, pa.array([one.tobytes() for one in numbers], pa.binary())], names=row.names)
-            return pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-                 lattices_of(shared.value, words)], names=["rows", "lattices"])
+            ids, sizes = best_pieces(shared.value, words)
+            ids, sizes = np.concatenate([known.ids, ids]), np.concatenate([known.sizes, sizes])
+            starts = np.cumsum(sizes) - sizes
+            own = np.frombuffer(b"".join(numbers), np.int32)
+            n = sizes[own]
+            ends = np.append(0, np.cumsum(n))
+            flat = ids[np.arange(ends[-1]) + np.repeat(starts[own] - ends[:-1], n)]
+            bounds = ends[np.append(0, np.cumsum(list(map(len, numbers))))]
+            spelled = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(flat, pa.int32()))
+            return pa.RecordBatch.from_arrays([*columns, spelled], names=result.names)
 
         for batch in batches:
             words, numbers, first, size = {}, [], 0, 0
             for at, body in enumerate(batch.column(len(kept))):
-                numbers.append(array("i", [known[w] if w in known else len(known) + words.setdefault(w, len(words))
+                numbers.append(array("i", [number[w] if w in number else len(number) + words.setdefault(w, len(words))
                                            for w in split(body)]))
                 size += len(numbers[-1]) * 4
                 if size >= STRETCH_BYTES or at == len(batch) - 1:
-                    columns = [c.slice(first, at + 1 - first) for c in batch.columns[:-1]]
-                    yield close(columns, numbers, words)
+                    yield close([c.slice(first, at + 1 - first) for c in batch.columns[:-1]], numbers, words)
                     words, numbers, first, size = {}, [], at + 1, 0
 
-    of_byte = pieces.of_byte
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_ids, known_sizes = common_ids.value
-        for batch in batches:
-            for rows, steps in zip(batch.column(0), batch.column(1)):
-                rows = rows.values
-                ids, sizes = _spelled(steps.values, of_byte)
-                ids, sizes = np.concatenate([known_ids, ids]), np.concatenate([known_sizes, sizes])
-                starts = np.cumsum(sizes) - sizes
-                data, bounds = binary_parts(rows.field("words"))
-                words = data[bounds[0]:bounds[-1]].view(np.int32)
-                n = sizes[words]
-                ends = np.append(0, np.cumsum(n))
-                flat = ids[np.arange(ends[-1]) + np.repeat(starts[words] - ends[:-1], n)]
-                spelled = pa.ListArray.from_arrays(pa.array(ends[(bounds - bounds[0]) // 4].astype(np.int32)),
-                                                   pa.array(flat, pa.int32()))
-                yield pa.RecordBatch.from_arrays([*(rows.field(i) for i in range(len(kept))), spelled],
-                                                 names=[*(f.name for f in kept), out])
-
-    columns = [F.col(f"`{f.name}`") for f in kept]
-    return (docs.select(*columns, body).mapInArrow(look_up, stretch)
-            .select("rows", best_steps("lattices", pieces.longest).alias("steps"))
-            .mapInArrow(spell, T.StructType([*kept, T.StructField(out, T.ArrayType(T.IntegerType()))])))
+    return docs.select(*(F.col(f"`{f.name}`") for f in kept), body).mapInArrow(spell, result)
 
 
 def decode(encoded: DataFrame, pieces: Pieces, ids: str = "piece_ids", text: str = "text",
