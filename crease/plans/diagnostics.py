@@ -8,7 +8,7 @@ NULL key, and what the raw feeds look like column by column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,8 +36,11 @@ def rejected_balls(star: Star) -> DataFrame:
 
     Copies of a line share its ``line_no``, so they are counted per line and
     per input partition (collapsing before any shuffle), and each partial
-    count is expanded back into rows where it was counted.  A line replayed
-    any number of times never lands in one task.
+    count is expanded back into rows.  A line replayed any number of times
+    never lands in one task.
+
+    Lines and matches grow with the feeds, so both are joined by a shuffle:
+    a few narrow columns look small enough to broadcast long before they are.
     """
     feed = star.feeds.ball_feed
     missing = (feed.where(F.col("match_id").isNull() | F.col("batter").isNull()
@@ -45,23 +48,19 @@ def rejected_balls(star: Star) -> DataFrame:
                .select("line_no", "match_id", F.lit("missing_field").alias("reason")))
     partial = (star.complete.select("line_no", "match_id", F.spark_partition_id().alias("_part"))
                .groupBy("line_no", "_part")
-               .agg(F.count(F.lit(1)).alias("_copies"), F.min("match_id").alias("match_id")))
-    first_part = partial.groupBy("line_no").agg(F.min("_part").alias("_first_part"))
+               .agg(F.count(F.lit(1)).alias("_copies"), F.min("match_id").alias("match_id"))
+               .withColumn("_first_part", F.min("_part").over(Window.partitionBy("line_no"))))
     kept = star.distinct.select("line_no", F.lit(True).alias("_kept"))
     known = (star.feeds.match_feed.select(F.col("id").alias("match_id")).distinct()
              .withColumn("_known", F.lit(True)))
-    lines = (partial.join(first_part, "line_no").join(kept, "line_no", "left")
-             .join(known, "match_id", "left"))
+    lines = (partial.join(kept.hint("merge"), "line_no", "left")
+             .join(known.hint("merge"), "match_id", "left"))
     # The first partial count of a kept line holds its source copy.
     source = F.coalesce(F.col("_kept"), F.lit(False)) & (F.col("_part") == F.col("_first_part"))
-    extra = F.col("_copies") - F.when(source, 1).otherwise(0)
-    duplicates = (lines.where(extra > 0)
-                  .select("line_no", "match_id",
-                          F.explode(F.sequence(F.lit(1), extra)).alias("_copy"))
-                  .select("line_no", "match_id", F.lit("duplicate").alias("reason")))
-    orphans = (lines.where(source & F.col("_known").isNull())
-               .select("line_no", "match_id", F.lit("orphan").alias("reason")))
-    return _union([missing, duplicates, orphans])
+    duplicates = F.array_repeat(F.lit("duplicate"), (F.col("_copies") - F.when(source, 1).otherwise(0)).cast("int"))
+    orphan = F.array_repeat(F.lit("orphan"), F.when(source & F.col("_known").isNull(), 1).otherwise(0))
+    return missing.unionByName(
+        lines.select("line_no", "match_id", F.explode(F.concat(duplicates, orphan)).alias("reason")))
 
 
 def rejected_matches(star: Star) -> DataFrame:

@@ -27,6 +27,8 @@ def test_fact_rows_plus_rejected_lines_are_the_feed(star):
     assert star.fact_deliveries.count() + rejected.count() == star.feeds.ball_feed.count()
     reasons = {r["reason"] for r in rejected.select("reason").distinct().collect()}
     assert reasons <= {"missing_field", "duplicate", "orphan"}
+    # Lines grow with the feed, so no join may send them to every task, however small they look.
+    assert "BroadcastHashJoin" not in rejected._jdf.queryExecution().toString()
 
 
 def test_season_kpis_add_up_to_all_seasons(warehouse):
