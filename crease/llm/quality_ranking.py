@@ -29,6 +29,7 @@ CUT = 0.3
 # Labelled documents of each kind that are compared, chosen by a hash; the quantile rests on all of them.
 SAMPLE_PER_LABEL = 2000
 PARTNERS = 10
+STRETCH_WORDS = 1000
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -41,13 +42,15 @@ def _measurements(text: Column) -> list[Column]:
     size = F.length(body)
     without = lambda pattern: size - F.length(F.regexp_replace(body, pattern, ""))
     letters, own, lines = without(r"\p{L}+"), words(text), F.split(body, "\n")
+    # Long texts repeat more words, so repeats count only within a stretch.
+    placed = F.transform(own, lambda word, at: F.concat_ws(" ", F.floor(at / STRETCH_WORDS), word))
     return [
         _share(without(r"\p{Lu}+"), letters),                                  # capitals
         _share(without(r"[^\p{L}\p{N}\s.,;:'\"()?-]+"), size),                  # signs that prose has few of
         _share(without(r"\p{N}+"), size),                                       # digits
         _share(without(r"[.,;:?]+"), F.size(own)),                              # punctuation per word
         _share(letters, size),
-        _share(F.size(F.array_distinct(F.slice(own, 1, 1000))), F.least(F.size(own), F.lit(1000))),
+        _share(F.size(F.array_distinct(placed)), F.size(own)),                  # words new to their stretch
         _share(F.size(F.array_distinct(lines)), F.size(lines)),
         F.least(_share(letters, 20.0 * F.size(own)), F.lit(1.0)),               # length of words
         F.least(F.log1p(F.size(own)) / 10, F.lit(1.0)),                         # length of the text

@@ -30,3 +30,13 @@ def test_odd_rows_are_scored(spark):
     unlabelled = docs.where("quality = 1")
     assert {r.score for r in quality_ranking.score(docs, quality_ranking.fit(unlabelled)).collect()} == {0.5}
     assert quality_ranking.score(docs.limit(0), ranking).count() == 0
+
+
+def test_words_are_measured_to_the_end_of_the_text(spark):
+    # Made-up texts that differ only after their first thousand words.
+    start = " ".join(f"w{i:04}" for i in range(1000))
+    texts = [start + " " + " ".join(f"v{i % kinds:04}" for i in range(1000)) for kinds in (1000, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    varied, monotonous = (r.measured for r in quality_ranking.measure(docs).orderBy("doc_id").collect())
+    assert [a for a, b in zip(varied, monotonous) if a != b] == [1.0]
+    assert [b for a, b in zip(varied, monotonous) if a != b] == [1001 / 2000]
