@@ -8,7 +8,7 @@ team on each side of the fixture, a ground effect and a toss effect.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.plans.star import Warehouse
+from crease.session import ensure_checkpoint_dir, scratch_dir
 
 
 def labelled_matches(w: Warehouse) -> DataFrame:
@@ -57,9 +58,13 @@ def winner_model(w: Warehouse, train_from: int = 2008, train_until: int = 2021,
 
     Returns ``match_id`` and ``p_team1``, the predicted chance that team1 wins.
     """
-    rows = labelled_matches(w)
+    ensure_checkpoint_dir(w.dim_match.sparkSession)
+    # Every step of the training reads the matches anew, so they are built once.
+    rows = labelled_matches(w).checkpoint()
     train = rows.where(F.col("season").between(train_from, train_until))
     score = rows.where(F.col("season").between(score_from, score_until))
-    model = winner_pipeline(reg_param).fit(train)
-    return (model.transform(score)
+    # A model just trained keeps its session, which tasks cannot receive; one that is stored and read does not.
+    stored = scratch_dir(rows.sparkSession, "winner-model")
+    winner_pipeline(reg_param).fit(train).save(stored)
+    return (PipelineModel.load(stored).transform(score)
             .select("match_id", vector_to_array("probability")[1].alias("p_team1")))

@@ -7,6 +7,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from crease.plans import analytics as A
@@ -56,3 +57,10 @@ def test_winner_model_scores_every_match_of_the_scored_seasons(warehouse):
     expected = labelled_matches(warehouse).where(F.col("season").between(2022, 2024)).count()
     assert len(scored) == expected == len({r["match_id"] for r in scored})
     assert all(0.0 <= r["p_team1"] <= 1.0 for r in scored)
+
+
+def test_winner_model_scores_in_a_session_that_observed_rows(spark, warehouse):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count(F.lit(1)).alias("rows")).collect()
+    assert observed.get == {"rows": 3}
+    assert winner_model(warehouse).collect()
