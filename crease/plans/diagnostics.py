@@ -17,13 +17,6 @@ from crease.plans.star import Star
 from crease.schemas import MATCH_CONTENT_COLUMNS
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 # ------------------------------------------------------------- quarantines
 
 def rejected_balls(star: Star) -> DataFrame:
@@ -106,27 +99,25 @@ def unresolved_names(star: Star) -> DataFrame:
     use the rows that became fact rows (stored player names, canonical team
     names).  ``occurrences`` counts the rows.
     """
-    canon = star.canonical_teams
-
-    def unresolved(rows: DataFrame, role: str, key: str, team: bool) -> DataFrame:
-        # Counted before the join, so a name on very many rows is one row there.
-        names = (rows.where(F.col(role).isNotNull() & F.col(key).isNull())
-                 .groupBy(F.col(role).alias("raw_name")).agg(F.count(F.lit(1)).alias("n")))
-        if team:
-            names = names.join(canon, "raw_name")
-        name = F.col("canonical_name" if team else "raw_name").alias("name")
-        return names.select(F.lit(role).alias("role"), name, "n")
+    def unresolved(rows: DataFrame, keys: dict[str, str]) -> DataFrame:
+        # All roles in one pass; counted before the join, so a name on very many rows is one row there.
+        names = F.explode(F.array(*(F.struct(F.lit(role).alias("role"), F.col(role).alias("raw_name"),
+                                             F.col(key).alias("key")) for role, key in keys.items())))
+        return (rows.select(names.alias("n")).select("n.*").where(F.col("raw_name").isNotNull() & F.col("key").isNull())
+                .groupBy("role", "raw_name").agg(F.count(F.lit(1)).alias("n")))
 
     m = star.dim_match.select("match_id", "team1_id", "team2_id", "toss_winner_id", "winner_id")
     src = star.first_matches.select(F.col("id").alias("match_id"), "team1", "team2",
                                     "toss_winner", "winner")
-    matches, fact = src.join(m, "match_id"), star.fact_rows
-    parts = [unresolved(matches, role, f"{role}_id", team=True)
-             for role in ("team1", "team2", "toss_winner", "winner")]
-    parts += [unresolved(fact, role, key, team=False)
-              for role, key in (("batter", "batsman_id"), ("bowler", "bowler_id"))]
-    parts += [unresolved(fact, role, f"{role}_id", team=True) for role in ("batting_team", "bowling_team")]
-    return _union(parts).groupBy("role", "name").agg(F.sum("n").cast("long").alias("occurrences"))
+    found = unresolved(src.join(m, "match_id"),
+                       {role: f"{role}_id" for role in ("team1", "team2", "toss_winner", "winner")}).unionByName(
+        unresolved(star.fact_rows, {"batter": "batsman_id", "bowler": "bowler_id",
+                                    "batting_team": "batting_team_id", "bowling_team": "bowling_team_id"}))
+    canon = star.canonical_teams.select(F.col("raw_name").alias("_team"), "canonical_name")
+    is_team = ~F.col("role").isin("batter", "bowler")
+    return (found.join(canon, is_team & (F.col("raw_name") == F.col("_team")), "left")
+            .groupBy("role", F.coalesce("canonical_name", "raw_name").alias("name"))
+            .agg(F.sum("n").cast("long").alias("occurrences")))
 
 
 def run_sum_mismatches(star: Star) -> DataFrame:

@@ -119,3 +119,9 @@ def test_a_line_replayed_many_times_is_one_fact_row(spark):
     assert star.fact_deliveries.count() == 2
     assert reasons == {"duplicate": 599 + 39, "orphan": 2}
     assert star.fact_deliveries.count() + rejected.count() == len(balls)
+
+
+def test_unresolved_names_read_the_deliveries_once(star):
+    plan = D.unresolved_names(star)._jdf.queryExecution().optimizedPlan().toString()
+    # Deliveries are the balls of known matches.
+    assert plan.count("Join LeftSemi") == 1
