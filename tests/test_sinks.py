@@ -100,6 +100,13 @@ def test_csv_round_trip_reports_a_difference(spark):
     assert W._multiset_equal(w.dim_team, back.where("team_id > 1")).first()["identical"] is False
 
 
+def test_csv_comparison_counts_copies_and_the_rows_read_back(spark):
+    once = spark.createDataFrame([(1, None), (2, "a")], "k int, v string")
+    assert W._multiset_equal(once, once).first().asDict() == {"rows": 2, "identical": True}
+    assert W._multiset_equal(once, once.union(once)).first().asDict() == {"rows": 4, "identical": False}
+    assert W._multiset_equal(once.limit(0), once.limit(0)).first().asDict() == {"rows": 0, "identical": True}
+
+
 def test_jdbc_append_loads_parents_first_and_reruns_cleanly(spark, built):
     target = JdbcTarget(spark, f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true")
     target.create_tables()
