@@ -45,3 +45,13 @@ def test_distinct_content_keeps_earliest_with_its_own_carried_value(spark):
                                "line_no INT, c1 STRING, c2 STRING, at INT")
     got = sorted(tuple(r) for r in distinct_content(df, ["c1", "c2"], "line_no", ["at"]).collect())
     assert got == [(1, "a", None, 10), (2, "b", "x", 20), (4, "b", None, 40)]
+
+
+def test_distinct_content_holds_no_rows_before_they_are_spread(spark):
+    df = spark.createDataFrame([(1, 7, "a"), (2, 7, "a"), (3, 7, "b")], "line_no INT, m INT, c STRING")
+    per_match = distinct_content(df, ["m", "c"], "line_no", near=["m"]).groupBy("m").count()
+    assert [tuple(r) for r in per_match.collect()] == [(7, 2)]
+    # The plan lists later steps first: rows move once, before anything is grouped.
+    plan = per_match._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
