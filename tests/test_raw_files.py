@@ -52,6 +52,24 @@ def test_lines_are_numbered_without_gaps_across_splits(spark, tmp_path):
     assert [(r.city[0], r.id) for r in rows] == [(part, i) for part in "ab" for i in range(3000)]
 
 
+def test_a_file_is_split_over_tasks_unless_a_field_holds_a_line_break(spark, tmp_path):
+    schema = type(MATCH_FEED)([f for f in MATCH_FEED.fields if f.name in ("line_no", "id", "city", "ingested_at")])
+    lines = "city,id\n" + "".join(f'"Port ""{i}"", east",{i}\n' for i in range(3000))
+    (tmp_path / "plain.csv").write_text(lines)
+    (tmp_path / "broken.csv").write_text(lines + '"Port\nWest",3000\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        plain, broken = (read_raw_file(spark, str(tmp_path / f"{name}.csv"), schema) for name in ("plain", "broken"))
+        assert len(plain.inputFiles()) > 1 and len(broken.inputFiles()) == 1
+        expected = [(i + 1, i, f'Port "{i}", east') for i in range(3000)]
+        rows = [[tuple(r) for r in df.select("line_no", "id", "city").orderBy("line_no").collect()]
+                for df in (plain, broken)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == [expected, [*expected, (3001, 3000, "Port\nWest")]]
+
+
 def test_bad_files_fail(spark, tmp_path):
     schema = type(MATCH_FEED)([f for f in MATCH_FEED.fields if f.name in ("line_no", "id", "city")])
     (tmp_path / "fraction.csv").write_text("id,city\n2.5,x\n")
