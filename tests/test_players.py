@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.jobs import _stored
-from crease.plans.players import batter_form, opponent_adjusted_rates
+from crease.plans.players import _pull, batter_form, opponent_adjusted_rates
 from crease.plans.repair import repair_warehouse
 from crease.plans.star import Warehouse
 from tests.helpers import normalised
@@ -99,3 +99,13 @@ def test_empty_tables_give_no_players(stored):
     w, _ = stored
     empty = Warehouse(**w.tables() | {"fact_deliveries": w.fact_deliveries.limit(0)})
     assert batter_form(empty).count() == opponent_adjusted_rates(empty).count() == 0
+
+
+@pytest.mark.parametrize("players", [4, 10_000_000])
+def test_steps_are_sent_to_the_pairs_unless_there_are_too_many(spark, players):
+    pairs = spark.createDataFrame([(0, 1, 10), (0, 3, 5), (2, 1, 4), (1, 0, 10), (3, 0, 5), (1, 2, 4)],
+                                  "player long, other long, balls long")
+    steps = spark.createDataFrame([(0, 1.0), (1, 0.5), (2, -1.0), (3, 2.0)], "player long, step double")
+    pull = _pull(pairs, steps, players)
+    assert {r.player: r.pull for r in pull.collect()} == {0: 15.0, 2: 2.0, 1: 6.0, 3: 5.0}
+    assert ("strategy=broadcast" in pull._jdf.queryExecution().optimizedPlan().toString()) == (players == 4)
