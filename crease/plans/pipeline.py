@@ -53,7 +53,7 @@ def refresh_warehouse(feeds: Feeds, location: str,
     spark = built.dim_team.sparkSession
     staging = scratch_dir(spark, "staged-warehouse")
     try:
-        write_warehouse(built, staging)
+        write_warehouse(built, staging, by_season=False)
         staged = read_warehouse(spark, staging)
         problems = Q.audit_violations(staged)
         if problems:

@@ -15,6 +15,7 @@ from crease.plans.analytics import kpis, top_run_scorers
 from crease.plans.star import Warehouse, build_star, load_feeds
 from crease.schemas import (DIM_MATCH, DIM_PLAYER, DIM_TEAM, DIM_VENUE, FACT_DELIVERIES, FOREIGN_KEYS,
                             NAME_COLUMNS, PRIMARY_KEYS, WAREHOUSE)
+from crease.session import remove_own_folder
 from crease.sources import warehouse as W
 from crease.sources.jdbc import JdbcTarget, empty_table_statements, jdbc_append, rebuild_database
 from crease.sources.versions import superseded
@@ -175,6 +176,24 @@ def test_refresh_pipeline_audits_before_writing(spark, data_root, tmp_path):
     assert W.read_warehouse(spark, location).fact_deliveries.count() > 0
 
 
+def test_staged_deliveries_are_not_spread_by_season(spark, data_root, tmp_path, monkeypatch):
+    folders = []
+
+    def look_and_remove(session, path):
+        for folder, names, _ in os.walk(path):
+            folders.extend(name for name in names if os.path.basename(folder) == "fact_deliveries")
+        remove_own_folder(session, path)
+
+    monkeypatch.setattr(P, "remove_own_folder", look_and_remove)
+    feeds, location = load_feeds(spark, os.path.join(data_root, "sf0.001")), str(tmp_path / "wh")
+    with pytest.raises(P.RefreshFailed):
+        P.refresh_warehouse(feeds, location)
+    assert not folders
+    stored = W.read_warehouse(spark, location)
+    assert stored.fact_by_season is not None
+    assert normalised(stored.fact_deliveries.collect()) == normalised(build_star(feeds).fact_deliveries.collect())
+
+
 def test_failed_audit_leaves_the_old_warehouse(spark, data_root, tmp_path):
     feeds = load_feeds(spark, os.path.join(data_root, "sf0.001"))
     location = str(tmp_path / "wh")
