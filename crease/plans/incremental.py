@@ -24,8 +24,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from crease.operators.lookup import sized
 from crease.plans.star import Feeds, Star, complete_balls, distinct_balls, first_match_rows, raw_names
-from crease.schemas import BALL_CONTENT_COLUMNS, BALL_FEED, MATCH_FEED
+from crease.schemas import BALL_FEED, MATCH_FEED
 from crease.session import ensure_checkpoint_dir
 from crease.sources.versions import new_version, publish, published
 
@@ -38,19 +39,18 @@ def _stored(spark: SparkSession, loads: list[str], table: str, schema) -> DataFr
     return reader.parquet(*(f"{load}/{table}" for load in loads)) if loads else spark.createDataFrame([], schema)
 
 
-def _unseen_balls(new: DataFrame, seen: DataFrame) -> DataFrame:
-    """The lines of ``new`` whose content is not in ``seen``.
+def _unseen_balls(new: DataFrame, seen: DataFrame, last_ball: int) -> DataFrame:
+    """The first copies in ``new``, lines after ``last_ball``, of contents that are not in ``seen``, lines up to it.
 
-    Copies share their match, so of the stored lines only those of matches in
-    ``new`` are compared.  Files without such a match are skipped by their
-    statistics, as a load covers few matches.
+    Old and new lines are compared together, in one shuffle: where the earliest
+    copy is an old line, nothing is new.  Copies share their match, so of the
+    stored lines only those of matches in ``new`` take part.  Files without such
+    a match are skipped by their statistics, as a load covers few matches.
     """
-    lowest, highest = new.agg(F.min("match_id"), F.max("match_id")).first()
-    touched = new.select("match_id").distinct()
-    seen = seen.where(F.col("match_id").between(lowest, highest)).join(touched, "match_id", "left_semi").alias("seen")
-    new = new.alias("new")
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in BALL_CONTENT_COLUMNS]
-    return new.join(seen, same, "left_anti")
+    touched = new.select("match_id").distinct().checkpoint()
+    lowest, highest, matches = touched.agg(F.min("match_id"), F.max("match_id"), F.count("match_id")).first()
+    seen = seen.where(F.col("match_id").between(lowest, highest)).join(sized(touched, matches), "match_id", "left_semi")
+    return distinct_balls(new.unionByName(seen.select(*new.columns))).where(F.col("line_no") > last_ball)
 
 
 def load_new_lines(feeds: Feeds, location: str) -> dict[str, int]:
@@ -64,11 +64,10 @@ def load_new_lines(feeds: Feeds, location: str) -> dict[str, int]:
     loads = published(spark, location)
     last_ball, last_match = _stored(spark, loads, "marks", _MARKS).agg(
         F.coalesce(F.max("last_ball"), F.lit(-1)), F.coalesce(F.max("last_match"), F.lit(-1))).first()
-    # Read more than once below, so the few new lines are cleaned once.
-    balls = distinct_balls(complete_balls(feeds.ball_feed.where(F.col("line_no") > last_ball))).checkpoint()
+    balls = complete_balls(feeds.ball_feed.where(F.col("line_no") > last_ball))
     matches = first_match_rows(feeds.match_feed.where(F.col("line_no") > last_match))
+    balls = _unseen_balls(balls, _stored(spark, loads, "balls", BALL_FEED), last_ball) if loads else distinct_balls(balls)
     if loads:
-        balls = _unseen_balls(balls, _stored(spark, loads, "balls", BALL_FEED))
         matches = matches.join(_stored(spark, loads, "matches", MATCH_FEED).select("id"), "id", "left_anti")
 
     load, kept, marks = new_version(spark, location), {}, {}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.plans import incremental
-from crease.plans.star import Feeds, build_star, load_feeds
+from crease.plans.star import Feeds, build_star, complete_balls, distinct_balls, load_feeds
 from crease.sources.versions import published
 from tests.helpers import normalised
 
@@ -52,3 +52,16 @@ def test_reading_without_ids_does_not_shuffle_the_deliveries(spark, data_root, t
     plan = fact.select("batsman_id", "total_runs")._jdf.queryExecution().optimizedPlan().toString()
     # Only the names of players are ranked; the deliveries get no buckets to be numbered in.
     assert "_bucket" not in plan
+
+
+def test_new_balls_are_compared_with_old_ones_in_one_shuffle(spark, data_root):
+    balls = complete_balls(load_feeds(spark, os.path.join(data_root, "sf0.001")).ball_feed)
+    cut = balls.agg(F.max("line_no")).first()[0] // 2
+    old, new = balls.where(F.col("line_no") <= cut), balls.where(F.col("line_no") > cut)
+    # Every other old ball is sent again, as lines made up for the test.
+    again = old.where(F.col("line_no") % 2 == 0).withColumn("line_no", F.col("line_no") + 10 * cut)
+    found = incremental._unseen_balls(new.union(again), distinct_balls(old), cut)
+    expected = distinct_balls(balls).where(F.col("line_no") > cut)
+    assert normalised(found.collect()) == normalised(expected.collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan
