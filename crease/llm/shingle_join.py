@@ -22,6 +22,7 @@ part but never name a component.  Repeated rows are linked with each other.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,6 +72,13 @@ def _sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles, np.searchsorted(texts, np.arange(len(n_words) + 1))
 
 
+def _classes(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For every set, a hash that equal sets share; NULL for an empty one."""
+    total = np.concatenate(([np.uint64(0)], np.cumsum(mix(shingles ^ _SEEDS[0]))))
+    size = np.diff(bounds)
+    return pa.array(mix(total[bounds[1:]] - total[bounds[:-1]] + size.astype(np.uint64)).view(np.int64), mask=size == 0)
+
+
 def _lists(values: np.ndarray, bounds: np.ndarray, kind: type = np.int64) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64).astype(kind)))
 
@@ -85,7 +93,8 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
                 shingles, _ = _sets(words, width)
                 np.add(counters, np.bincount((shingles & np.uint64(COUNTERS - 1)).astype(np.int64),
                                              minlength=COUNTERS), out=counters, casting="unsafe")
-        blocks = [b.tobytes() for b in counters.reshape(-1, COUNTER_BLOCK)] if counters.any() else []
+        # Nearly all counts of one task are small, so they take a few bits each.
+        blocks = [zlib.compress(b.tobytes(), 1) for b in counters.reshape(-1, COUNTER_BLOCK)] if counters.any() else []
         yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array(blocks, pa.binary())],
                                          names=["block", "counts"])
 
@@ -93,7 +102,8 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
+                own = np.frombuffer(zlib.decompress(counts.as_buffer()), np.int32)
+                sums[block] = sums.get(block, 0) + own.astype(np.int64)
         levels = [(4 * np.log2(1 + s)).astype(np.uint8).tobytes() for s in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())],
                                          names=["block", "levels"])
@@ -172,14 +182,25 @@ def _shared_postings(signed: DataFrame) -> DataFrame:
             .join(shared, "shingle").distinct().checkpoint())
 
 
+def _pass_sketches(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sketches do not differ too much.
+
+    Both joins read the classes in exactly the same way, filter and columns
+    included, which lets them share one shuffle.
+    """
+    sketched = (classes.where("class IS NOT NULL AND n IS NOT NULL AND bits IS NOT NULL")
+                .select("class", F.struct("n", "bits").alias("sketch")))
+    return (pairs.join(sketched.toDF("a", "left"), "a").join(sketched.toDF("b", "right"), "b")
+            .select("a", "b", "left.n", "left.bits", F.col("right.n").alias("m"), F.col("right.bits").alias("other_bits"))
+            .where(_may_be_similar(percent)).select("a", "b"))
+
+
 def _pass_all_orders(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Of the candidate pairs ``a``, ``b`` under the first order, those that also share a shingle under the others.
 
     Pairs whose sketches differ too much are dropped first.
     """
-    sketched = classes.select("class", "n", "bits")
-    pairs = (pairs.join(sketched.toDF("a", "n", "bits"), "a").join(sketched.toDF("b", "m", "other_bits"), "b")
-             .where(_may_be_similar(percent)).select("a", "b"))
+    pairs = _pass_sketches(pairs, classes, percent)
     for order in _ORDERS[1:]:
         of = classes.select("class", order)
         pairs = (pairs.join(of.toDF("a", "left"), "a").join(of.toDF("b", "right"), "b")
@@ -192,11 +213,12 @@ def _similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width
 
     Only the texts of classes in a pair are cut into sets again.  A Bloom filter
     picks them out of the table where it is read, so other texts are not moved.
+    A set tells its own class, so it is moved once, to where the copies of its class meet.
     """
     spark = pairs.sparkSession
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    chosen = classes.join(needed, "class", "left_semi").select("class", "row_hash").checkpoint()
-    wanted = spark.sparkContext.broadcast(bloom.build(chosen.select("row_hash"), MAX_FILTER_BYTES))
+    chosen = classes.join(needed, "class", "left_semi").select("row_hash").checkpoint()
+    wanted = spark.sparkContext.broadcast(bloom.build(chosen, MAX_FILTER_BYTES))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,12 +226,10 @@ def _similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width
             for words in hashed_words(batch.column(1)):
                 shingles, bounds = _sets(words, width)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(words.first, len(bounds) - 1), _lists(shingles, bounds)],
-                    names=["row_hash", "shingles"])
+                    [_classes(shingles, bounds), _lists(shingles, bounds)], names=["class", "shingles"])
 
     sets_at = scratch_dir(spark, "shingle-sets")
-    (texts.mapInArrow(cut, "row_hash long, shingles array<long>").join(chosen, "row_hash")
-     .dropDuplicates(["class"]).write.parquet(sets_at))
+    texts.mapInArrow(cut, "class long, shingles array<long>").dropDuplicates(["class"]).write.parquet(sets_at)
     sets = spark.read.parquet(sets_at).select("class", "shingles")
     common = F.size(F.array_intersect("left", "right"))
     similar = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
@@ -242,13 +262,10 @@ def link_components(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             for words in hashed_words(batch.column(2)):
                 shingles, bounds = _sets(words, width)
                 rows = batch.slice(words.first, len(bounds) - 1)
-                total = np.concatenate(([np.uint64(0)], np.cumsum(mix(shingles ^ _SEEDS[0]))))
-                size = np.diff(bounds)
-                same = mix(total[bounds[1:]] - total[bounds[:-1]] + size.astype(np.uint64)).view(np.int64)
                 prefixes = [_lists(*_prefixes(shingles, bounds, level.value, seed, percent), kind)
                             for seed, kind in zip(_SEEDS, _KINDS)]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(size, pa.int64()), pa.array(same, mask=size == 0),
+                    [rows.column(0), rows.column(1), pa.array(np.diff(bounds), pa.int64()), _classes(shingles, bounds),
                      _sketches(shingles, bounds), *prefixes], names=[f.name for f in fields])
 
     signed_at = scratch_dir(spark, "shingle-prefixes")

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,6 +209,30 @@ def test_components_equal_all_pairs(spark, empty):
     assert shingle_join.link_components(empty).count() == 0
 
 
+def test_sketches_are_shuffled_once_for_both_sides_of_the_pairs(spark, tmp_path):
+    path, words = str(tmp_path / "classes"), shingle_join.SKETCH_BITS // 64
+    spark.range(8).selectExpr("id AS class", "10L AS n", f"array_repeat(id, {words}) AS bits").write.parquet(path)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        pairs = spark.createDataFrame([(1, 1), (0, 7)], "a long, b long")
+        near = shingle_join._pass_sketches(pairs, spark.read.parquet(path), 90)
+        assert [tuple(r) for r in near.collect()] == [(1, 1)]
+        assert "ReusedExchange" in near._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_common_and_rare_shingles_are_both_counted(spark):
+    # 300 equal texts and one other, made up for the test: one count needs more than a byte.
+    texts = spark.createDataFrame([("a b c",)] * 300 + [("d e f",)], "text string").coalesce(1)
+    level = shingle_join._commonness(texts.select(F.col("text").cast("binary")), 3)
+    assert sorted(level[level > 0]) == [int(4 * np.log2(2)), int(4 * np.log2(301))]
+
+
 def test_languages_by_held_out_texts(spark, docs, empty):
     # Invented words from the letters of each language.
     parts = {"en": ["th", "ing", "wh", "sh"], "de": ["sch", "ung", "ei", "ch"], "fr": ["eau", "oi", "ez", "qu"], "es": ["ción", "ll", "ñ", "os"]}
